@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,27 +12,43 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def first_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-) -> DataFrame:
-    """Keep one row per key: the first under ``order``.
+def quote(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def asc(name: str) -> str:
+    """SQL sort item: ascending with NULL lowest."""
+    return f"{quote(name)} ASC NULLS FIRST"
+
+
+def desc(name: str) -> str:
+    """SQL sort item: descending with NULL last, so NULL never wins."""
+    return f"{quote(name)} DESC NULLS LAST"
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep one row per key: the first under ``order`` (SQL sort items).
 
     ``order`` must be a total order over the rows that matter (callers append
     every remaining output column as a tie-break), so the result does not
     depend on input order and repeated runs agree.  NULL keys form one group.
 
-    Spark plans ``row_number() == 1`` with a partial WindowGroupLimit before
-    the shuffle, so a hot key is already cut to one row per map task.
+    Spark plans ``row_number() = 1`` with a partial WindowGroupLimit before
+    the shuffle, so a hot key is already cut to one row per map task.  The
+    window is one SQL expression, which keeps plan construction cheap for
+    wide tie-breaks.
     """
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    spec = (
+        f"row_number() OVER (PARTITION BY {', '.join(quote(k) for k in keys)} "
+        f"ORDER BY {', '.join(order)}) AS _rn"
+    )
+    return df.selectExpr("*", spec).where("_rn = 1").drop("_rn")
 
 
-def tie_break(columns: Sequence[str]) -> list[Column]:
-    """Ascending, NULL-lowest ordering over ``columns`` for deterministic ties."""
-    return [F.col(c).asc_nulls_first() for c in columns]
+def tie_break(columns: Sequence[str]) -> list[str]:
+    """Ascending, NULL-lowest sort items over ``columns`` for deterministic ties."""
+    return [asc(c) for c in columns]
 
 
 def spread_null_key(key: Column | str, *spread: Column | str) -> Column:

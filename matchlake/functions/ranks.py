@@ -51,18 +51,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The ladder as SQL literals: a map from (tier, division) to points and an
+# array of ranks indexed by points.  Each is parsed once on the JVM side.
+_POINTS_BY_RANK_SQL = "map(" + ", ".join(
+    f"named_struct('tier', '{t}', 'division', '{d}'), {p}" for t, d, p in RANK_LADDER
+) + ")"
+_RANK_BY_POINTS_SQL = "array(" + ", ".join(
+    f"named_struct('tier', '{t}', 'division', '{d}')" for t, d, _ in RANK_LADDER
+) + ")"
+
+
 def rank_to_points(tier: Column | str, division: Column | str) -> Column:
     """Ladder point (1..27) of a tier and division; NULL for any other pair.
 
     Matching is exact and case-sensitive, so ``'Gold'`` or ``MASTER II`` give
-    NULL.  Built as one CASE expression so it stays inside generated code.
+    NULL, as does a NULL tier or division.
     """
-    tier, division = _col(tier), _col(division)
-    expr = None
-    for t, d, p in RANK_LADDER:
-        cond = (tier == F.lit(t)) & (division == F.lit(d))
-        expr = F.when(cond, F.lit(p)) if expr is None else expr.when(cond, F.lit(p))
-    return expr.otherwise(F.lit(None).cast("int"))
+    key = F.struct(_col(tier).cast("string").alias("tier"), _col(division).cast("string").alias("division"))
+    return F.try_element_at(F.expr(_POINTS_BY_RANK_SQL), key).cast("int")
 
 
 def points_to_rank(points: Column | str) -> Column:
@@ -71,17 +77,10 @@ def points_to_rank(points: Column | str) -> Column:
     Both fields are NULL unless the value is a whole number from 1 to 27.
     """
     p = _col(points).cast("double")
-    whole = p.isNotNull() & (p == F.floor(p)) & (p >= 1) & (p <= len(RANK_LADDER))
-    tier = None
-    division = None
-    for t, d, n in RANK_LADDER:
-        cond = whole & (p == F.lit(float(n)))
-        tier = F.when(cond, F.lit(t)) if tier is None else tier.when(cond, F.lit(t))
-        division = F.when(cond, F.lit(d)) if division is None else division.when(cond, F.lit(d))
-    return F.struct(
-        tier.otherwise(F.lit(None).cast("string")).alias("tier"),
-        division.otherwise(F.lit(None).cast("string")).alias("division"),
-    )
+    whole = (p == F.floor(p)) & (p >= 1) & (p <= len(RANK_LADDER))
+    idx = F.when(whole, p.cast("int"))
+    rank = F.try_element_at(F.expr(_RANK_BY_POINTS_SQL), idx)
+    return F.struct(rank["tier"].alias("tier"), rank["division"].alias("division"))
 
 
 def ladder_table(spark: SparkSession) -> DataFrame:

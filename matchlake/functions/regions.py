@@ -26,10 +26,12 @@ def match_region(match_id: Column | str) -> Column:
     return F.lower(F.substring_index(_col(match_id), "_", 1))
 
 
+# The same table as one SQL map literal, parsed once on the JVM side.
+_GROUP_BY_REGION_SQL = "map(" + ", ".join(
+    f"'{r}', '{group}'" for group, regions in REGION_GROUPS.items() for r in regions
+) + ")"
+
+
 def region_group(region: Column | str) -> Column:
     """Routing group (americas, europe, asia, sea) of a region; NULL if unknown."""
-    pairs = []
-    for group, regions in REGION_GROUPS.items():
-        for r in regions:
-            pairs += [F.lit(r), F.lit(group)]
-    return F.try_element_at(F.create_map(*pairs), _col(region))
+    return F.try_element_at(F.expr(_GROUP_BY_REGION_SQL), _col(region))

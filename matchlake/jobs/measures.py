@@ -9,7 +9,7 @@ from matchlake.functions.ranks import RANK_LADDER, points_to_rank
 from matchlake.jobs import common
 from matchlake.jobs import marts as mart_jobs
 from matchlake.jobs.marts import with_marts
-from matchlake.operators import measures, staging
+from matchlake.operators import marts, measures, staging
 from matchlake.sources.tables import DEFAULT_PATCH, read_catalog, read_table
 
 # Champion used by the single-champion measures when none is given: the one
@@ -20,14 +20,22 @@ DEFAULT_CHAMPION_KEY = 586
 DEFAULT_ASSET_BASE = "https://ddragon.leagueoflegends.com/cdn"
 
 
+def _picks_bans_and_ranks(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The pick/ban mart and the match ranks it was built from (one plan, reused)."""
+    ranks = common.match_rank(spark, root)
+    players = common.staged_players(spark, root, ["championId"])
+    events = marts.champion_picks_bans(players, common.staged_teams(spark, root), common.champions(spark, root), ranks)
+    return events, ranks
+
+
 def pick_ban_rates_by_rank(spark: SparkSession, root: str) -> DataFrame:
     """Pick rate, ban rate and their difference per champion and match rank."""
-    return measures.pick_ban_rates_by_rank(mart_jobs.champion_picks_bans(spark, root), common.match_rank(spark, root))
+    return measures.pick_ban_rates_by_rank(*_picks_bans_and_ranks(spark, root))
 
 
 def pick_ban_rates_overall(spark: SparkSession, root: str) -> DataFrame:
     """Pick and ban rate of each champion over all matches."""
-    return measures.pick_ban_rates_overall(mart_jobs.champion_picks_bans(spark, root), common.match_rank(spark, root))
+    return measures.pick_ban_rates_overall(*_picks_bans_and_ranks(spark, root))
 
 
 def banned_match_count(spark: SparkSession, root: str, champion_id: str = DEFAULT_CHAMPION_ID) -> DataFrame:
@@ -123,8 +131,6 @@ def item_picks_for_champion(spark: SparkSession, root: str, champion_key: int =
     seven-way unpivot, so only that champion's rows are expanded.
     """
     players = common.staged_players(spark, root, ["championId", *staging.ITEM_SLOTS])
-    from matchlake.operators import marts
-
     picks = marts.champion_item_picks(
         players.where(F.col("championId") == F.lit(champion_key)),
         common.items(spark, root),

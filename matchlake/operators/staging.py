@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.keys import first_per_key, spread_null_key, tie_break
+from matchlake.functions.keys import desc, first_per_key, spread_null_key, tie_break
 from matchlake.functions.ranks import points_to_rank, rank_to_points
 from matchlake.functions.regions import match_region
 
@@ -61,14 +61,14 @@ def dedup_accounts(accounts: DataFrame) -> DataFrame:
     """Latest snapshot per player ``(name, region)``."""
     rest = [c for c in ACCOUNT_COLUMNS if c not in ("name", "region")]
     df = accounts.select(*ACCOUNT_COLUMNS, "last_updated")
-    out = first_per_key(df, ["name", "region"], [F.col("last_updated").desc_nulls_last(), *tie_break(rest)])
+    out = first_per_key(df, ["name", "region"], [desc("last_updated"), *tie_break(rest)])
     return out.select(*ACCOUNT_COLUMNS)
 
 
 def dedup_leagues(leagues: DataFrame) -> DataFrame:
     """Latest snapshot per ``leagueId``; its division wins even if others differ."""
     df = leagues.select(*LEAGUE_COLUMNS, "last_updated")
-    out = first_per_key(df, ["leagueId"], [F.col("last_updated").desc_nulls_last(), *tie_break(LEAGUE_COLUMNS[1:])])
+    out = first_per_key(df, ["leagueId"], [desc("last_updated"), *tie_break(LEAGUE_COLUMNS[1:])])
     return out.select(*LEAGUE_COLUMNS)
 
 
@@ -77,7 +77,7 @@ def dedup_mastery(mastery: DataFrame) -> DataFrame:
     df = mastery.select(*MASTERY_COLUMNS).withColumn("championPoints", F.col("championPoints").cast("bigint"))
     keys = ["summonerName", "region", "championId"]
     rest = ["championLevel", "chestGranted", "tokensEarned"]
-    return first_per_key(df, keys, [F.col("championPoints").desc_nulls_last(), *tie_break(rest)]).select(
+    return first_per_key(df, keys, [desc("championPoints"), *tie_break(rest)]).select(
         *MASTERY_COLUMNS
     )
 
@@ -96,7 +96,7 @@ def dedup_matches(general: DataFrame) -> DataFrame:
         "gameVersion",
         F.col("dataVersion").cast("string").try_cast("int").alias("_version"),
     )
-    order = [F.col("_version").asc_nulls_last(), *tie_break(MATCH_COLUMNS[1:])]
+    order = ["_version ASC NULLS LAST", *tie_break(MATCH_COLUMNS[1:])]
     return first_per_key(df.repartition("matchId"), ["matchId"], order).select(*MATCH_COLUMNS)
 
 
@@ -121,7 +121,7 @@ def dedup_players(players: DataFrame, columns: list[str] | None = None) -> DataF
     else:
         rest = lead + [c for c in wanted if c not in lead and c not in ("matchId", "summonerName")]
     df = players.select(*dict.fromkeys(wanted + lead + ["last_update"]))
-    order = [F.col("last_update").asc_nulls_last(), *tie_break(rest)]
+    order = ["last_update ASC NULLS LAST", *tie_break(rest)]
     return first_per_key(df.repartition("matchId"), ["matchId", "summonerName"], order).select(*wanted)
 
 

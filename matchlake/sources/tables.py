@@ -21,9 +21,27 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+# Input relations already resolved in this session, by application and path.
+_RELATIONS: dict[tuple[str, str], DataFrame] = {}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one lake table; projection and filters push down to the scan."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one input table; projection and filters push down to the scan.
+
+    Inputs are read-only for the life of a session, so the resolved relation
+    (file listing and Parquet footers) is reused by every job that reads the
+    same path, and plans that scan it twice can share the exchange.
+    """
+    path = table_path(root, name)
+    memo = (spark.sparkContext.applicationId, path)
+    if memo not in _RELATIONS:
+        _RELATIONS[memo] = spark.read.parquet(path)
+    return _RELATIONS[memo]
+
+
+# Outcome of the size check per catalog location and patch, so a session
+# checks each catalog once rather than once per join.
+_SMALL_CATALOGS: dict[tuple[str, str, str, int], bool] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = CATALOG_BROADCAST_MAX_ROWS) -> DataFrame:
@@ -62,7 +80,12 @@ def read_catalog(
     df = catalog_at_patch(read_table(spark, root, name), version)
     if columns is not None:
         df = df.select(*columns)
-    return bounded_broadcast(df) if broadcast else df
+    if not broadcast:
+        return df
+    memo = (table_path(root, name), version, spark.sparkContext.applicationId, CATALOG_BROADCAST_MAX_ROWS)
+    if memo not in _SMALL_CATALOGS:
+        _SMALL_CATALOGS[memo] = df.limit(CATALOG_BROADCAST_MAX_ROWS + 1).count() <= CATALOG_BROADCAST_MAX_ROWS
+    return F.broadcast(df) if _SMALL_CATALOGS[memo] else df
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
