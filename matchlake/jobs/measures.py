@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions.ranks import RANK_LADDER, points_to_rank
+from matchlake.functions import ranks as ladder
+from matchlake.functions.ranks import RANK_LADDER
 from matchlake.jobs import common
 from matchlake.jobs import marts as mart_jobs
 from matchlake.jobs.marts import with_marts
@@ -115,7 +116,7 @@ def points_to_rank(spark: SparkSession, root: str) -> DataFrame:
     found = rank_to_points(spark, root).where(F.col("points").isNotNull()).select(F.col("points").cast("double").alias("p"))
     probes = spark.createDataFrame([(0.0,), (28.0,), (12.5,)], "p double")
     values = found.unionByName(probes).distinct()
-    rank = points_to_rank(F.col("p"))
+    rank = ladder.points_to_rank(F.col("p"))
     return values.select("p", rank["tier"].alias("tier"), rank["division"].alias("division"))
 
 
@@ -171,3 +172,157 @@ ev AS (
 )
 """,
 )
+
+PICK_BAN_RATES_OVERALL_SQL = with_marts(
+    """
+SELECT championId, champion_name, picks, bans, m AS matches, picks * 100 / nullif(m, 0) AS pick_rate,
+  bans * 100 / nullif(m, 0) AS ban_rate, picks * 100 / nullif(m, 0) - bans * 100 / nullif(m, 0) AS pick_ban_diff
+FROM ev, (SELECT count(*) AS m FROM match_rank)
+""",
+    """
+ev AS (
+  SELECT championId, champion_name, count(*) FILTER (WHERE type = 'pick') AS picks,
+    count(*) FILTER (WHERE type = 'ban') AS bans
+  FROM champion_picks_bans GROUP BY ALL
+)
+""",
+)
+
+BANNED_MATCH_COUNT_SQL = with_marts(
+    f"""
+SELECT count(DISTINCT matchId) AS banned_matches FROM champion_picks_bans
+WHERE championId = '{DEFAULT_CHAMPION_ID}' AND type = 'ban'
+"""
+)
+
+CHAMPION_WIN_RATES_BY_RANK_SQL = with_marts(
+    """
+SELECT c.id, coalesce(r.tier, 'UNRANKED') AS tier, r.division, count(*) AS games,
+  count(*) FILTER (WHERE p.win) AS wins, count(*) FILTER (WHERE p.win) * 100 / count(*) AS win_rate
+FROM dedup_players p LEFT JOIN match_rank r ON r.matchId = p.matchId JOIN champions c ON c.key = p.championId
+GROUP BY c.id, coalesce(r.tier, 'UNRANKED'), r.division
+"""
+)
+
+MATCHES_BY_RANK_SQL = with_marts(
+    """
+SELECT coalesce(m.tier, 'UNRANKED') AS tier, m.division, l.points, count(*) AS matches,
+  count(*) * 100 / (SELECT count(*) FROM match_rank) AS share_pcnt
+FROM match_rank m LEFT JOIN ladder l ON l.tier = m.tier AND l.division = m.division
+GROUP BY coalesce(m.tier, 'UNRANKED'), m.division, l.points
+"""
+)
+
+TOP_ITEMS_SQL = with_marts(
+    """
+SELECT championId, tier, division, item_class, item_rank, itemId, name, picks FROM (
+  SELECT *, row_number() OVER (PARTITION BY championId, tier, division, item_class
+    ORDER BY picks DESC, name ASC NULLS FIRST, itemId ASC NULLS FIRST) AS item_rank
+  FROM counted) WHERE item_rank <= 5
+""",
+    """
+classed AS (
+  SELECT *, CASE WHEN itemIsBoots THEN 'boots' WHEN itemIsVision OR itemIsTrinket THEN 'vision'
+    WHEN item_tier >= 3 THEN 'mythic_legendary' END AS item_class
+  FROM champion_item_picks WHERE name IS NOT NULL
+),
+counted AS (
+  SELECT championId, tier, division, item_class, itemId, name, count(*) AS picks
+  FROM classed WHERE item_class IS NOT NULL GROUP BY ALL
+)
+""",
+)
+
+MASTERY_LEVEL_SHARE_SQL = with_marts(
+    """
+SELECT id, championLevel, count(*) AS players,
+  count(*) * 100 / sum(count(*)) OVER (PARTITION BY id) AS share_pcnt
+FROM player_champion_mastery WHERE champion_id IS NOT NULL GROUP BY id, championLevel
+"""
+)
+
+MASTERY_POINTS_HISTOGRAM_SQL = with_marts(
+    """
+SELECT id, CAST(floor(championPoints / 2500) * 2500 AS BIGINT) AS bin_start, count(*) AS players
+FROM player_champion_mastery WHERE champion_id IS NOT NULL AND championPoints IS NOT NULL GROUP BY ALL
+"""
+)
+
+TOP_MASTERY_PLAYERS_SQL = with_marts(
+    """
+SELECT id, rank, summonerName, region, tier, division, championLevel, championPoints FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY championPoints DESC NULLS LAST,
+    summonerName ASC NULLS FIRST, region ASC NULLS FIRST) AS rank
+  FROM player_champion_mastery WHERE champion_id IS NOT NULL) WHERE rank <= 10
+"""
+)
+
+TOP_RUNES_SQL = with_marts(
+    """
+SELECT id, category, rune_rank, rune_name, rune_path, picks FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, category ORDER BY picks DESC, rune_name ASC NULLS FIRST) AS rune_rank
+  FROM counted) WHERE rune_rank <= 3
+""",
+    """
+categorised AS (
+  SELECT *, CASE rune_detail WHEN 'Keystone' THEN 'keystone'
+    WHEN 'Primary Slot 1' THEN 'primary' WHEN 'Primary Slot 2' THEN 'primary' WHEN 'Primary Slot 3' THEN 'primary'
+    WHEN 'Secondary Slot 1' THEN 'secondary' WHEN 'Secondary Slot 2' THEN 'secondary' END AS category
+  FROM champion_rune_picks WHERE id IS NOT NULL AND rune_name IS NOT NULL
+),
+counted AS (
+  SELECT id, category, rune_name, count(*) AS picks, min(rune_path) AS rune_path
+  FROM categorised WHERE category IS NOT NULL GROUP BY id, category, rune_name
+)
+""",
+)
+
+TOP_RUNE_PATH_SQL = with_marts(
+    """
+SELECT id, rune_path, picks, total FROM (
+  SELECT *, sum(picks) OVER (PARTITION BY id) AS total,
+    row_number() OVER (PARTITION BY id ORDER BY picks DESC, rune_path ASC) AS r
+  FROM (SELECT id, rune_path, count(*) AS picks FROM champion_rune_picks
+        WHERE rune_detail = 'Keystone' AND id IS NOT NULL AND rune_path IS NOT NULL GROUP BY ALL)) WHERE r = 1
+"""
+)
+
+ASSET_URLS_SQL = f"""
+SELECT 'champion' AS kind, id AS asset_id, '{DEFAULT_ASSET_BASE}/13.7.1/img/champion/' || image AS url
+FROM champion_info WHERE version = '13.7.1'
+UNION ALL
+SELECT 'item' AS kind, CAST(id AS VARCHAR) AS asset_id,
+  '{DEFAULT_ASSET_BASE}/13.7.1/img/item/' || CAST(id AS VARCHAR) || '.png' AS url
+FROM item_info WHERE version = '13.7.1'
+"""
+
+RANK_TO_POINTS_SQL = f"""
+WITH ladder(tier, division, points) AS (VALUES {_ladder_values()})
+SELECT g.leagueId, g.tier, g.division, d.points
+FROM leagues g LEFT JOIN ladder d ON d.tier = g.tier AND d.division = g.division
+"""
+
+POINTS_TO_RANK_SQL = f"""
+WITH ladder(tier, division, points) AS (VALUES {_ladder_values()}),
+found AS (SELECT d.points FROM leagues g JOIN ladder d ON d.tier = g.tier AND d.division = g.division),
+probes AS (SELECT CAST(points AS DOUBLE) AS p FROM found UNION SELECT * FROM (VALUES (0.0), (28.0), (12.5)) v(p))
+SELECT CAST(p AS DOUBLE) AS p, d.tier, d.division FROM probes LEFT JOIN ladder d ON d.points = p
+"""
+
+PICKS_BY_CHAMPION_SQL = "SELECT matchId, championId FROM players_match ORDER BY championId DESC"
+
+ITEM_PICKS_FOR_CHAMPION_SQL = with_marts(
+    f"SELECT * FROM champion_item_picks WHERE championId = {DEFAULT_CHAMPION_KEY} ORDER BY matchId"
+)
+
+PROJECT_PRIMARY_RUNES_SQL = """
+SELECT matchId, summonerName, primaryStyle_0_id, primaryStyle_1_id, primaryStyle_2_id, primaryStyle_3_id
+FROM players_match
+"""
+
+LADDER_COVERAGE_SQL = """
+SELECT tier, division, leagueId, queue, name, region, last_updated FROM (
+  SELECT *, row_number() OVER (PARTITION BY tier, division ORDER BY leagueId ASC NULLS FIRST, queue ASC NULLS FIRST,
+    name ASC NULLS FIRST, region ASC NULLS FIRST, last_updated ASC NULLS FIRST) AS rn
+  FROM leagues) WHERE rn = 1
+"""
