@@ -65,6 +65,18 @@ def dedup_accounts(accounts: DataFrame) -> DataFrame:
     return out.select(*ACCOUNT_COLUMNS)
 
 
+def latest_account_rows(accounts: DataFrame) -> DataFrame:
+    """Latest full snapshot row per player, in the snapshot shape.
+
+    Orders exactly like ``dedup_accounts`` (then by the remaining snapshot
+    columns), so projecting it gives ``dedup_accounts``.  Keeping
+    ``last_updated`` lets a stored result be merged with later runs.
+    """
+    rest = [c for c in ACCOUNT_COLUMNS if c not in ("name", "region")]
+    others = [c for c in accounts.columns if c not in ACCOUNT_COLUMNS and c != "last_updated"]
+    return first_per_key(accounts, ["name", "region"], [desc("last_updated"), *tie_break(rest), *tie_break(others)])
+
+
 def dedup_leagues(leagues: DataFrame) -> DataFrame:
     """Latest snapshot per ``leagueId``; its division wins even if others differ."""
     df = leagues.select(*LEAGUE_COLUMNS, "last_updated")

@@ -148,3 +148,8 @@ def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> None
     exp_sorted = sorted(expected, key=_key)
     for g, e in zip(got_sorted, exp_sorted):
         assert len(g) == len(e) and all(_same(a, b) for a, b in zip(g, e)), (g, e)
+
+
+def sorted_rows(df) -> list[tuple]:
+    """The rows of a Spark result in a total order that tolerates NULLs."""
+    return sorted(rows_of_spark(df), key=_key)
