@@ -70,3 +70,63 @@ def ingest_ladder_payloads(responses: DataFrame, out: str, ts: datetime) -> Data
     for table, df in ladder_tables(responses, ts).items():
         write_snapshot(df, out, table, ts)
     return written_counts(responses.sparkSession, out, LADDER_TABLES, ts)
+
+
+RANK_KEYS = ["queue", "tier", "division"]
+ALL_RANK_TABLES = ["leagues", "accounts", "champion_mastery", *MATCH_TABLES]
+
+
+def ranked_entries(responses: DataFrame) -> DataFrame:
+    """Every ladder entry with the rank it was requested under (queue, tier, division)."""
+    rows = responses.select(*RANK_KEYS, "region", F.explode("entries").alias("e"))
+    return rows.select(*RANK_KEYS, "region", F.col("e.summonerId").alias("summonerId"))
+
+
+def ingest_all_ranks(
+    responses: DataFrame,
+    summoners: DataFrame,
+    histories: DataFrame,
+    matches: DataFrame,
+    mastery_lists: DataFrame,
+    out: str,
+    ts: datetime,
+    contracts: dict[str, StructType],
+    account_limit: int | None = None,
+    match_limit: int | None = None,
+    seed: str = "crawl",
+) -> DataFrame:
+    """One crawl run over all ranks: ladder, profiles, histories, matches and mastery.
+
+    Every rank is handled in the same scans; the per-rank limits are seeded
+    samples (``account_limit`` players and ``match_limit`` distinct matches
+    per rank), so a rerun with the same seed picks the same targets.  Writes
+    the seven lake tables partitioned by run time and returns their counts.
+    """
+    from matchlake.operators import accounts, sampling
+
+    spark = responses.sparkSession
+    ladder = ladder_tables(responses, ts)
+    targets = sampling.sample_n(ranked_entries(responses).distinct(), RANK_KEYS, ["region", "summonerId"], account_limit, seed)
+    profiles = summoners.join(
+        targets.select(F.col("region"), F.col("summonerId").alias("id")).distinct(), ["region", "id"], "left_semi"
+    )
+    account_rows = accounts.build_accounts(profiles, ladder["entries"], ts)
+    crawled = histories.join(targets, ["region", "summonerId"], "inner").select(*RANK_KEYS, F.explode("match_ids").alias("match_id"))
+    chosen = sampling.sample_n(crawled.distinct(), RANK_KEYS, ["match_id"], match_limit, seed).select("match_id").distinct()
+    docs = matches.join(chosen, "match_id", "left_semi")
+    lists = mastery_lists.join(targets.select("region", "summonerId").distinct(), ["region", "summonerId"], "left_semi")
+    mastery_rows = accounts.build_mastery(lists, profiles)
+    flat = {
+        "leagues": ladder["leagues"],
+        "accounts": account_rows,
+        "champion_mastery": mastery_rows.withColumn("lastPlayTime", F.col("lastPlayTime")),
+        "general_match": flatten.flatten_match_general(docs, ts),
+        "players_match": flatten.flatten_match_players(docs, ts),
+        "teams_match": flatten.flatten_match_teams(docs),
+        "player_challenges_match": flatten.flatten_match_challenges(docs, ts),
+    }
+    for table, df in flat.items():
+        if table in contracts:
+            df = conform_columns(df, _contract(contracts[table]))
+        write_snapshot(df, out, table, ts)
+    return written_counts(spark, out, ALL_RANK_TABLES, ts)
