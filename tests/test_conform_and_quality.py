@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 from matchlake.jobs import conform as conform_jobs
 from matchlake.jobs import quality as quality_jobs
 from matchlake.operators import conform, quality

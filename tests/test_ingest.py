@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 from matchlake.jobs import ingest as ingest_jobs
 from matchlake.operators import flatten
 from matchlake.sources.payloads import LADDER_RESPONSE_SCHEMA, MATCH_RESPONSE_SCHEMA

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 from matchlake.jobs import marts as mart_jobs
 from matchlake.jobs import measures as measure_jobs
 

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, sorted_rows
+from compare import assert_same_rows, duck, sorted_rows
 from matchlake.jobs import warehouse as warehouse_jobs
 from matchlake.operators import staging
 from matchlake.plans.upsert import merge_latest
