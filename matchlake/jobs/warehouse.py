@@ -74,35 +74,46 @@ def build_staging_models(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.build_staging_models(staging_models(spark, root))
 
 
+def core_mart_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Staged inputs shared by several marts, stored once per refresh."""
+    return {
+        "match_rank": common.match_rank(spark, root),
+        "staged_players": common.staged_players(spark, root, staging.PLAYER_MART_COLUMNS),
+        "staged_teams": common.staged_teams(spark, root),
+        "staged_mastery": staging.dedup_mastery(read_table(spark, root, "champion_mastery")),
+        "ranked_accounts": common.ranked_accounts(spark, root),
+    }
+
+
 def core_mart_builders(spark: SparkSession, root: str) -> dict:
-    """Every dashboard mart as a function of the stored match rank."""
+    """Every dashboard mart as a function of the stored shared inputs."""
     champs = common.champions(spark, root)
     keys = marts.catalog_keys(champs)
-    players = common.staged_players(spark, root, staging.PLAYER_MART_COLUMNS)
-    teams = common.staged_teams(spark, root)
-    mastery = staging.dedup_mastery(read_table(spark, root, "champion_mastery"))
-    ranked = common.ranked_accounts(spark, root)
     matches = staging.dedup_matches(read_table(spark, root, "general_match"))
     items, runes = common.items(spark, root), common.runes(spark, root)
     return {
-        "champion_picks": lambda r: marts.champion_picks(players, champs, r, keys),
-        "champion_bans": lambda r: marts.champion_bans(teams, r, keys),
-        "champion_pick_counts": lambda r: marts.champion_pick_counts(players, champs, keys),
-        "champion_pick_rate": lambda r: marts.champion_pick_rate(players, matches, champs),
-        "champion_picks_bans": lambda r: marts.champion_picks_bans(players, teams, champs, r),
-        "champion_item_picks": lambda r: marts.champion_item_picks(players, items, champs, r),
-        "champion_rune_picks": lambda r: marts.champion_rune_picks(players, runes, champs, r),
-        "player_champion_mastery": lambda r: marts.player_champion_mastery(mastery, ranked, champs),
-        "mastery_level_matrix": lambda r: marts.mastery_level_matrix(mastery, keys),
-        "mastery_points_matrix": lambda r: marts.mastery_points_matrix(mastery, keys),
-        "player_win_rates": lambda r: marts.player_win_rates(ranked),
+        "champion_picks": lambda s: marts.champion_picks(s["staged_players"], champs, s["match_rank"], keys),
+        "champion_bans": lambda s: marts.champion_bans(s["staged_teams"], s["match_rank"], keys),
+        "champion_pick_counts": lambda s: marts.champion_pick_counts(s["staged_players"], champs, keys),
+        "champion_pick_rate": lambda s: marts.champion_pick_rate(s["staged_players"], matches, champs),
+        "champion_picks_bans": lambda s: marts.champion_picks_bans(
+            s["staged_players"], s["staged_teams"], champs, s["match_rank"]
+        ),
+        "champion_item_picks": lambda s: marts.champion_item_picks(s["staged_players"], items, champs, s["match_rank"]),
+        "champion_rune_picks": lambda s: marts.champion_rune_picks(s["staged_players"], runes, champs, s["match_rank"]),
+        "player_champion_mastery": lambda s: marts.player_champion_mastery(s["staged_mastery"], s["ranked_accounts"], champs),
+        "mastery_level_matrix": lambda s: marts.mastery_level_matrix(s["staged_mastery"], keys),
+        "mastery_points_matrix": lambda s: marts.mastery_points_matrix(s["staged_mastery"], keys),
+        "player_win_rates": lambda s: marts.player_win_rates(s["ranked_accounts"]),
     }
 
 
 def build_core_marts(spark: SparkSession, root: str) -> DataFrame:
     """Fully refresh every dashboard mart as a table and report row counts."""
     prefix = _database(spark, MARTS_DATABASE)
-    return warehouse.build_core_marts(spark, common.match_rank(spark, root), core_mart_builders(spark, root), prefix)
+    return warehouse.build_core_marts(
+        spark, core_mart_inputs(spark, root), core_mart_builders(spark, root), prefix, reported=("match_rank",)
+    )
 
 
 WRITE_SNAPSHOT_SQL = "SELECT *, TIMESTAMP '2023-06-01 00:00:00' AS run_ts FROM accounts"
