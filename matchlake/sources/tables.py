@@ -101,3 +101,12 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def scan_catalog_parquet(spark: SparkSession, root: str, table: str, version: str = DEFAULT_PATCH) -> DataFrame:
+    """A flat catalog table written partitioned by ``version``, pinned to one patch.
+
+    The filter on the partition column prunes every other patch's folder
+    before any file is opened.
+    """
+    return spark.read.parquet(os.path.join(root, table)).where(F.col("version") == F.lit(version))
