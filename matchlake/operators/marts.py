@@ -234,7 +234,8 @@ def rune_lookup(runes: DataFrame) -> DataFrame:
     """Runes by id with their path's icon: ``(_rid, rune_icon, rune_name, rune_path, rune_path_icon)``.
 
     The path icon comes from the catalog row whose name equals the rune's
-    path.  The self-join runs once on the small catalog.
+    path.  The self-join runs once on the catalog; whether its result is
+    broadcast is left to the planner, which sees its actual size.
     """
     r = runes.select(
         F.col("id").alias("_rid"),
@@ -260,7 +261,7 @@ def champion_rune_picks(players: DataFrame, runes: DataFrame, champions: DataFra
         F.col("primary_class").alias("champion_primary_class"),
         F.col("secondary_class").alias("champion_secondary_class"),
     )
-    look = F.broadcast(rune_lookup(runes))
+    look = rune_lookup(runes)
     out = slots.join(look, slots["r"] == look["_rid"], "left").join(champs, slots["championId"] == champs["_ckey"], "left")
     return out.select(
         "matchId",

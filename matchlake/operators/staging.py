@@ -178,13 +178,13 @@ def ranked_participants(staged_players: DataFrame, ranked: DataFrame) -> DataFra
         match_region("matchId").alias("region"),
     ).withColumn("_name_key", spread_null_key("summonerName", "matchId"))
     r = ranked.select(
-        F.col("name").alias("_name_key"),
+        F.col("name").alias("_acc_name"),
         F.col("region").alias("_acc_region"),
         "queue",
         "tier",
         "division",
     )
-    j = p.join(r, (p["_name_key"] == r["_name_key"]) & (p["region"] == r["_acc_region"]), "left")
+    j = p.join(r, (p["_name_key"] == r["_acc_name"]) & (p["region"] == r["_acc_region"]), "left")
     known = F.col("summonerName").isNotNull()
     return j.select(
         "matchId",
