@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.functions.keys import quote
 from matchlake.operators.staging import BAN_TURNS, ITEM_SLOTS
 
 # Label of each rune slot of a participant, in slot order (spelling as shown
@@ -93,8 +94,8 @@ def champion_picks(players: DataFrame, champions: DataFrame, ranks: DataFrame, k
     """
     per_match = players.groupBy("matchId").agg(F.collect_set("championId").alias("_picked"))
     ranked = with_match_rank(per_match, ranks)
-    flags = [F.array_contains("_picked", F.lit(k)).cast("int").alias(i) for k, i in keys]
-    return ranked.select("matchId", "tier", "division", *flags)
+    flags = [f"CAST(array_contains(_picked, {k}) AS INT) AS {quote(i)}" for k, i in keys]
+    return ranked.selectExpr("matchId", "tier", "division", *flags)
 
 
 def champion_bans(teams: DataFrame, ranks: DataFrame, keys: list[tuple[int, str]]) -> DataFrame:
@@ -105,8 +106,8 @@ def champion_bans(teams: DataFrame, ranks: DataFrame, keys: list[tuple[int, str]
     """
     bans = teams.select("matchId", F.array(*BAN_TURNS).alias("_bans"))
     ranked = with_match_rank(bans, ranks)
-    flags = [F.coalesce(F.array_contains("_bans", F.lit(k)), F.lit(False)).cast("int").alias(i) for k, i in keys]
-    return ranked.select("matchId", "tier", "division", *flags)
+    flags = [f"CAST(coalesce(array_contains(_bans, {k}), false) AS INT) AS {quote(i)}" for k, i in keys]
+    return ranked.selectExpr("matchId", "tier", "division", *flags)
 
 
 def _picked_matches(players: DataFrame, champions: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def champion_pick_counts(players: DataFrame, champions: DataFrame, keys: list[tu
     """
     counts = _picked_matches(players, champions)
     pivoted = counts.groupBy().pivot("championId", [k for k, _ in keys]).agg(F.first("picks"))
-    return pivoted.select(*[F.coalesce(F.col(str(k)), F.lit(0)).cast("bigint").alias(f"{k}_champion") for k, _ in keys])
+    return pivoted.selectExpr(*[f"CAST(coalesce({quote(str(k))}, 0) AS BIGINT) AS {quote(f'{k}_champion')}" for k, _ in keys])
 
 
 def champion_pick_rate(players: DataFrame, matches: DataFrame, champions: DataFrame) -> DataFrame:
@@ -286,11 +287,7 @@ def _mastery_matrix(mastery: DataFrame, value: str, keys: list[tuple[int, str]])
         .pivot("championId", [k for k, _ in keys])
         .agg(F.sum(value))
     )
-    return pivoted.select(
-        "summonerName",
-        "region",
-        *[F.coalesce(F.col(str(k)), F.lit(0)).alias(str(k)) for k, _ in keys],
-    )
+    return pivoted.selectExpr("summonerName", "region", *[f"coalesce({quote(str(k))}, 0) AS {quote(str(k))}" for k, _ in keys])
 
 
 def mastery_level_matrix(mastery: DataFrame, keys: list[tuple[int, str]]) -> DataFrame:
