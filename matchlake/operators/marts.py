@@ -4,8 +4,8 @@ Conventions: ``players`` is a staged participant frame (``dedup_players``),
 ``teams`` a staged team frame (``dedup_teams``), ``ranks`` the output of
 ``match_rank`` and ``champions``/``items``/``runes`` catalogs at one patch.
 Catalogs join by broadcast (their size is checked where they are read);
-everything keyed by match joins on ``matchId``, which the staged frames are
-already partitioned by.
+everything keyed by match joins on ``matchId`` after per-match reduction, so
+the shuffles before those joins carry distinct pairs, not raw rows.
 """
 
 from __future__ import annotations

@@ -109,7 +109,7 @@ def dedup_matches(general: DataFrame) -> DataFrame:
         F.col("dataVersion").cast("string").try_cast("int").alias("_version"),
     )
     order = ["_version ASC NULLS LAST", *tie_break(MATCH_COLUMNS[1:])]
-    return first_per_key(df.repartition("matchId"), ["matchId"], order).select(*MATCH_COLUMNS)
+    return first_per_key(df, ["matchId"], order).select(*MATCH_COLUMNS)
 
 
 def dedup_players(players: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -121,9 +121,9 @@ def dedup_players(players: DataFrame, columns: list[str] | None = None) -> DataF
     full results agree on shared columns.  Participants with a NULL name in
     one match collapse to one row, as in the source model.
 
-    Rows are hash-partitioned by ``matchId`` alone: the window's grouping is
-    satisfied, and joins and aggregations by match downstream reuse the
-    partitioning instead of shuffling again.
+    The window's own shuffle keeps Spark's partial per-task limit ahead of
+    it, so even a match id delivered a huge number of times reaches the
+    shuffle as at most one row per task.
     """
     all_cols = [c for c in players.columns if c not in PLAYER_DROPPED_COLUMNS]
     wanted = all_cols if columns is None else ["matchId", "summonerName", *[c for c in columns if c not in ("matchId", "summonerName")]]
@@ -134,13 +134,13 @@ def dedup_players(players: DataFrame, columns: list[str] | None = None) -> DataF
         rest = lead + [c for c in wanted if c not in lead and c not in ("matchId", "summonerName")]
     df = players.select(*dict.fromkeys(wanted + lead + ["last_update"]))
     order = ["last_update ASC NULLS LAST", *tie_break(rest)]
-    return first_per_key(df.repartition("matchId"), ["matchId", "summonerName"], order).select(*wanted)
+    return first_per_key(df, ["matchId", "summonerName"], order).select(*wanted)
 
 
 def dedup_teams(teams: DataFrame) -> DataFrame:
     """One team row per match: the smallest by the remaining columns in order."""
     df = teams.select(*TEAM_COLUMNS)
-    return first_per_key(df.repartition("matchId"), ["matchId"], tie_break(TEAM_COLUMNS[1:]))
+    return first_per_key(df, ["matchId"], tie_break(TEAM_COLUMNS[1:]))
 
 
 def dedup_challenges(challenges: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def dedup_challenges(challenges: DataFrame) -> DataFrame:
     """
     metrics = [c for c in challenges.columns if c not in ("summonerName", "matchId", "last_update")]
     df = challenges.select("summonerName", "matchId", *metrics)
-    return first_per_key(df.repartition("matchId"), ["summonerName", "matchId"], tie_break(metrics))
+    return first_per_key(df, ["summonerName", "matchId"], tie_break(metrics))
 
 
 def ranked_accounts(accounts: DataFrame, leagues: DataFrame) -> DataFrame:
