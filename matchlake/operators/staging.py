@@ -158,11 +158,24 @@ def ranked_accounts(accounts: DataFrame, leagues: DataFrame) -> DataFrame:
     """Latest accounts with the rank of their league's latest snapshot.
 
     The division is the league's, not the account's own ``rank``.
+    Accounts without a league (a NULL ``leagueId``) cannot match; their join
+    key is spread by player so they do not all meet in one shuffle task.
     """
-    acc = dedup_accounts(accounts)
-    lg = dedup_leagues(leagues)
-    out = acc.join(lg, ["leagueId", "region"], "left")
-    return out.select("name", "region", "summonerLevel", "leaguePoints", "wins", "losses", "queue", "tier", "division")
+    acc = dedup_accounts(accounts).withColumn("_league_key", spread_null_key("leagueId", "name", "region"))
+    lg = dedup_leagues(leagues).select(
+        F.col("leagueId").alias("_lg_id"), F.col("region").alias("_lg_region"), "queue", "tier", "division"
+    )
+    out = acc.join(lg, (acc["_league_key"] == lg["_lg_id"]) & (acc["region"] == lg["_lg_region"]), "left")
+    known = F.col("leagueId").isNotNull()
+    return out.select(
+        "name",
+        "region",
+        "summonerLevel",
+        "leaguePoints",
+        "wins",
+        "losses",
+        *[F.when(known, F.col(c)).alias(c) for c in ("queue", "tier", "division")],
+    )
 
 
 def ranked_participants(staged_players: DataFrame, ranked: DataFrame) -> DataFrame:
