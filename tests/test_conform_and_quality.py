@@ -62,3 +62,11 @@ def test_report_statuses(spark):
 def test_drop_columns_matching(spark):
     df = spark.range(1).select(F.lit(1).alias("kills"), F.lit(2).alias("challenges_kda"))
     assert conform.drop_columns_matching(df, "challenges").columns == ["kills"]
+
+
+def test_wide_metrics_cast_by_contract(spark):
+    # made-up rows for the test: a ban stored as text with a fraction, and junk
+    df = spark.createDataFrame([("12.0", "3", "0.25"), ("x", None, "1")], "ban string, kills string, kda string")
+    out = conform.type_wide_metrics(df, {"ban": "int", "kills": "bigint", "kda": "double", "missing": "int"})
+    assert out.dtypes == [("ban", "int"), ("kills", "bigint"), ("kda", "double")]
+    assert [tuple(r) for r in out.collect()] == [(12, 3, 0.25), (None, None, 1.0)]
