@@ -18,7 +18,7 @@ from matchlake.sources.tables import DEFAULT_PATCH, read_catalog, read_table
 DEFAULT_CHAMPION_ID = "Soltallor"
 DEFAULT_CHAMPION_KEY = 586
 # Image host the asset links point at when no base is given.
-DEFAULT_ASSET_BASE = "https://ddragon.leagueoflegends.com/cdn"
+DEFAULT_ASSET_BASE = "https://assets.example.com/cdn"
 
 
 def _picks_bans_and_ranks(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -47,3 +47,27 @@ def test_catalog_filter_reaches_the_scan(spark, sf0001, capsys):
 def test_first_row_per_key_uses_group_limit(spark, sf0001, capsys):
     plan = plan_of(staging.dedup_accounts(spark, sf0001), capsys)
     assert "WindowGroupLimit" in plan
+
+
+def test_hot_keys_are_cut_before_the_shuffle(spark, sf0001, capsys):
+    plan = plan_of(staging.dedup_players(spark, sf0001), capsys)
+    body = plan.split("\n\n")[0]
+    lines = [ln for ln in body.splitlines() if "WindowGroupLimit" in ln or "Exchange" in ln]
+    kinds = [("limit" if "WindowGroupLimit" in ln else "exchange") for ln in lines]
+    assert kinds.count("limit") == 2
+    assert kinds.index("exchange") < len(kinds) - 1 and kinds[-1] == "limit"
+
+
+def test_hot_match_deduplicates_exactly(spark):
+    from matchlake.operators.staging import dedup_players
+
+    # made-up rows for the test: one match delivered hundreds of times
+    rows = [("HOT_1", f"p{i % 10}", i % 7, None, None, None, None, None) for i in range(2000)]
+    rows += [("EUW1_2", "x", 3, None, None, None, None, None)]
+    df = spark.createDataFrame(
+        rows, "matchId string, summonerName string, championId int, championName string, riotIdName string, "
+        "riotIdTagline string, win boolean, last_update timestamp"
+    ).repartition(8)
+    out = {(r.matchId, r.summonerName): r.championId for r in dedup_players(df).collect()}
+    assert len(out) == 11
+    assert all(v == 0 for (m, _), v in out.items() if m == "HOT_1")
