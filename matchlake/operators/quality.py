@@ -47,14 +47,14 @@ class Rule:
 # The declared checks on the staging models.
 STAGING_RULES: list[Rule] = [
     Rule("dedup_accounts", "not_null", ("leagueId",)),
-    Rule("dedup_accounts", "unique_combination_of_columns", ("name", "region")),
+    Rule("dedup_accounts", "unique", ("name", "region")),
     Rule("dedup_leagues", "not_null", ("leagueId",)),
     Rule("ranked_accounts", "not_null", ("name",)),
     Rule("ranked_accounts", "not_null", ("region",)),
     Rule("ranked_accounts", "not_null", ("queue",)),
     Rule("ranked_accounts", "not_null", ("tier",)),
     Rule("ranked_accounts", "not_null", ("division",)),
-    Rule("ranked_accounts", "unique_combination_of_columns", ("name", "region")),
+    Rule("ranked_accounts", "unique", ("name", "region")),
     Rule("dedup_mastery", "not_null", ("summonerName",)),
     Rule("dedup_mastery", "not_null", ("region",)),
     Rule("dedup_mastery", "not_null", ("championId",)),
@@ -63,7 +63,7 @@ STAGING_RULES: list[Rule] = [
     Rule("dedup_teams", "not_null", ("matchId",)),
     Rule("dedup_challenges", "not_null", ("matchId",)),
     Rule("dedup_challenges", "unique", ("matchId",)),
-    Rule("ranked_participants", "unique_combination_of_columns", ("summonerName", "region"), warn_only=True),
+    Rule("ranked_participants", "unique", ("summonerName", "region"), warn_only=True),
 ]
 
 REPORT_SCHEMA = "model string, rule string, columns_checked string, failures bigint, status string"

@@ -50,12 +50,12 @@ def test_report_statuses(spark):
     rp = spark.createDataFrame([("a", "euw1"), ("a", "euw1")], "summonerName string, region string")
     rules = [
         quality.Rule("dedup_challenges", "unique", ("matchId",)),
-        quality.Rule("ranked_participants", "unique_combination_of_columns", ("summonerName", "region"), warn_only=True),
+        quality.Rule("ranked_participants", "unique", ("summonerName", "region"), warn_only=True),
         quality.Rule("dedup_challenges", "not_null", ("matchId",)),
     ]
     rows = {(r.model, r.rule): (r.failures, r.status) for r in quality.quality_report({"dedup_challenges": ch, "ranked_participants": rp}, rules).collect()}
     assert rows[("dedup_challenges", "unique")] == (1, "error")
-    assert rows[("ranked_participants", "unique_combination_of_columns")] == (1, "warn")
+    assert rows[("ranked_participants", "unique")] == (1, "warn")
     assert rows[("dedup_challenges", "not_null")] == (0, "pass")
 
 
