@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 
 from compare import sorted_rows
 from matchlake.functions.ranks import RANK_LADDER, points_to_rank, rank_to_points
