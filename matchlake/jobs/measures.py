@@ -21,27 +21,24 @@ DEFAULT_CHAMPION_KEY = 586
 DEFAULT_ASSET_BASE = "https://assets.example.com/cdn"
 
 
-def _picks_bans_and_ranks(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """The pick/ban mart and the match ranks it was built from (one plan, reused)."""
-    ranks = common.match_rank(spark, root)
+def _events(spark: SparkSession, root: str) -> DataFrame:
     players = common.staged_players(spark, root, ["championId"])
-    events = marts.champion_picks_bans(players, common.staged_teams(spark, root), common.champions(spark, root), ranks)
-    return events, ranks
+    return marts.pick_ban_events(players, common.staged_teams(spark, root), common.champions(spark, root))
 
 
 def pick_ban_rates_by_rank(spark: SparkSession, root: str) -> DataFrame:
     """Pick rate, ban rate and their difference per champion and match rank."""
-    return measures.pick_ban_rates_by_rank(*_picks_bans_and_ranks(spark, root))
+    return measures.pick_ban_rates_by_rank_single_pass(common.ranked_participants(spark, root), _events(spark, root))
 
 
 def pick_ban_rates_overall(spark: SparkSession, root: str) -> DataFrame:
     """Pick and ban rate of each champion over all matches."""
-    return measures.pick_ban_rates_overall(*_picks_bans_and_ranks(spark, root))
+    return measures.pick_ban_rates_overall_single_pass(common.ranked_participants(spark, root), _events(spark, root))
 
 
 def banned_match_count(spark: SparkSession, root: str, champion_id: str = DEFAULT_CHAMPION_ID) -> DataFrame:
-    """Distinct matches in which one champion was banned."""
-    return measures.banned_match_count(mart_jobs.champion_picks_bans(spark, root), champion_id)
+    """Distinct matches in which one champion was banned (the match rank is not needed)."""
+    return measures.banned_match_count(_events(spark, root), champion_id)
 
 
 def champion_win_rates_by_rank(spark: SparkSession, root: str) -> DataFrame:

@@ -51,13 +51,13 @@ def with_match_rank(df: DataFrame, ranks: DataFrame) -> DataFrame:
     return df.join(ranks.select("matchId", "tier", "division"), "matchId", "left")
 
 
-def champion_picks_bans(players: DataFrame, teams: DataFrame, champions: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Long list of champions picked or banned in each match, with match rank.
+def pick_ban_events(players: DataFrame, teams: DataFrame, champions: DataFrame) -> DataFrame:
+    """Distinct (match, champion, type) picks and bans of catalog champions.
 
-    One row per (match, champion, type).  Picks are distinct (match,
-    champion) pairs of participants; bans are distinct non-NULL values of the
-    ten ban turns other than -1.  Only ids equal to a catalog key remain, and
-    ``championId`` is then the catalog's text id.
+    Picks are distinct (match, champion) pairs of participants; bans are
+    distinct non-NULL values of the ten ban turns other than -1.  Only ids
+    equal to a catalog key remain; ``championId`` is then the catalog's text
+    id.  Columns: matchId, championId, type, champion_name, champion_title.
     """
     picks = players.select("matchId", "championId").distinct().withColumn("type", F.lit("pick"))
     bans = (
@@ -74,16 +74,17 @@ def champion_picks_bans(players: DataFrame, teams: DataFrame, champions: DataFra
         F.col("title").alias("champion_title"),
     )
     named = events.join(champs, events["championId"] == champs["_key"], "inner")
-    out = with_match_rank(named, ranks)
-    return out.select(
-        "matchId",
-        "tier",
-        "division",
-        F.col("_text_id").alias("championId"),
-        "type",
-        "champion_name",
-        "champion_title",
-    )
+    return named.select("matchId", F.col("_text_id").alias("championId"), "type", "champion_name", "champion_title")
+
+
+def champion_picks_bans(players: DataFrame, teams: DataFrame, champions: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Long list of champions picked or banned in each match, with match rank.
+
+    One row per (match, champion, type) of ``pick_ban_events``; the rank is
+    the match's estimated rank (NULL when the match has none).
+    """
+    out = with_match_rank(pick_ban_events(players, teams, champions), ranks)
+    return out.select("matchId", "tier", "division", "championId", "type", "champion_name", "champion_title")
 
 
 def champion_picks(players: DataFrame, champions: DataFrame, ranks: DataFrame, keys: list[tuple[int, str]]) -> DataFrame:

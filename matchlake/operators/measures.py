@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.ranks import UNRANKED, rank_to_points
+from matchlake.functions.ranks import UNRANKED, points_to_rank, rank_to_points
 
 
 def _show_unranked(df: DataFrame) -> DataFrame:
@@ -69,6 +69,101 @@ def pick_ban_rates_overall(picks_bans: DataFrame, ranks: DataFrame) -> DataFrame
     ).withColumn("pick_ban_diff", F.col("pick_rate") - F.col("ban_rate"))
 
 
+def ranked_match_events(participants: DataFrame, events: DataFrame) -> DataFrame:
+    """Per match: estimated rank, whether it has a rank row, and its events, in one pass.
+
+    ``participants`` are ranked participant rows (matchId, tier, division);
+    ``events`` are pick/ban events (matchId, championId, champion_name,
+    type).  Both are keyed by match, so they are unioned and aggregated once
+    by match: the mean ladder point gives the rank (half rounded toward the
+    worse rank) and the match's distinct events are gathered (at most two
+    per champion).  The rank estimate is therefore computed once even when
+    both per-champion counts and per-rank match totals are needed, and a
+    match delivered many times is reduced map-side by the partial aggregate.
+
+    Output, one row per event (or one row with NULL event for a match with
+    none): tier, division, championId, champion_name, type, and
+    ``_match_once`` (1 on exactly one row of each match that has rank rows).
+    """
+    ev = F.struct("championId", "champion_name", "type")
+    event_type = events.select(ev.alias("e")).schema["e"].dataType
+    rank_rows = participants.select(
+        "matchId",
+        rank_to_points("tier", "division").alias("_pts"),
+        F.lit(True).alias("_is_rank"),
+        F.lit(None).cast(event_type).alias("e"),
+    )
+    event_rows = events.select("matchId", F.lit(None).cast("int").alias("_pts"), F.lit(False).alias("_is_rank"), ev.alias("e"))
+    per_match = rank_rows.unionByName(event_rows).groupBy("matchId").agg(
+        F.round(F.avg("_pts"), 0).alias("_mean"),
+        F.max("_is_rank").alias("_has_rank"),
+        F.collect_set("e").alias("_events"),
+    )
+    rank = points_to_rank(F.col("_mean"))
+    rows = per_match.select(
+        rank["tier"].alias("tier"),
+        rank["division"].alias("division"),
+        "_has_rank",
+        F.posexplode_outer("_events").alias("_pos", "e"),
+    )
+    first = F.col("_has_rank") & (F.col("_pos").isNull() | (F.col("_pos") == 0))
+    return rows.select(
+        "tier",
+        "division",
+        F.col("e.championId").alias("championId"),
+        F.col("e.champion_name").alias("champion_name"),
+        F.col("e.type").alias("type"),
+        first.cast("int").alias("_match_once"),
+    )
+
+
+def _rates(df: DataFrame) -> DataFrame:
+    return df.select(
+        *[c for c in df.columns if c not in ("picks", "bans", "matches")],
+        "picks",
+        "bans",
+        "matches",
+        _rate("picks", "matches").alias("pick_rate"),
+        _rate("bans", "matches").alias("ban_rate"),
+    ).withColumn("pick_ban_diff", F.col("pick_rate") - F.col("ban_rate"))
+
+
+def pick_ban_rates_by_rank_single_pass(participants: DataFrame, events: DataFrame) -> DataFrame:
+    """``pick_ban_rates_by_rank`` from ranked participants and events, estimating ranks once.
+
+    Counts are aggregated per (champion, rank) together with the number of
+    ranked matches whose first row falls in each group; the per-rank match
+    totals are then a window sum over that small aggregate (at most one row
+    per champion and rank), so no second pass over matches is needed.
+    """
+    rows = _show_unranked(ranked_match_events(participants, events))
+    agg = rows.groupBy("championId", "champion_name", "tier", "division").agg(
+        F.count_if(F.col("type") == "pick").alias("picks"),
+        F.count_if(F.col("type") == "ban").alias("bans"),
+        F.sum("_match_once").alias("_m"),
+    )
+    totals = F.sum("_m").over(Window.partitionBy("tier", "division"))
+    out = agg.withColumn("matches", F.coalesce(totals, F.lit(0)).cast("bigint")).where(F.col("championId").isNotNull())
+    return _rates(out.select("championId", "champion_name", "tier", "division", "picks", "bans", "matches"))
+
+
+def pick_ban_rates_overall_single_pass(participants: DataFrame, events: DataFrame) -> DataFrame:
+    """``pick_ban_rates_overall`` from ranked participants and events, estimating ranks once.
+
+    The total is a window sum over the per-champion aggregate, which has one
+    row per catalog champion plus one for matches without events.
+    """
+    rows = ranked_match_events(participants, events)
+    agg = rows.groupBy("championId", "champion_name").agg(
+        F.count_if(F.col("type") == "pick").alias("picks"),
+        F.count_if(F.col("type") == "ban").alias("bans"),
+        F.sum("_match_once").alias("_m"),
+    )
+    totals = F.sum("_m").over(Window.partitionBy())
+    out = agg.withColumn("matches", F.coalesce(totals, F.lit(0)).cast("bigint")).where(F.col("championId").isNotNull())
+    return _rates(out.select("championId", "champion_name", "picks", "bans", "matches"))
+
+
 def banned_match_count(picks_bans: DataFrame, champion_id: str) -> DataFrame:
     """Distinct matches in which one champion (text id, exact) was banned."""
     hits = picks_bans.where((F.col("championId") == F.lit(champion_id)) & (F.col("type") == "ban"))
