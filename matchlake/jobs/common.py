@@ -72,11 +72,13 @@ def participant_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ranked_participants(spark: SparkSession, root: str) -> DataFrame:
+    """Participant keys with their account's rank; keys are de-duplicated inside the join's shuffle."""
+    players = read_table(spark, root, "players_match").select("matchId", "summonerName")
     return _shared(
         spark,
         root,
         "ranked_participants",
-        lambda: staging.ranked_participants(participant_keys(spark, root), ranked_accounts(spark, root)),
+        lambda: staging.ranked_participants(players, ranked_accounts(spark, root)),
     )
 
 

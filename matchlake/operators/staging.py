@@ -178,18 +178,23 @@ def ranked_accounts(accounts: DataFrame, leagues: DataFrame) -> DataFrame:
     )
 
 
-def ranked_participants(staged_players: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Each staged participant with the rank of the matching crawled account.
-
-    The join is on name and the match's region.  Participants with a NULL
-    name can never match; their join key is replaced by a per-match surrogate
-    so they do not all land in one shuffle task, and their rank stays NULL.
+def ranked_participants(participants: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each participant ``(matchId, summonerName)`` with the rank of the matching crawled account.
+
+    ``participants`` may repeat a key (raw participant rows); one row per
+    key is returned.  The join is on name and the match's region.  Rows are
+    hash-partitioned once by that join key and de-duplicated inside those
+    partitions, so the de-duplication and the join share one shuffle.
+    Participants with a NULL name can never match; their join key is
+    replaced by a per-match surrogate so they do not all land in one shuffle
+    task, and their rank stays NULL.
     """
-    p = staged_players.select(
-        "matchId",
-        "summonerName",
-        match_region("matchId").alias("region"),
-    ).withColumn("_name_key", spread_null_key("summonerName", "matchId"))
+    p = (
+        participants.select("matchId", "summonerName", match_region("matchId").alias("region"))
+        .withColumn("_name_key", spread_null_key("summonerName", "matchId"))
+        .repartition("_name_key", "region")
+        .dropDuplicates(["_name_key", "region", "matchId", "summonerName"])
+    )
     r = ranked.select(
         F.col("name").alias("_acc_name"),
         F.col("region").alias("_acc_region"),
