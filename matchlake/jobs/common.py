@@ -25,7 +25,7 @@ RUNE_COLUMNS = ["id", "key", "name", "icon", "rune_path", "rune_path_icon"]
 _PLANS: dict[tuple, DataFrame] = {}
 
 
-def _shared(spark: SparkSession, root: str, step: str, build: Callable[[], DataFrame], *args) -> DataFrame:
+def shared(spark: SparkSession, root: str, step: str, build: Callable[[], DataFrame], *args) -> DataFrame:
     memo = (spark.sparkContext.applicationId, root, step, *args)
     if memo not in _PLANS:
         _PLANS[memo] = build()
@@ -46,15 +46,15 @@ def runes(spark: SparkSession, root: str, version: str = DEFAULT_PATCH) -> DataF
 
 def staged_players(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     key = tuple(columns) if columns is not None else None
-    return _shared(spark, root, "staged_players", lambda: staging.dedup_players(read_table(spark, root, "players_match"), columns), key)
+    return shared(spark, root, "staged_players", lambda: staging.dedup_players(read_table(spark, root, "players_match"), columns), key)
 
 
 def staged_teams(spark: SparkSession, root: str) -> DataFrame:
-    return _shared(spark, root, "staged_teams", lambda: staging.dedup_teams(read_table(spark, root, "teams_match")))
+    return shared(spark, root, "staged_teams", lambda: staging.dedup_teams(read_table(spark, root, "teams_match")))
 
 
 def ranked_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return _shared(
+    return shared(
         spark,
         root,
         "ranked_accounts",
@@ -74,7 +74,7 @@ def participant_keys(spark: SparkSession, root: str) -> DataFrame:
 def ranked_participants(spark: SparkSession, root: str) -> DataFrame:
     """Participant keys with their account's rank; keys are de-duplicated inside the join's shuffle."""
     players = read_table(spark, root, "players_match").select("matchId", "summonerName")
-    return _shared(
+    return shared(
         spark,
         root,
         "ranked_participants",
@@ -83,4 +83,4 @@ def ranked_participants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_rank(spark: SparkSession, root: str) -> DataFrame:
-    return _shared(spark, root, "match_rank", lambda: staging.match_rank(ranked_participants(spark, root)))
+    return shared(spark, root, "match_rank", lambda: staging.match_rank(ranked_participants(spark, root)))

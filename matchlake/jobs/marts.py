@@ -55,24 +55,36 @@ def champion_pick_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def player_champion_mastery(spark: SparkSession, root: str) -> DataFrame:
     """Staged mastery with the player's rank and champion details."""
-    mastery = staging.dedup_mastery(read_table(spark, root, "champion_mastery"))
-    return marts.player_champion_mastery(mastery, common.ranked_accounts(spark, root), common.champions(spark, root))
+
+    def build() -> DataFrame:
+        mastery = staging.dedup_mastery(read_table(spark, root, "champion_mastery"))
+        return marts.player_champion_mastery(mastery, common.ranked_accounts(spark, root), common.champions(spark, root))
+
+    return common.shared(spark, root, "player_champion_mastery", build)
 
 
 def champion_item_picks(spark: SparkSession, root: str) -> DataFrame:
     """Seven item-slot rows per staged participant."""
-    players = common.staged_players(spark, root, ["championId", *ITEM_SLOTS])
-    return marts.champion_item_picks(
-        players, common.items(spark, root), common.champions(spark, root), common.match_rank(spark, root)
-    )
+
+    def build() -> DataFrame:
+        players = common.staged_players(spark, root, ["championId", *ITEM_SLOTS])
+        return marts.champion_item_picks(
+            players, common.items(spark, root), common.champions(spark, root), common.match_rank(spark, root)
+        )
+
+    return common.shared(spark, root, "champion_item_picks", build)
 
 
 def champion_rune_picks(spark: SparkSession, root: str) -> DataFrame:
     """Nine labelled rune rows per staged participant."""
-    players = common.staged_players(spark, root, ["championId", *[c for c, _ in RUNE_SLOT_LABELS]])
-    return marts.champion_rune_picks(
-        players, common.runes(spark, root), common.champions(spark, root), common.match_rank(spark, root)
-    )
+
+    def build() -> DataFrame:
+        players = common.staged_players(spark, root, ["championId", *[c for c, _ in RUNE_SLOT_LABELS]])
+        return marts.champion_rune_picks(
+            players, common.runes(spark, root), common.champions(spark, root), common.match_rank(spark, root)
+        )
+
+    return common.shared(spark, root, "champion_rune_picks", build)
 
 
 def mastery_level_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -22,8 +22,11 @@ DEFAULT_ASSET_BASE = "https://assets.example.com/cdn"
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
-    players = common.staged_players(spark, root, ["championId"])
-    return marts.pick_ban_events(players, common.staged_teams(spark, root), common.champions(spark, root))
+    def build() -> DataFrame:
+        players = common.staged_players(spark, root, ["championId"])
+        return marts.pick_ban_events(players, common.staged_teams(spark, root), common.champions(spark, root))
+
+    return common.shared(spark, root, "pick_ban_events", build)
 
 
 def pick_ban_rates_by_rank(spark: SparkSession, root: str) -> DataFrame:
