@@ -108,3 +108,17 @@ def test_ingest_reports_rows_written_and_reruns_in_place(spark, odd):
     ladders = {r.table_name: r.rows for r in ingest_jobs.ingest_ladder_payloads(spark, odd).collect()}
     entries = con.execute("SELECT sum(len(entries)) FROM ladder_payloads").fetchone()[0]
     assert ladders["entries"] == entries
+
+
+def test_sampling_is_repeatable_and_whole_when_n_is_large(spark):
+    from matchlake.operators.sampling import sample_n
+
+    rows = [("Q", "GOLD", "I", f"EUW1_{i}") for i in range(50)] + [("Q", "IRON", "II", f"KR_{i}") for i in range(3)]
+    df = spark.createDataFrame(rows, "crawl_queue string, crawl_tier string, crawl_division string, match_id string")
+    groups, keys = ["crawl_queue", "crawl_tier", "crawl_division"], ["match_id"]
+    first = sorted(r.match_id for r in sample_n(df, groups, keys, 5, "s1").collect())
+    again = sorted(r.match_id for r in sample_n(df.repartition(7), groups, keys, 5, "s1").collect())
+    other = sorted(r.match_id for r in sample_n(df, groups, keys, 5, "s2").collect())
+    assert first == again and len(first) == 8 and first != other
+    assert sample_n(df, groups, keys, 1000, "s1").count() == 53
+    assert sample_n(df, groups, keys, None, "s1").count() == 53
