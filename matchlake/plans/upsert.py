@@ -1,36 +1,75 @@
 """Keeping a latest-per-key table current by merging runs into it.
 
-Without a transactional table format a merge is: read the stored table,
-add the run's rows, keep the latest row per key, and write the result back.
-The merged rows are checkpointed to the shared checkpoint folder first, so
-the overwrite no longer depends on the table it replaces.  Re-merging a run,
-or merging an older run later, yields the same rows.
+Without a transactional table format, a merge reads the stored rows that a
+run can affect, adds the run's rows, keeps the latest row per key and writes
+those rows back.  The stored table is split into hash buckets of the key
+(a ``_bucket`` partition column), so a run only reads and rewrites the
+buckets holding its keys; every other bucket is left untouched by dynamic
+partition overwrite.  The merged rows are checkpointed to the shared
+checkpoint folder before the overwrite, so the write never depends on the
+files it replaces.  Re-merging a run, or merging an older run later, yields
+the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET_COLUMN = "_bucket"
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """Stable hash bucket of a key, the stored table's partition column."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been stored at ``path`` yet."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def merge_latest(
     spark: SparkSession,
-    table: str,
+    path: str,
     run: DataFrame,
+    keys: Sequence[str],
     latest: Callable[[DataFrame], DataFrame],
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Merge one run into warehouse table ``table`` and return the stored result.
+    """Merge one run into the table stored at ``path``; return the whole table.
 
-    ``latest`` reduces rows to one per key (for accounts: the newest
+    ``latest`` reduces rows to one per ``keys`` (for accounts: the newest
     snapshot per player, ties broken by the remaining columns), so a newer
     row replaces the stored one, an older one is ignored, and re-applying a
-    run changes nothing.
+    run changes nothing.  Only the buckets of the run's keys are read and
+    rewritten.  ``buckets`` defaults to the session's shuffle partition count,
+    so bucket files grow with the cluster's configured parallelism.  Keep it
+    fixed for the life of a table: the buckets of stored rows depend on it.
     """
-    if spark.catalog.tableExists(table):
-        combined = spark.table(table).select(*run.columns).unionByName(run)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    incoming = run.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
+    if _exists(spark, path):
+        stored = spark.read.parquet(path).select(*incoming.columns)
+        touched = incoming.select(BUCKET_COLUMN).distinct()
+        affected = stored.join(touched, BUCKET_COLUMN, "left_semi")
+        combined = affected.unionByName(incoming)
     else:
-        combined = run
-    merged = latest(combined).checkpoint()
-    merged.write.mode("overwrite").format("parquet").saveAsTable(table)
-    return spark.table(table)
+        combined = incoming
+    merged = latest(combined.drop(BUCKET_COLUMN)).withColumn(BUCKET_COLUMN, key_bucket(keys, buckets)).checkpoint()
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET_COLUMN)
+        .parquet(path)
+    )
+    return spark.read.parquet(path).drop(BUCKET_COLUMN)

@@ -57,10 +57,10 @@ def test_merging_runs_in_any_order_gives_latest_accounts(spark, odd):
     accounts = read_table(spark, odd, "accounts")
     week = F.date_trunc("week", "last_updated")
     weeks = sorted(r.w for r in accounts.select(week.alias("w")).distinct().collect())
-    table = "merged_accounts_" + os.urandom(4).hex()
+    path = os.path.join(tempfile.mkdtemp(prefix="merged-"), "accounts")
     order = weeks[::2] + weeks[1::2]
     for w in order + order[:2]:
-        merge_latest(spark, table, accounts.where(week == F.lit(w)), staging.latest_account_rows)
-    merged = spark.table(table).select(*staging.ACCOUNT_COLUMNS)
+        merge_latest(spark, path, accounts.where(week == F.lit(w)), ["name", "region"], staging.latest_account_rows, 4)
+    merged = spark.read.parquet(path).select(*staging.ACCOUNT_COLUMNS)
     expected = staging.dedup_accounts(accounts)
     assert sorted_rows(merged) == sorted_rows(expected)
