@@ -210,3 +210,33 @@ SELECT crawl_queue, crawl_tier, crawl_division, match_id FROM (
   FROM (SELECT DISTINCT crawl_queue, crawl_tier, crawl_division, match_id FROM match_payloads))
 WHERE rn <= {DEFAULT_SAMPLE_N}
 """
+
+
+def _challenge_cols() -> str:
+    cols = []
+    for m in flatten.CHALLENGE_METRICS:
+        key = flatten.CHALLENGE_KEY_RENAMES.get(m, m)
+        cols.append(f"CAST(element_at(p.challenges, '{key}')[1] AS DOUBLE) AS {m}")
+    return ", ".join(cols)
+
+
+FLATTEN_MATCH_CHALLENGES_SQL = f"""
+SELECT p.summonerName AS summonerName, matchId, {_TS_SQL} AS last_update, {_challenge_cols()}
+FROM (SELECT metadata.matchId AS matchId, unnest(info.participants) AS p FROM match_payloads)
+WHERE p.challenges IS NOT NULL
+"""
+
+INGEST_MATCH_PAYLOADS_SQL = """
+SELECT 'general_match' AS table_name, count(*) AS rows FROM match_payloads
+UNION ALL SELECT 'players_match', sum(len(info.participants)) FROM match_payloads
+UNION ALL SELECT 'teams_match', count(*) FROM match_payloads
+UNION ALL SELECT 'player_challenges_match',
+  sum(len(list_filter(info.participants, lambda p: p.challenges IS NOT NULL))) FROM match_payloads
+"""
+
+INGEST_LADDER_PAYLOADS_SQL = f"""
+WITH apex_leagues AS ({FLATTEN_APEX_LEAGUES_SQL}),
+paged_leagues AS ({FLATTEN_PAGED_LEAGUES_SQL.replace("WITH responses AS", "SELECT * FROM (WITH responses AS", 1)}))
+SELECT 'leagues' AS table_name, (SELECT count(*) FROM apex_leagues) + (SELECT count(*) FROM paged_leagues) AS rows
+UNION ALL SELECT 'entries', sum(len(entries)) FROM ladder_payloads
+"""
