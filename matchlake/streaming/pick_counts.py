@@ -1,11 +1,13 @@
 """Running count of matches per champion and game day from landing match responses.
 
-Each match counts once (its first delivered document; re-deliveries are
-dropped by streaming deduplication).  Matches are exploded to their
-distinct champions and counted per (game day, champion) by a streaming
-aggregation.  Both the deduplication and the counts are state in the
-checkpoint, so a restart resumes without losing or double-counting.  Each
-micro-batch upserts the changed counts into a small result table.
+Each match counts once, from its earliest delivered document: a small
+per-match stateful step (``applyInPandasWithState``) emits that document's
+distinct (game day, champion) pairs the first time the match is seen, even
+when a re-delivery arrives in the same micro-batch, and ignores the match
+afterwards.  A streaming aggregation then counts matches per (game day,
+champion).  Both the per-match state and the counts live in the checkpoint,
+so a restart resumes without losing or double-counting.  Each micro-batch
+upserts the changed counts into a small result table.
 """
 
 from __future__ import annotations
@@ -14,22 +16,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchlake.streaming.participants import first_deliveries, landing_stream
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from matchlake.streaming.participants import DOCUMENT_ORDER, landing_stream
 
 RESULT_COLUMNS = ["day", "championId", "picks"]
 
 
 def match_champions(docs: DataFrame) -> DataFrame:
-    """``(day, championId)`` for each distinct champion of each document."""
+    """``(match_id, ordering fields, day, championId)`` for each distinct champion of each document."""
     day = F.to_date(F.timestamp_millis(F.col("info.gameCreation")))
     champs = F.array_distinct(F.col("info.participants.championId"))
-    return docs.select(day.alias("day"), F.explode(champs).alias("championId"))
+    return docs.select("match_id", *DOCUMENT_ORDER, day.alias("day"), F.explode(champs).alias("championId"))
+
+
+def _earliest_champions_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest document's (day, championId) pairs, the first time a match is seen."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    ordered = rows.sort_values(DOCUMENT_ORDER, na_position="last", kind="mergesort")
+    first = ordered.iloc[0]
+    same = pd.Series(True, index=ordered.index)
+    for c in DOCUMENT_ORDER:
+        same &= (ordered[c] == first[c]) | (ordered[c].isna() & pd.isna(first[c]))
+    state.update((True,))
+    yield ordered[same][["day", "championId"]].drop_duplicates()
 
 
 def running_counts(docs: DataFrame) -> DataFrame:
     """Streaming counts of distinct matches per game day and champion."""
-    rows = match_champions(first_deliveries(docs))
-    return rows.groupBy("day", "championId").agg(F.count("*").alias("picks"))
+    pairs = match_champions(docs).groupBy("match_id").applyInPandasWithState(
+        _earliest_champions_once, "day date, championId int", "counted boolean", "append", GroupStateTimeout.NoTimeout
+    )
+    return pairs.groupBy("day", "championId").agg(F.count("*").alias("picks"))
 
 
 def _upsert(table: str):
