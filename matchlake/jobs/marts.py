@@ -49,7 +49,9 @@ def champion_pick_counts(spark: SparkSession, root: str) -> DataFrame:
 def champion_pick_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of staged matches in which each catalog champion was picked."""
     players = common.staged_players(spark, root, ["championId"])
-    matches = staging.dedup_matches(read_table(spark, root, "general_match"))
+    # Deduplication keeps one row per match id, so the distinct ids of the raw
+    # rows are the staged matches; counting them skips the ranking step.
+    matches = read_table(spark, root, "general_match").select("matchId")
     return marts.champion_pick_rate(players, matches, common.champions(spark, root))
 
 

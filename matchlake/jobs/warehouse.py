@@ -89,7 +89,7 @@ def core_mart_builders(spark: SparkSession, root: str) -> dict:
     """Every dashboard mart as a function of the stored shared inputs."""
     champs = common.champions(spark, root)
     keys = marts.catalog_keys(champs)
-    matches = staging.dedup_matches(read_table(spark, root, "general_match"))
+    matches = read_table(spark, root, "general_match").select("matchId")
     items, runes = common.items(spark, root), common.runes(spark, root)
     return {
         "champion_picks": lambda s: marts.champion_picks(s["staged_players"], champs, s["match_rank"], keys),
