@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import byte_bpe, mixing, quality, sharding, token_files
+from matchlake.llm import byte_bpe, line_duplicates, main_text, mixing, near_duplicates, near_vectors, quality, secrets, sharding, token_files
 from matchlake.sources.tables import table_path, work_dir
 
 N_SHARDS = 24
@@ -65,3 +65,38 @@ def write_tokens(spark: SparkSession, root: str, tokenizers: str | None = None)
     path = work_dir(spark, "token-files")
     token_files.write_token_files(_read(spark, root, "documents"), path, tokenizer, END_ID)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_bytes").alias("ids_crc32"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate documents, and which document of each group is kept."""
+    return near_duplicates.near_duplicates(_read(spark, root, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of nearly parallel embeddings, whatever their labels."""
+    return near_vectors.near_vectors(_read(spark, root, "embeddings"))
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_text.extract_main_text(_read(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones, and which lines these were."""
+    docs = line_duplicates.drop_repeated_lines(_read(spark, root, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "text", F.size("dropped_lines").cast("long").alias("n_dropped"), "dropped_lines")
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts by kind and their spans as ``kind:start:end``."""
+    found = secrets.scan_documents(_read(spark, root, "documents").select("doc_id", "text"))
+    of_kind = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.STRONG],
+        F.sha2(written(of_kind(*secrets.STRONG)), 256).alias("base_sha256"),
+        written("found").alias("spans"),
+    )
