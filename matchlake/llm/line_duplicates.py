@@ -3,18 +3,21 @@
 Lines that differ by at most ``k`` edits agree in one of ``k + 1`` segments.  Every distinct
 line is indexed by its segments and their place; longer lines probe that index with the
 substrings that an alignment within ``k`` edits allows, for each length they can match.
-Lines that meet are verified with an edit distance that only fills the band of ``k`` edits.
+Lines that meet and have nearly the same letters are verified with an edit distance that only fills the band of ``k`` edits.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.storage import stored
 
+# Letters by whose counts lines are told apart before they are compared.
+COUNTED = "etaoinsrhldcumgb"
 # Rows (of one number) up to which a list of lines is sent to every task.
 BROADCAST_ROWS = 500_000
 
@@ -37,44 +40,72 @@ def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
     return start.cast("int"), (short + (first_longer <= number).cast("int")).cast("int")
 
 
-def segment_keys(line: Column, edits: int) -> Column:
-    """The index entries of a line."""
-    length, keys = F.char_length(line), []
+def segment_keys(line: Column, length: Column, edits: int) -> Column:
+    """The index entries of a line of ``length`` characters."""
+    keys = []
     for number in range(edits + 1):
         start, size = _segment(length, number, edits)
         keys.append(F.xxhash64(length, F.lit(number), F.substring(line, start + 1, size)))
     return F.array(*keys)
 
 
-def probe_keys(line: Column, edits: int) -> Column:
+def probe_keys(line: Column, length: Column, edits: int) -> Column:
     """The entries at which lines of the same or a smaller length can match."""
-    length, keys = F.char_length(line), []
+    keys = []
     for shorter in range(edits + 1):
         for number in range(edits + 1):
             start, size = _segment(length - shorter, number, edits)
             low = max(-number, shorter - (edits - number))
             high = min(number, shorter + (edits - number))
             for shift in range(low, high + 1):
-                at = start + shift
-                keys.append(F.when(at >= 0, F.xxhash64((length - shorter).cast("int"), F.lit(number), F.substring(line, at + 1, size))))
-    return F.array_compact(F.array(*keys))
+                keys.append(F.xxhash64(length - shorter, F.lit(number), F.substring(line, start + shift + 1, size)))
+    return F.array(*keys)
+
+
+def letter_counts(line: Column) -> Column:
+    """How often each of ``COUNTED`` occurs, modulo 16, in four bits each."""
+    counts = [(F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit("")))).cast("long").bitwiseAND(F.lit(15)) for c in COUNTED]
+    return reduce(Column.bitwiseOR, [F.shiftleft(count, 4 * i) for i, count in enumerate(counts)])
+
+
+def letters_apart(a: Column, b: Column) -> Column:
+    """At most the letters by which two lines differ; an edit changes two counts by one at most."""
+    apart = []
+    for i in range(len(COUNTED)):
+        x, y = (F.shiftrightunsigned(c, 4 * i).bitwiseAND(F.lit(15)) for c in (a, b))
+        apart.append(F.least(F.abs(x - y), F.lit(16) - F.abs(x - y)))
+    return reduce(Column.__add__, apart)
 
 
 def _lines(docs: DataFrame, key: str, text: str, rules: LineRules) -> DataFrame:
     split = docs.select(docs[key].alias("key"), F.xxhash64(docs[text]).alias("text_hash"), F.posexplode(F.split(docs[text], "\n", -1)).alias("number", "line"))
-    return split.where(F.char_length("line") >= rules.least_chars).withColumn("line_hash", F.xxhash64("line"))
+    return split.withColumn("length", F.char_length("line")).where(F.col("length") >= rules.least_chars).withColumn("line_hash", F.xxhash64("line"))
+
+
+def _bounded(rows: DataFrame) -> DataFrame:
+    """A stored list of numbers, sent to every task if it is short enough."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def near_lines(lines: DataFrame, distinct: DataFrame, rules: LineRules) -> DataFrame:
     """Pairs ``a``, ``b`` of different lines within ``rules.edits`` edits."""
-    index = distinct.select(F.explode("segments").alias("entry"), F.col("line_hash").alias("of_a"))
-    probes = distinct.select(F.explode("probes").alias("entry"), F.col("line_hash").alias("of_b"))
-    met = index.join(probes, "entry").where("of_a <> of_b").select(F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b")).distinct()
-    met = stored(met, "line-candidates")
-    wanted = stored(met.select(F.explode(F.array("a", "b")).alias("wanted")).distinct(), "candidate-lines")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    texts = stored(lines.join(wanted, lines["line_hash"] == wanted["wanted"]).groupBy("wanted").agg(F.first("line").alias("line")), "candidate-texts")
+    index = distinct.select(F.explode("segments").alias("entry"), "line_hash", F.lit(True).alias("indexed"))
+    entries = index.union(distinct.select(F.explode("probes").alias("entry"), "line_hash", F.lit(False).alias("indexed")))
+
+    # Entries at which one line probes what another one has indexed; few lines have any.
+    used = entries.groupBy("entry").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high"), F.max("indexed").alias("indexed"), F.min("indexed").alias("only_indexed"))
+    busy = stored(used.where("low <> high AND indexed AND NOT only_indexed").select(F.col("entry").alias("busy")), "busy-entries")
+    hits = entries.join(_bounded(busy), F.col("entry") == F.col("busy")).select("entry", "line_hash", "indexed")
+    hits = stored(hits, "index-hits")
+    wanted = stored(hits.select(F.col("line_hash").alias("wanted")).distinct(), "candidate-lines")
+    texts = lines.join(_bounded(wanted), lines["line_hash"] == wanted["wanted"]).groupBy("wanted").agg(F.first("line").alias("line"))
+    texts = stored(texts.withColumn("letters", letter_counts(F.col("line"))), "candidate-texts")
+
+    counted = hits.join(texts.select("wanted", "letters"), hits["line_hash"] == texts["wanted"]).drop("wanted")
+    a, b = (counted.where(F.col("indexed") == flag).select(*[F.col(c).alias(f"{c}_{side}") for c in ("entry", "line_hash", "letters")]) for side, flag in (("a", True), ("b", False)))
+    alike = letters_apart(F.col("letters_a"), F.col("letters_b")) <= 2 * rules.edits
+    met = a.join(b, (F.col("entry_a") == F.col("entry_b")) & (F.col("line_hash_a") != F.col("line_hash_b")) & alike)
+    met = met.select(F.least("line_hash_a", "line_hash_b").alias("a"), F.greatest("line_hash_a", "line_hash_b").alias("b")).distinct()
     a, b = (texts.select(F.col("wanted").alias(side), F.col("line").alias(f"line_{side}")) for side in "ab")
     return met.join(a, "a").join(b, "b").where(F.levenshtein("line_a", "line_b", rules.edits) >= 0).select("a", "b")
 
@@ -90,7 +121,7 @@ def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules(), key: st
     lines = _lines(docs, key, text, rules)
     place = F.struct("key", "text_hash", "number")
     distinct = stored(
-        lines.select("line_hash", place.alias("place"), segment_keys(F.col("line"), rules.edits).alias("segments"), probe_keys(F.col("line"), rules.edits).alias("probes"))
+        lines.select("line_hash", place.alias("place"), segment_keys(F.col("line"), F.col("length"), rules.edits).alias("segments"), probe_keys(F.col("line"), F.col("length"), rules.edits).alias("probes"))
         .groupBy("line_hash")
         .agg(F.min("place").alias("first"), F.count("*").alias("times"), F.first("segments").alias("segments"), F.first("probes").alias("probes")),
         "distinct-lines",

@@ -7,8 +7,9 @@ sub-keys a side give ``m * m`` tables for the minhashes of ``2 * m`` sub-keys.
 meet in a table are candidates; every link is confirmed on the full sets.
 
 Comparing all members of a large group of copies would take the square of its size.  Members
-of a bucket are therefore first compared with one of them, another one in each table; only
-documents that are then still in different components are compared with each other.
+of a bucket are therefore first compared with one of them, another one in each table.  Members
+that are then still in different components are compared if they share a rare shingle, which
+every pair that is similar enough does.
 """
 
 from __future__ import annotations
@@ -113,24 +114,49 @@ def _pairs(joined: DataFrame, rules: NearRules) -> DataFrame:
     return joined.where((F.col("set_a") != F.col("set_b")) & close).select(F.least("set_a", "set_b").alias("a"), F.greatest("set_a", "set_b").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, rules: NearRules, text: str, key: str) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
+def _full_sets(wanted: DataFrame, sets: DataFrame, docs: DataFrame, rules: NearRules, key: str, text: str) -> DataFrame:
+    """``set_id`` and all ``hashes`` of the sets listed in ``wanted`` (set_id), from the texts."""
 
     @F.arrow_udf("array<long>")
     def whole(texts: pa.Array) -> pa.Array:
         return pa.array([shingles(one.as_py(), rules.words).view(np.int64) for one in texts], pa.list_(pa.int64()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "sample"), "set_id")
-    wanted = stored(wanted.select("set_id", "sample.*"), "compared-sets")
+    wanted = stored(wanted.join(sets.select("set_id", "sample"), "set_id").select("set_id", "sample.*"), "wanted-sets")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     found = docs.join(wanted, docs[key].eqNullSafe(wanted["key"]) & (F.xxhash64(docs[text]) == wanted["text_hash"]))
-    full = stored(found.select("set_id", docs[text].alias("text")).dropDuplicates(["set_id"]).select("set_id", whole("text").alias("hashes")), "compared-texts")
+    return stored(found.select("set_id", docs[text].alias("text")).dropDuplicates(["set_id"]).select("set_id", whole("text").alias("hashes")), "full-sets")
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame, rules: NearRules) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
     a, b = (full.select(F.col("set_id").alias(side), F.col("hashes").alias(f"of_{side}")) for side in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.join(a, "a").join(b, "b").where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * rules.percent).select("a", "b")
 
 
+def _rare_pairs(full: DataFrame, components: DataFrame, rules: NearRules) -> DataFrame:
+    """Pairs of ``full`` sets in different components that share one of their rarest shingles.
+
+    Two sets that reach the similarity share a shingle among the first few of each, in
+    any order common to all; the rarest come first, so sets that differ in rare shingles
+    of their own never meet.
+    """
+    labels = components.select(F.col("node").alias("linked"), F.col("component").alias("label"))
+    labelled = full.join(labels, full["set_id"] == labels["linked"], "left").select("set_id", F.size("hashes").alias("n"), F.coalesce("label", "set_id").alias("component"), "hashes")
+    each = labelled.select("set_id", "n", "component", F.explode("hashes").alias("shingle"))
+    common = each.groupBy("shingle").count()
+    ordered = each.join(common, "shingle").groupBy("set_id", "n", "component").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shingles"))
+    first = F.slice("shingles", 1, (F.col("n") - F.ceil(F.col("n") * rules.percent / 100) + 1).cast("int"))
+    entries = ordered.select("set_id", "n", "component", F.posexplode(first).alias("at", "s")).where("s.count > 1")
+    entries = stored(entries.select("set_id", "component", "s.shingle", "n", (F.col("n") - F.col("at")).alias("rest")), "rare-shingles")
+    a, b = (entries.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "component", "n", "rest")]) for side in "ab")
+    # From their first common shingle on, two sets can't share more than what either has left.
+    enough = F.least("rest_a", "rest_b") * (100 + rules.percent) >= (F.col("n_a") + F.col("n_b")) * rules.percent
+    met = a.join(b, (a["shingle"] == b["shingle"]) & (F.col("component_a") != F.col("component_b")) & (F.col("set_id_a") < F.col("set_id_b")) & enough)
+    return met.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, rules: NearRules = NearRules(), key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
 
@@ -153,19 +179,17 @@ def near_duplicates(docs: DataFrame, rules: NearRules = NearRules(), key: str =
     hubs = buckets.groupBy("bucket").agg(F.min(hub).alias("hub"), F.count("*").alias("members")).where("members > 1")
     spokes = buckets.join(hubs, "bucket").select(F.col("hub.set_id").alias("set_a"), F.col("hub.n_shingles").alias("n_a"), F.col("set_id").alias("set_b"), F.col("n_shingles").alias("n_b"))
     compared = stored(_pairs(spokes, rules), "compared-pairs")
-    links = stored(_confirmed(compared, sets, docs, rules, text, key), "links")
+    ends = compared.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    links = stored(_confirmed(compared, _full_sets(ends, sets, docs, rules, key, text), rules), "links")
     components = connected_components(links)
 
-    # Members of a bucket that lie outside its hub's component against all others.
-    labelled = buckets.join(components, buckets["set_id"] == components["node"], "left").select(*buckets.columns, F.coalesce("component", "set_id").alias("component"))
-    labelled = stored(labelled, "labelled-buckets")
-    split = labelled.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("set_id", "bucket"), "component"))["component"].alias("main"), F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-    strays = labelled.join(split.where("low <> high AND members > 2"), "bucket").where("component <> main").select("bucket", F.col("set_id").alias("set_a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("component_a"))
-    others = labelled.select("bucket", F.col("set_id").alias("set_b"), F.col("n_shingles").alias("n_b"), "component")
-    close = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * rules.percent
-    left = _pairs(strays.join(others, (strays["bucket"] == others["bucket"]) & (F.col("component_a") != F.col("component")) & close), rules)
-    left = stored(left.join(compared, ["a", "b"], "left_anti"), "left-pairs")
-    more = stored(_confirmed(left, sets, docs, rules, text, key), "more-links")
+    # Buckets of more than two members whose links leave them in several components.
+    labelled = buckets.join(components, buckets["set_id"] == components["node"], "left").select("bucket", "set_id", F.coalesce("component", "set_id").alias("component"))
+    split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+    members = labelled.join(split.where("low <> high AND members > 2"), "bucket").select("set_id").distinct()
+    full = _full_sets(members, sets, docs, rules, key, text)
+    left = _rare_pairs(full, components, rules).join(compared, ["a", "b"], "left_anti")
+    more = stored(_confirmed(left, full, rules), "more-links")
     if not more.isEmpty():
         components = connected_components(links.union(more))
 
