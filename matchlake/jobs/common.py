@@ -8,8 +8,6 @@ nothing else.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.operators import staging
@@ -19,19 +17,6 @@ CHAMPION_COLUMNS = ["key", "id", "name", "title", "image", "primary_class", "sec
 ITEM_COLUMNS = ["id", "name", "depth", "itemIsTrinket", "itemIsVision", "itemIsBoots"]
 RUNE_COLUMNS = ["id", "key", "name", "icon", "rune_path", "rune_path_icon"]
 
-# Plans already built in this session, by application, input folder and step.
-# DataFrames are immutable and inputs are read-only for a session, so a step
-# shared by several jobs is planned once and identical subplans can be reused.
-_PLANS: dict[tuple, DataFrame] = {}
-
-
-def shared(spark: SparkSession, root: str, step: str, build: Callable[[], DataFrame], *args) -> DataFrame:
-    memo = (spark.sparkContext.applicationId, root, step, *args)
-    if memo not in _PLANS:
-        _PLANS[memo] = build()
-    return _PLANS[memo]
-
-
 def champions(spark: SparkSession, root: str, version: str = DEFAULT_PATCH) -> DataFrame:
     return read_catalog(spark, root, "champion_info", CHAMPION_COLUMNS, version)
 
@@ -45,21 +30,15 @@ def runes(spark: SparkSession, root: str, version: str = DEFAULT_PATCH) -> DataF
 
 
 def staged_players(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    key = tuple(columns) if columns is not None else None
-    return shared(spark, root, "staged_players", lambda: staging.dedup_players(read_table(spark, root, "players_match"), columns), key)
+    return staging.dedup_players(read_table(spark, root, "players_match"), columns)
 
 
 def staged_teams(spark: SparkSession, root: str) -> DataFrame:
-    return shared(spark, root, "staged_teams", lambda: staging.dedup_teams(read_table(spark, root, "teams_match")))
+    return staging.dedup_teams(read_table(spark, root, "teams_match"))
 
 
 def ranked_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return shared(
-        spark,
-        root,
-        "ranked_accounts",
-        lambda: staging.ranked_accounts(read_table(spark, root, "accounts"), read_table(spark, root, "leagues")),
-    )
+    return staging.ranked_accounts(read_table(spark, root, "accounts"), read_table(spark, root, "leagues"))
 
 
 def participant_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -72,15 +51,10 @@ def participant_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ranked_participants(spark: SparkSession, root: str) -> DataFrame:
-    """Participant keys with their account's rank; keys are de-duplicated inside the join's shuffle."""
+    """Participant keys with their account's rank."""
     players = read_table(spark, root, "players_match").select("matchId", "summonerName")
-    return shared(
-        spark,
-        root,
-        "ranked_participants",
-        lambda: staging.ranked_participants(players, ranked_accounts(spark, root)),
-    )
+    return staging.ranked_participants(players, ranked_accounts(spark, root))
 
 
 def match_rank(spark: SparkSession, root: str) -> DataFrame:
-    return shared(spark, root, "match_rank", lambda: staging.match_rank(ranked_participants(spark, root)))
+    return staging.match_rank(ranked_participants(spark, root))

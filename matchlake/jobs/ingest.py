@@ -66,7 +66,7 @@ def union_ladders(
     ts: datetime = DEFAULT_RUN_TS,
 ) -> DataFrame:
     """Entry rows of one rank across regions."""
-    return flatten.union_ladders(_ladders(spark, root), tier, division, regions or ALL_REGIONS, ts)
+    return flatten.union_ladders(_ladders(spark, root), tier, division, ALL_REGIONS if regions is None else regions, ts)
 
 
 def flatten_match_general(spark: SparkSession, root: str, ts: datetime = DEFAULT_RUN_TS) -> DataFrame:

@@ -22,21 +22,18 @@ DEFAULT_ASSET_BASE = "https://assets.example.com/cdn"
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
-    def build() -> DataFrame:
-        players = common.staged_players(spark, root, ["championId"])
-        return marts.pick_ban_events(players, common.staged_teams(spark, root), common.champions(spark, root))
-
-    return common.shared(spark, root, "pick_ban_events", build)
+    players = common.staged_players(spark, root, ["championId"])
+    return marts.pick_ban_events(players, common.staged_teams(spark, root), common.champions(spark, root))
 
 
 def pick_ban_rates_by_rank(spark: SparkSession, root: str) -> DataFrame:
     """Pick rate, ban rate and their difference per champion and match rank."""
-    return measures.pick_ban_rates_by_rank_single_pass(common.ranked_participants(spark, root), _events(spark, root))
+    return measures.pick_ban_rates_by_rank(common.ranked_participants(spark, root), _events(spark, root))
 
 
 def pick_ban_rates_overall(spark: SparkSession, root: str) -> DataFrame:
     """Pick and ban rate of each champion over all matches."""
-    return measures.pick_ban_rates_overall_single_pass(common.ranked_participants(spark, root), _events(spark, root))
+    return measures.pick_ban_rates_overall(_events(spark, root), read_table(spark, root, "players_match"))
 
 
 def banned_match_count(spark: SparkSession, root: str, champion_id: str = DEFAULT_CHAMPION_ID) -> DataFrame:
@@ -92,8 +89,8 @@ def top_rune_path(spark: SparkSession, root: str) -> DataFrame:
 
 def asset_urls(spark: SparkSession, root: str, base: str = DEFAULT_ASSET_BASE, version: str = DEFAULT_PATCH) -> DataFrame:
     """Image links for the champions and items of one patch."""
-    champs = read_catalog(spark, root, "champion_info", ["id", "image"], version, broadcast=False)
-    its = read_catalog(spark, root, "item_info", ["id"], version, broadcast=False)
+    champs = read_catalog(spark, root, "champion_info", ["id", "image"], version)
+    its = read_catalog(spark, root, "item_info", ["id"], version)
     return measures.asset_urls(champs, its, base, version)
 
 

@@ -61,11 +61,11 @@ def build_accounts(summoners: DataFrame, entries: DataFrame, ts: datetime | Colu
 def build_mastery(lists: DataFrame, summoners: DataFrame) -> DataFrame:
     """Mastery rows: each fetched mastery list flattened, with player name and region.
 
-    ``lists`` holds one row per fetched list: ``region`` and ``masteries``
-    (array of entries carrying ``summonerId``).  Name and region come from
+    ``lists`` holds one row per fetched list: ``region``, ``summonerId`` and
+    ``masteries``; ``summoners`` one row per player.  Name and region come from
     the profiles by summoner id and region; ids are then dropped.
     """
-    rows = lists.select("region", F.inline("masteries"))
+    rows = lists.select("summonerId", "region", F.inline("masteries"))
     names = summoners.select(F.col("id").alias("summonerId"), "region", F.col("name").alias("summonerName"))
     j = rows.join(names, ["summonerId", "region"], "left")
     return j.select(

@@ -22,37 +22,9 @@ def _rate(count: str, total: str):
     return F.try_divide(F.col(count).cast("double") * 100, F.col(total).cast("double"))
 
 
-def pick_ban_rates_by_rank(picks_bans: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Pick rate, ban rate and their difference per champion and match rank.
-
-    Rates divide by the number of matches of the same rank (NULL ranks match
-    NULL ranks).  The per-rank totals have at most one row per ladder rank
-    plus the unranked group, so they join by broadcast.
-    """
-    events = _show_unranked(picks_bans).groupBy("championId", "champion_name", "tier", "division").agg(
-        F.count_if(F.col("type") == "pick").alias("picks"),
-        F.count_if(F.col("type") == "ban").alias("bans"),
-    )
-    totals = _show_unranked(ranks).groupBy("tier", "division").agg(F.count("*").alias("matches"))
-    t = F.broadcast(totals.select(F.col("tier").alias("_t"), F.col("division").alias("_d"), "matches"))
-    cond = events["tier"].eqNullSafe(t["_t"]) & events["division"].eqNullSafe(t["_d"])
-    j = events.join(t, cond, "left").withColumn("matches", F.coalesce(F.col("matches"), F.lit(0)))
-    return j.select(
-        "championId",
-        "champion_name",
-        "tier",
-        "division",
-        "picks",
-        "bans",
-        "matches",
-        _rate("picks", "matches").alias("pick_rate"),
-        _rate("bans", "matches").alias("ban_rate"),
-    ).withColumn("pick_ban_diff", F.col("pick_rate") - F.col("ban_rate"))
-
-
-def pick_ban_rates_overall(picks_bans: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Pick and ban rate of each champion over all matches, ranked or not."""
-    matches = ranks.select(F.count("*")).scalar()
+def pick_ban_rates_overall(picks_bans: DataFrame, participants: DataFrame) -> DataFrame:
+    """Pick and ban rate of each champion over all matches that have participants; no rank is needed."""
+    matches = participants.select("matchId").distinct().select(F.count("*")).scalar()
     events = picks_bans.groupBy("championId", "champion_name").agg(
         F.count_if(F.col("type") == "pick").alias("picks"),
         F.count_if(F.col("type") == "ban").alias("bans"),
@@ -128,8 +100,8 @@ def _rates(df: DataFrame) -> DataFrame:
     ).withColumn("pick_ban_diff", F.col("pick_rate") - F.col("ban_rate"))
 
 
-def pick_ban_rates_by_rank_single_pass(participants: DataFrame, events: DataFrame) -> DataFrame:
-    """``pick_ban_rates_by_rank`` from ranked participants and events, estimating ranks once.
+def pick_ban_rates_by_rank(participants: DataFrame, events: DataFrame) -> DataFrame:
+    """Pick rate, ban rate and their difference per champion and match rank, estimating ranks once.
 
     Counts are aggregated per (champion, rank) together with the number of
     ranked matches whose first row falls in each group; the per-rank match
@@ -147,23 +119,6 @@ def pick_ban_rates_by_rank_single_pass(participants: DataFrame, events: DataFram
     return _rates(out.select("championId", "champion_name", "tier", "division", "picks", "bans", "matches"))
 
 
-def pick_ban_rates_overall_single_pass(participants: DataFrame, events: DataFrame) -> DataFrame:
-    """``pick_ban_rates_overall`` from ranked participants and events, estimating ranks once.
-
-    The total is a window sum over the per-champion aggregate, which has one
-    row per catalog champion plus one for matches without events.
-    """
-    rows = ranked_match_events(participants, events)
-    agg = rows.groupBy("championId", "champion_name").agg(
-        F.count_if(F.col("type") == "pick").alias("picks"),
-        F.count_if(F.col("type") == "ban").alias("bans"),
-        F.sum("_match_once").alias("_m"),
-    )
-    totals = F.sum("_m").over(Window.partitionBy())
-    out = agg.withColumn("matches", F.coalesce(totals, F.lit(0)).cast("bigint")).where(F.col("championId").isNotNull())
-    return _rates(out.select("championId", "champion_name", "picks", "bans", "matches"))
-
-
 def banned_match_count(picks_bans: DataFrame, champion_id: str) -> DataFrame:
     """Distinct matches in which one champion (text id, exact) was banned."""
     hits = picks_bans.where((F.col("championId") == F.lit(champion_id)) & (F.col("type") == "ban"))

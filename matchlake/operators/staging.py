@@ -125,14 +125,13 @@ def dedup_players(players: DataFrame, columns: list[str] | None = None) -> DataF
     it, so even a match id delivered a huge number of times reaches the
     shuffle as at most one row per task.
     """
+    keys = ["matchId", "summonerName"]
     all_cols = [c for c in players.columns if c not in PLAYER_DROPPED_COLUMNS]
-    wanted = all_cols if columns is None else ["matchId", "summonerName", *[c for c in columns if c not in ("matchId", "summonerName")]]
-    lead = [c for c in PLAYER_MART_COLUMNS if c in players.columns]
-    if columns is None:
-        rest = lead + [c for c in all_cols if c not in lead and c not in ("matchId", "summonerName")]
-    else:
-        rest = lead + [c for c in wanted if c not in lead and c not in ("matchId", "summonerName")]
-    df = players.select(*dict.fromkeys(wanted + lead + ["last_update"]))
+    wanted = all_cols if columns is None else [*keys, *[c for c in columns if c not in keys]]
+    rest = [c for c in dict.fromkeys([*PLAYER_MART_COLUMNS, *all_cols, *wanted]) if c in players.columns and c not in keys]
+    # Rows that tie up to the last wanted column agree in all of them.
+    rest = rest[: 1 + max((rest.index(c) for c in wanted if c in rest), default=-1)]
+    df = players.select(*dict.fromkeys([*wanted, *rest, "last_update"]))
     order = ["last_update ASC NULLS LAST", *tie_break(rest)]
     return first_per_key(df, ["matchId", "summonerName"], order).select(*wanted)
 
@@ -182,18 +181,16 @@ def ranked_participants(participants: DataFrame, ranked: DataFrame) -> DataFrame
     """Each participant ``(matchId, summonerName)`` with the rank of the matching crawled account.
 
     ``participants`` may repeat a key (raw participant rows); one row per
-    key is returned.  The join is on name and the match's region.  Rows are
-    hash-partitioned once by that join key and de-duplicated inside those
-    partitions, so the de-duplication and the join share one shuffle.
+    key is returned.  The join is on name and the match's region; repeats are
+    removed before it, so that a name with very many matches can be split.
     Participants with a NULL name can never match; their join key is
     replaced by a per-match surrogate so they do not all land in one shuffle
     task, and their rank stays NULL.
     """
     p = (
-        participants.select("matchId", "summonerName", match_region("matchId").alias("region"))
-        .withColumn("_name_key", spread_null_key("summonerName", "matchId"))
-        .repartition("_name_key", "region")
-        .dropDuplicates(["_name_key", "region", "matchId", "summonerName"])
+        participants.select("matchId", "summonerName")
+        .distinct()
+        .withColumns({"region": match_region("matchId"), "_name_key": spread_null_key("summonerName", "matchId")})
     )
     r = ranked.select(
         F.col("name").alias("_acc_name"),

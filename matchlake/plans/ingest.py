@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchlake.operators import flatten
+from matchlake.operators import accounts, flatten, sampling
 from matchlake.operators.conform import conform_columns
 from matchlake.sources.sinks import RUN_COLUMN, write_snapshot
 
@@ -102,8 +102,6 @@ def ingest_all_ranks(
     per rank), so a rerun with the same seed picks the same targets.  Writes
     the seven lake tables partitioned by run time and returns their counts.
     """
-    from matchlake.operators import accounts, sampling
-
     spark = responses.sparkSession
     ladder = ladder_tables(responses, ts)
     targets = sampling.sample_n(ranked_entries(responses).distinct(), RANK_KEYS, ["region", "summonerId"], account_limit, seed)
@@ -119,7 +117,7 @@ def ingest_all_ranks(
     flat = {
         "leagues": ladder["leagues"],
         "accounts": account_rows,
-        "champion_mastery": mastery_rows.withColumn("lastPlayTime", F.col("lastPlayTime")),
+        "champion_mastery": mastery_rows,
         "general_match": flatten.flatten_match_general(docs, ts),
         "players_match": flatten.flatten_match_players(docs, ts),
         "teams_match": flatten.flatten_match_teams(docs),

@@ -20,6 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET_COLUMN = "_bucket"
+# Partition column that holds the table's number of buckets, fixed by its first merge.
+COUNT_COLUMN = "_buckets"
+DEFAULT_BUCKETS = 64
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -44,7 +47,7 @@ def merge_latest(
     run: DataFrame,
     keys: Sequence[str],
     latest: Callable[[DataFrame], DataFrame],
-    buckets: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge one run into the table stored at ``path``; return the whole table.
 
@@ -52,24 +55,18 @@ def merge_latest(
     snapshot per player, ties broken by the remaining columns), so a newer
     row replaces the stored one, an older one is ignored, and re-applying a
     run changes nothing.  Only the buckets of the run's keys are read and
-    rewritten.  ``buckets`` defaults to the session's shuffle partition count,
-    so bucket files grow with the cluster's configured parallelism.  Keep it
-    fixed for the life of a table: the buckets of stored rows depend on it.
+    rewritten.  ``buckets`` counts for the merge that creates the table; the
+    number is stored with it and every later merge keeps to it.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    incoming = run.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
-    if _exists(spark, path):
-        stored = spark.read.parquet(path).select(*incoming.columns)
+    stored = spark.read.parquet(path) if _exists(spark, path) else None
+    if stored is not None:
+        buckets = stored.select(COUNT_COLUMN).first()[0]
+    split = {COUNT_COLUMN: F.lit(buckets), BUCKET_COLUMN: key_bucket(keys, buckets)}
+    incoming = run.withColumns(split)
+    combined = incoming
+    if stored is not None:
         touched = incoming.select(BUCKET_COLUMN).distinct()
-        affected = stored.join(touched, BUCKET_COLUMN, "left_semi")
-        combined = affected.unionByName(incoming)
-    else:
-        combined = incoming
-    merged = latest(combined.drop(BUCKET_COLUMN)).withColumn(BUCKET_COLUMN, key_bucket(keys, buckets)).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path)
-    )
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+        combined = stored.select(*incoming.columns).join(touched, BUCKET_COLUMN, "left_semi").unionByName(incoming)
+    merged = latest(combined.drop(*split)).withColumns(split).checkpoint()
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*split).parquet(path)
+    return spark.read.parquet(path).drop(*split)

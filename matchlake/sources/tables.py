@@ -11,48 +11,14 @@ from pyspark.sql import functions as F
 # Patch the dashboard pins its catalogs to.
 DEFAULT_PATCH = "13.7.1"
 
-# Largest catalog (rows at one patch) that joins broadcast; a catalog above it
-# joins by shuffle.  Game catalogs hold a few hundred rows per patch.
-CATALOG_BROADCAST_MAX_ROWS = 100_000
-
-
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: a ``name.parquet`` file or folder."""
     return os.path.join(root, f"{name}.parquet")
 
 
-# Input relations already resolved in this session, by application and path.
-_RELATIONS: dict[tuple[str, str], DataFrame] = {}
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table; projection and filters push down to the scan.
-
-    Inputs are read-only for the life of a session, so the resolved relation
-    (file listing and Parquet footers) is reused by every job that reads the
-    same path, and plans that scan it twice can share the exchange.
-    """
-    path = table_path(root, name)
-    memo = (spark.sparkContext.applicationId, path)
-    if memo not in _RELATIONS:
-        _RELATIONS[memo] = spark.read.parquet(path)
-    return _RELATIONS[memo]
-
-
-# Outcome of the size check per catalog location and patch, so a session
-# checks each catalog once rather than once per join.
-_SMALL_CATALOGS: dict[tuple[str, str, str, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = CATALOG_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large; a large side is returned unmarked and its
-    join falls back to a shuffle join chosen by the planner.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Read one input table as it is now; projection and filters push down to the scan."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def catalog_at_patch(catalog: DataFrame, version: str = DEFAULT_PATCH) -> DataFrame:
@@ -70,22 +36,10 @@ def read_catalog(
     name: str,
     columns: list[str] | None = None,
     version: str = DEFAULT_PATCH,
-    broadcast: bool = True,
 ) -> DataFrame:
-    """One catalog (champion_info, item_info, rune_info) pinned to a patch.
-
-    The version filter pushes into the Parquet scan.  With ``broadcast`` the
-    result is marked for broadcast behind a row-count bound.
-    """
+    """One catalog (champion_info, item_info, rune_info) pinned to a patch inside the Parquet scan."""
     df = catalog_at_patch(read_table(spark, root, name), version)
-    if columns is not None:
-        df = df.select(*columns)
-    if not broadcast:
-        return df
-    memo = (table_path(root, name), version, spark.sparkContext.applicationId, CATALOG_BROADCAST_MAX_ROWS)
-    if memo not in _SMALL_CATALOGS:
-        _SMALL_CATALOGS[memo] = df.limit(CATALOG_BROADCAST_MAX_ROWS + 1).count() <= CATALOG_BROADCAST_MAX_ROWS
-    return F.broadcast(df) if _SMALL_CATALOGS[memo] else df
+    return df if columns is None else df.select(*columns)
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:

@@ -12,23 +12,25 @@ upserts the changed counts into a small result table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from matchlake.sources.sinks import save_table
 from matchlake.streaming.participants import DOCUMENT_ORDER, landing_stream
 
+MILLIS_A_DAY = 86_400_000
 RESULT_COLUMNS = ["day", "championId", "picks"]
 
 
 def match_champions(docs: DataFrame) -> DataFrame:
     """``(match_id, ordering fields, day, championId)`` for each distinct champion of each document."""
-    day = F.to_date(F.timestamp_millis(F.col("info.gameCreation")))
+    # Whole days since 1970 in UTC, whatever the session's time zone.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("info.gameCreation") / MILLIS_A_DAY).cast("int"))
     champs = F.array_distinct(F.col("info.participants.championId"))
     return docs.select("match_id", *DOCUMENT_ORDER, day.alias("day"), F.explode(champs).alias("championId"))
 
@@ -72,7 +74,7 @@ def _upsert(table: str):
             merged = kept.unionByName(changed).checkpoint()
         else:
             merged = changed
-        merged.write.mode("overwrite").format("parquet").saveAsTable(table)
+        save_table(merged, table)
 
     return write
 

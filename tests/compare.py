@@ -18,7 +18,7 @@ TABLES = [
     "teams_match",
     "player_challenges_match",
     "match_payloads",
-    "ladder_payloads",
+    "ladder_payloads", "summoner_payloads", "mastery_payloads", "history_payloads",
     "champion_info",
     "item_info",
     "rune_info",
