@@ -13,9 +13,8 @@ import base64
 import functools
 import struct
 from collections.abc import Callable
-from itertools import chain, islice
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -89,8 +88,9 @@ def text_encoder(model: bytes, pattern: str) -> Callable[[list[str | None]], lis
 
     def encode_pieces(pieces: list[str]) -> list[bytes]:
         matches = [split(piece) for piece in pieces]
-        ids = iter(processor.encode([letters(m.encode()) for found in matches for m in found], num_threads=1))
-        return [np.array(list(chain.from_iterable(islice(ids, len(found)))), "<i4").tobytes() for found in matches]
+        coded = processor.encode([letters(m.encode()) for found in matches for m in found], num_threads=1)
+        ids = iter([struct.pack(f"<{len(i)}i", *i) for i in coded])
+        return [b"".join(islice(ids, len(found))) for found in matches]
 
     return piecewise(encode_pieces)
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # Distinct pieces whose ids a Python worker remembers before it starts over.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 # Characters of text that are split into pieces at a time.
 CHARACTERS_AT_ONCE = 1_000_000
 

@@ -10,6 +10,7 @@ block can be read alone.  Small ids leave the upper planes empty, which costs no
 from __future__ import annotations
 
 import functools
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -71,7 +72,7 @@ def _encoder(tokenizer: str) -> Callable[[list[str | None]], list[bytes]]:
     model.encode_special_tokens = True  # their strings in a text are ordinary text
 
     def encode_pieces(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<i4").tobytes() for e in model.encode_batch_fast(pieces, add_special_tokens=False)]
+        return [struct.pack(f"<{len(e)}i", *e.ids) for e in model.encode_batch_fast(pieces, add_special_tokens=False)]
 
     return piecewise(encode_pieces)
 
