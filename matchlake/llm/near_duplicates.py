@@ -7,7 +7,7 @@ sub-keys a side give ``m * m`` tables for the minhashes of ``2 * m`` sub-keys.
 meet in a table are candidates; every link is confirmed on the full sets.
 
 Comparing all members of a large group of copies would take the square of its size.  Members
-of a bucket are therefore first compared with one of them, another one in each table.  Members
+of a bucket are therefore first compared with one of them, its first one in one of a few orders.  Members
 that are then still in different components are compared if they share a rare shingle, which
 every pair that is similar enough does.
 """
@@ -26,6 +26,8 @@ from matchlake.llm.components import connected_components, lowest_reachable
 from matchlake.llm.storage import stored
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+# Random orders that decide which member of a bucket the others are compared with.
+ORDERS = 8
 # Rows (of three numbers) up to which a list of documents is sent to every task.
 BROADCAST_ROWS = 200_000
 
@@ -174,8 +176,8 @@ def near_duplicates(docs: DataFrame, rules: NearRules = NearRules(), key: str =
     )
     buckets = stored(_buckets(sets, rules), "buckets")
 
-    # Each bucket's hub: the member of the lowest hash, which differs from table to table.
-    hub = F.struct(F.xxhash64("set_id", "bucket").alias("order"), "set_id", "n_shingles")
+    # Each bucket's hub: its first member in one of a few random orders.
+    hub = F.struct(F.xxhash64("set_id", F.pmod("bucket", F.lit(ORDERS))).alias("order"), "set_id", "n_shingles")
     hubs = buckets.groupBy("bucket").agg(F.min(hub).alias("hub"), F.count("*").alias("members")).where("members > 1")
     spokes = buckets.join(hubs, "bucket").select(F.col("hub.set_id").alias("set_a"), F.col("hub.n_shingles").alias("n_a"), F.col("set_id").alias("set_b"), F.col("n_shingles").alias("n_b"))
     compared = stored(_pairs(spokes, rules), "compared-pairs")
