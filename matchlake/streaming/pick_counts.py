@@ -1,99 +1,19 @@
 """Running count of matches per champion and game day from landing match responses.
 
-Each match counts once, from its earliest delivered document: a small
-per-match stateful step (``applyInPandasWithState``) emits that document's
-distinct (game day, champion) pairs the first time the match is seen, even
-when a re-delivery arrives in the same micro-batch, and ignores the match
-afterwards.  A streaming aggregation then counts matches per (game day,
-champion).  Both the per-match state and the counts live in the checkpoint,
-so a restart resumes without losing or double-counting.  Each micro-batch
-upserts the changed counts into a small result table.
+The counts come from the table that the participant stream keeps, so they follow its
+checkpoint: a restart neither loses a match nor counts one twice, and an earlier
+document that arrives late corrects the counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from matchlake.sources.sinks import save_table
-from matchlake.streaming.participants import DOCUMENT_ORDER, landing_stream
-
-MILLIS_A_DAY = 86_400_000
-RESULT_COLUMNS = ["day", "championId", "picks"]
-
-
-def match_champions(docs: DataFrame) -> DataFrame:
-    """``(match_id, ordering fields, day, championId)`` for each distinct champion of each document."""
-    # Whole days since 1970 in UTC, whatever the session's time zone.
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("info.gameCreation") / MILLIS_A_DAY).cast("int"))
-    champs = F.array_distinct(F.col("info.participants.championId"))
-    return docs.select("match_id", *DOCUMENT_ORDER, day.alias("day"), F.explode(champs).alias("championId"))
-
-
-def _earliest_champions_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest document's (day, championId) pairs, the first time a match is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    ordered = rows.sort_values(DOCUMENT_ORDER, na_position="last", kind="mergesort")
-    first = ordered.iloc[0]
-    same = pd.Series(True, index=ordered.index)
-    for c in DOCUMENT_ORDER:
-        same &= (ordered[c] == first[c]) | (ordered[c].isna() & pd.isna(first[c]))
-    state.update((True,))
-    yield ordered[same][["day", "championId"]].drop_duplicates()
-
-
-def running_counts(docs: DataFrame) -> DataFrame:
-    """Streaming counts of distinct matches per game day and champion."""
-    pairs = match_champions(docs).groupBy("match_id").applyInPandasWithState(
-        _earliest_champions_once, "day date, championId int", "counted boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    return pairs.groupBy("day", "championId").agg(F.count("*").alias("picks"))
-
-
-def _upsert(table: str):
-    """foreachBatch sink: replace the rows of the changed keys in ``table``.
-
-    The aggregation emits absolute counts, so re-running a batch after a
-    failure writes the same values again.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select(*RESULT_COLUMNS)
-        if spark.catalog.tableExists(table):
-            kept = spark.table(table).join(changed.select("day", "championId"), ["day", "championId"], "left_anti")
-            merged = kept.unionByName(changed).checkpoint()
-        else:
-            merged = changed
-        save_table(merged, table)
-
-    return write
-
 
-def start_pick_count_stream(
-    spark: SparkSession,
-    landing: str,
-    table: str,
-    checkpoint: str,
-    available_now: bool = True,
-    files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Start maintaining ``table`` (day, championId, picks) from landing responses."""
-    counts = running_counts(landing_stream(spark, landing, files_per_trigger))
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert(table))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+from matchlake.streaming.participants import earliest_deliveries
 
 
-def read_pick_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The current counts."""
-    return spark.table(table).select(*RESULT_COLUMNS)
+def read_pick_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Matches in which each champion was picked, by UTC game day, as of now."""
+    champions = F.explode(F.array_distinct("participants.championId")).alias("championId")
+    return earliest_deliveries(spark, table_path).select("day", champions).groupBy("day", "championId").agg(F.count("*").alias("picks"))
