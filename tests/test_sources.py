@@ -56,3 +56,25 @@ def test_parquet_drift_converts_to_csv(spark):
     spark.range(3).select((F.col("id") + 0.5).alias("x")).write.parquet(os.path.join(base, "t", "run_ts=2"))
     out = parquet_to_csv(spark, os.path.join(base, "t"), os.path.join(base, "csv"))
     assert sorted(float(r.x) for r in out.collect()) == [0.0, 0.5, 1.0, 1.5, 2.0, 2.5]
+
+
+def test_csv_columns_are_matched_by_header_and_texts_stay_whole(spark, tmp_path):
+    folder = tmp_path / "accounts"
+    folder.mkdir()
+    # made-up rows for the test
+    (folder / "a.csv").write_text('name,wins,note\n"two\nlines, ""quoted""",1,""\n  padded \\ ,2,\n')
+    (folder / "b.csv").write_text("wins,name\n3,Ann\n")
+    rows = scan_csv_lake(spark, str(tmp_path), "accounts").orderBy("wins").collect()
+    assert [(r.name, r.wins, r.note, r.snapshot, r.crawl_tier) for r in rows] == [
+        ('two\nlines, "quoted"', "1", "", "a", None),
+        ("  padded \\ ", "2", None, "a", None),
+        ("Ann", "3", None, "b", None),
+    ]
+
+
+def test_parquet_files_of_one_folder_may_differ(spark, tmp_path):
+    src = str(tmp_path / "t")
+    spark.createDataFrame([("two\nlines", 1)], "name string, x int").write.parquet(src)
+    spark.createDataFrame([("", 1.5), (None, None)], "name string, x double").write.mode("append").parquet(src)
+    out = parquet_to_csv(spark, src, str(tmp_path / "csv"))
+    assert {(r.name, r.x) for r in out.collect()} == {("two\nlines", "1.0"), ("", "1.5"), (None, None)}
