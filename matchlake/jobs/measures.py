@@ -10,6 +10,7 @@ from matchlake.functions.ranks import RANK_LADDER
 from matchlake.jobs import common
 from matchlake.jobs import marts as mart_jobs
 from matchlake.jobs.marts import with_marts
+from matchlake.jobs.staging import DEDUP_MASTERY_SQL
 from matchlake.operators import marts, measures, staging
 from matchlake.sources.tables import DEFAULT_PATCH, read_catalog, read_table
 
@@ -26,9 +27,10 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return marts.pick_ban_events(players, common.staged_teams(spark, root), common.champions(spark, root))
 
 
-def pick_ban_rates_by_rank(spark: SparkSession, root: str) -> DataFrame:
+def pick_ban_rates_by_rank(spark: SparkSession, root: str, champion: str | None = None, tier: str | None = None) -> DataFrame:
     """Pick rate, ban rate and their difference per champion and match rank."""
-    return measures.pick_ban_rates_by_rank(common.ranked_participants(spark, root), _events(spark, root))
+    rates = measures.pick_ban_rates_by_rank(common.ranked_participants(spark, root), _events(spark, root))
+    return measures.chosen(rates, champion, tier, "championId")
 
 
 def pick_ban_rates_overall(spark: SparkSession, root: str) -> DataFrame:
@@ -41,10 +43,11 @@ def banned_match_count(spark: SparkSession, root: str, champion_id: str = DEFAUL
     return measures.banned_match_count(_events(spark, root), champion_id)
 
 
-def champion_win_rates_by_rank(spark: SparkSession, root: str) -> DataFrame:
+def champion_win_rates_by_rank(spark: SparkSession, root: str, champion: str | None = None, tier: str | None = None) -> DataFrame:
     """Games, wins and win rate of each champion per match rank."""
     players = common.staged_players(spark, root, ["championId", "win"])
-    return measures.champion_win_rates_by_rank(players, common.match_rank(spark, root), common.champions(spark, root))
+    rates = measures.champion_win_rates_by_rank(players, common.match_rank(spark, root), common.champions(spark, root))
+    return measures.chosen(rates, champion, tier)
 
 
 def matches_by_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -57,19 +60,24 @@ def top_items(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return measures.top_items(mart_jobs.champion_item_picks(spark, root), k)
 
 
-def mastery_level_share(spark: SparkSession, root: str) -> DataFrame:
+def mastery_level_share(spark: SparkSession, root: str, champion: str | None = None, tier: str | None = None) -> DataFrame:
     """Percentage of a champion's players at each mastery level."""
-    return measures.mastery_level_share(mart_jobs.player_champion_mastery(spark, root))
+    return measures.mastery_level_share(measures.chosen(mart_jobs.player_champion_mastery(spark, root), champion, tier))
 
 
-def mastery_points_histogram(spark: SparkSession, root: str, width: int = 2500) -> DataFrame:
+def mastery_points_histogram(spark: SparkSession, root: str, width: int = 2500, champion: str | None = None, tier: str | None = None) -> DataFrame:
     """Players per champion and mastery-points bin."""
-    return measures.mastery_points_histogram(mart_jobs.player_champion_mastery(spark, root), width)
+    return measures.mastery_points_histogram(measures.chosen(mart_jobs.player_champion_mastery(spark, root), champion, tier), width)
 
 
-def top_mastery_players(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_mastery_players(spark: SparkSession, root: str, k: int = 10, champion: str | None = None, tier: str | None = None) -> DataFrame:
     """Players with the most mastery points on each champion."""
-    return measures.top_mastery_players(mart_jobs.player_champion_mastery(spark, root), k)
+    return measures.top_mastery_players(measures.chosen(mart_jobs.player_champion_mastery(spark, root), champion, tier), k)
+
+
+def top_mastery_players_overall(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Players with the most mastery points over all champions."""
+    return measures.top_mastery_players_overall(staging.dedup_mastery(read_table(spark, root, "champion_mastery")), k)
 
 
 def approx_mastery_points_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -77,14 +85,14 @@ def approx_mastery_points_quantiles(spark: SparkSession, root: str) -> DataFrame
     return measures.approx_mastery_points_quantiles(mart_jobs.player_champion_mastery(spark, root))
 
 
-def top_runes(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+def top_runes(spark: SparkSession, root: str, k: int = 3, champion: str | None = None, tier: str | None = None) -> DataFrame:
     """Most-picked keystone, primary and secondary runes per champion."""
-    return measures.top_runes(mart_jobs.champion_rune_picks(spark, root), k)
+    return measures.top_runes(measures.chosen(mart_jobs.champion_rune_picks(spark, root), champion, tier), k)
 
 
-def top_rune_path(spark: SparkSession, root: str) -> DataFrame:
+def top_rune_path(spark: SparkSession, root: str, champion: str | None = None, tier: str | None = None) -> DataFrame:
     """Most popular primary rune path per champion."""
-    return measures.top_rune_path(mart_jobs.champion_rune_picks(spark, root))
+    return measures.top_rune_path(measures.chosen(mart_jobs.champion_rune_picks(spark, root), champion, tier))
 
 
 def asset_urls(spark: SparkSession, root: str, base: str = DEFAULT_ASSET_BASE, version: str = DEFAULT_PATCH) -> DataFrame:
@@ -323,3 +331,12 @@ SELECT tier, division, leagueId, queue, name, region, last_updated FROM (
     name ASC NULLS FIRST, region ASC NULLS FIRST, last_updated ASC NULLS FIRST) AS rn
   FROM leagues) WHERE rn = 1
 """
+
+TOP_MASTERY_PLAYERS_OVERALL_SQL = f"""
+SELECT row_number() OVER (ORDER BY points DESC, summonerName NULLS FIRST, region NULLS FIRST) AS rank,
+  summonerName, region, champions, points
+FROM (
+  SELECT summonerName, region, count(*) AS champions, CAST(sum(championPoints) AS BIGINT) AS points
+  FROM ({DEDUP_MASTERY_SQL}) WHERE championPoints IS NOT NULL GROUP BY summonerName, region)
+ORDER BY rank LIMIT 10
+"""

@@ -18,6 +18,17 @@ def _show_unranked(df: DataFrame) -> DataFrame:
     return df.withColumn("tier", F.coalesce(F.col("tier"), F.lit(UNRANKED)))
 
 
+def chosen(df: DataFrame, champion: str | int | None = None, tier: str | None = None, champion_column: str = "id") -> DataFrame:
+    """Rows of one champion, one tier, or both; None keeps all.
+
+    Filter a measure's input by tier and its result by champion: totals such as the
+    number of matches then stay those of all champions.
+    """
+    if champion is not None:
+        df = df.where(F.col(champion_column) == F.lit(champion))
+    return df if tier is None else df.where(F.col("tier") == F.lit(tier))
+
+
 def _rate(count: str, total: str):
     return F.try_divide(F.col(count).cast("double") * 100, F.col(total).cast("double"))
 
@@ -211,6 +222,17 @@ def top_mastery_players(mastery_rows: DataFrame, k: int = 10) -> DataFrame:
     return top.select("id", "rank", "summonerName", "region", "tier", "division", "championLevel", "championPoints")
 
 
+def top_mastery_players_overall(mastery_rows: DataFrame, k: int = 10) -> DataFrame:
+    """The k players with the most mastery points summed over all champions."""
+    points = mastery_rows.where(F.col("championPoints").isNotNull()).groupBy("summonerName", "region").agg(
+        F.sum("championPoints").alias("points"), F.count("*").alias("champions")
+    )
+    order = [F.col("points").desc(), F.col("summonerName").asc_nulls_first(), F.col("region").asc_nulls_first()]
+    # The window only sees the k rows that the limit leaves.
+    top = points.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    return top.select("rank", "summonerName", "region", "champions", "points")
+
+
 def approx_mastery_points_quantiles(mastery_rows: DataFrame) -> DataFrame:
     """Approximate median, 90th and 99th percentile of points per champion.
 

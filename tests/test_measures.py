@@ -17,6 +17,7 @@ CASES = [
     (measure_jobs.mastery_level_share, measure_jobs.MASTERY_LEVEL_SHARE_SQL),
     (measure_jobs.mastery_points_histogram, measure_jobs.MASTERY_POINTS_HISTOGRAM_SQL),
     (measure_jobs.top_mastery_players, measure_jobs.TOP_MASTERY_PLAYERS_SQL),
+    (measure_jobs.top_mastery_players_overall, measure_jobs.TOP_MASTERY_PLAYERS_OVERALL_SQL),
     (measure_jobs.top_runes, measure_jobs.TOP_RUNES_SQL),
     (measure_jobs.top_rune_path, measure_jobs.TOP_RUNE_PATH_SQL),
     (measure_jobs.asset_urls, measure_jobs.ASSET_URLS_SQL),
@@ -63,3 +64,18 @@ def test_approx_quantiles_are_actual_values_near_their_rank(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, (r.id, q, v)
             assert min(abs(k - q * n) for k in ranks) <= slack + 1
+
+
+def test_a_champion_filter_keeps_its_rates(spark, odd):
+    for job, column in ((measure_jobs.pick_ban_rates_by_rank, "championId"), (measure_jobs.mastery_level_share, "id")):
+        rows = sorted(job(spark, odd).collect(), key=str)
+        champion = rows[0][column]
+        assert sorted(job(spark, odd, champion=champion).collect(), key=str) == [r for r in rows if r[column] == champion]
+
+
+def test_a_tier_filter_counts_only_that_tier(spark, odd):
+    rates = measure_jobs.champion_win_rates_by_rank(spark, odd).collect()
+    tier = next(r.tier for r in rates if r.tier != "UNRANKED")
+    assert sorted(measure_jobs.champion_win_rates_by_rank(spark, odd, tier=tier).collect()) == sorted(r for r in rates if r.tier == tier)
+    mastery = mart_jobs.player_champion_mastery(spark, odd).where(f"tier = '{tier}' AND champion_id IS NOT NULL")
+    assert sum(r.players for r in measure_jobs.mastery_level_share(spark, odd, tier=tier).collect()) == mastery.count()
