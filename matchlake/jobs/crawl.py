@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.keys import desc, first_per_key, tie_break
+from matchlake.functions.regions import REGION_GROUPS, match_region, region_group
 from matchlake.jobs.ingest import DEFAULT_RUN_TS
 from matchlake.operators import accounts, flatten
 from matchlake.plans import ingest as ingest_plans
 from matchlake.sources.payloads import scan_payloads
+from matchlake.sources.sinks import RUN_COLUMN, read_snapshots, write_snapshot
 from matchlake.sources.tables import read_table, table_path, work_dir
 
 PROFILE_COLUMNS = ["region", "id", "puuid", "name", "profileIconId", "revisionDate", "summonerLevel", "fetched_at"]
@@ -42,6 +44,25 @@ def explode_match_histories(spark: SparkSession, root: str) -> DataFrame:
     return flatten.explode_match_histories(read_table(spark, root, "history_payloads"))
 
 
+def plan_match_crawl(spark: SparkSession, root: str) -> DataFrame:
+    """Matches that histories name and no landed response holds, with the group to request them from."""
+    named = read_table(spark, root, "history_payloads").select("puuid", F.explode("match_ids").alias("match_id")).where(F.col("match_id").isNotNull())
+    landed = read_table(spark, root, "match_payloads").select("match_id")
+    missing = named.distinct().groupBy("match_id").agg(F.count("puuid").alias("players")).join(landed, "match_id", "left_anti")
+    region = match_region("match_id")
+    return missing.select("match_id", region.alias("region"), region_group(region).alias("region_group"), "players")
+
+
+def ingest_player_payloads(spark: SparkSession, root: str, ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Writes the run's account and mastery snapshots and counts their rows; player ids aren't stored."""
+    lake = work_dir(spark, "player-lake")
+    written = []
+    for table, rows in (("accounts", build_accounts(spark, root, ts)), ("champion_mastery", build_mastery(spark, root))):
+        snapshots = read_snapshots(spark, write_snapshot(rows.drop("id", "summonerId", "puuid"), lake, table, ts))
+        written.append(snapshots.where(F.col(RUN_COLUMN) == F.lit(ts)).agg(F.count("*").alias("rows")).select(F.lit(table).alias("table_name"), "rows"))
+    return written[0].union(written[1])
+
+
 def ingest_all_ranks(
     spark: SparkSession,
     root: str,
@@ -63,3 +84,13 @@ def ingest_all_ranks(
 
 
 EXPLODE_MATCH_HISTORIES_SQL = "SELECT unnest(match_ids) AS match_id FROM history_payloads"
+
+_GROUPS_SQL = ", ".join(f"('{r}', '{group}')" for group, regions in REGION_GROUPS.items() for r in regions)
+PLAN_MATCH_CRAWL_SQL = f"""
+WITH named AS (SELECT puuid, unnest(match_ids) AS match_id FROM history_payloads),
+routes(region, region_group) AS (VALUES {_GROUPS_SQL})
+SELECT match_id, lower(split_part(match_id, '_', 1)) AS region, any_value(region_group) AS region_group,
+  count(DISTINCT puuid) AS players
+FROM named LEFT JOIN routes ON region = lower(split_part(match_id, '_', 1))
+WHERE match_id IS NOT NULL AND match_id NOT IN (SELECT match_id FROM match_payloads) GROUP BY match_id
+"""

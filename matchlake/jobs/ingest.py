@@ -11,9 +11,10 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.functions.regions import REGION_GROUPS
-from matchlake.operators import flatten, sampling
+from matchlake.operators import catalog, flatten, sampling
 from matchlake.operators.staging import TEAM_OBJECTIVES
 from matchlake.plans import ingest as ingest_plans
 from matchlake.sources.payloads import scan_payloads
@@ -240,3 +241,26 @@ paged_leagues AS ({FLATTEN_PAGED_LEAGUES_SQL.replace("WITH responses AS", "SELEC
 SELECT 'leagues' AS table_name, (SELECT count(*) FROM apex_leagues) + (SELECT count(*) FROM paged_leagues) AS rows
 UNION ALL SELECT 'entries', sum(len(entries)) FROM ladder_payloads
 """
+
+
+def rune_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Rune paths and runes of every landed catalog document, for each patch and language."""
+    docs = read_table(spark, root, "catalog_payloads")
+    return catalog.rune_catalog(docs.select("version", "language", F.inline("paths")), F.col("version"))
+
+
+RUNE_CATALOG_SQL = """
+WITH found AS (SELECT version, language, unnest(paths) AS p FROM catalog_payloads),
+levels AS (
+  SELECT version, language, p.key AS rune_path, unnest(p.slots) AS slot, generate_subscripts(p.slots, 1) AS rune_level
+  FROM found),
+runes AS (SELECT version, language, rune_path, rune_level, unnest(slot.runes) AS r FROM levels)
+SELECT version, language, CAST(p.id AS INTEGER) AS id, p.key AS key, p.name AS name, p.key AS rune_path,
+  p.icon AS rune_path_icon, CAST(NULL AS VARCHAR) AS icon, CAST(NULL AS VARCHAR) AS shortDesc,
+  CAST(NULL AS VARCHAR) AS longDesc, CAST(NULL AS INTEGER) AS rune_level
+FROM found
+UNION ALL
+SELECT version, language, CAST(r.id AS INTEGER), r.key, r.name, rune_path, NULL, r.icon, r.shortDesc, r.longDesc,
+  CAST(rune_level AS INTEGER)
+FROM runes
+"""

@@ -10,8 +10,9 @@ from matchlake.functions.ranks import RANK_LADDER
 from matchlake.jobs import common
 from matchlake.jobs import marts as mart_jobs
 from matchlake.jobs.marts import with_marts
-from matchlake.jobs.staging import DEDUP_MASTERY_SQL
+from matchlake.jobs.staging import DEDUP_MASTERY_SQL, DEDUP_TEAMS_SQL, MATCH_RANK_SQL
 from matchlake.operators import marts, measures, staging
+from matchlake.operators.staging import TEAM_OBJECTIVES
 from matchlake.sources.tables import DEFAULT_PATCH, read_catalog, read_table
 
 # Champion used by the single-champion measures when none is given: the one
@@ -50,6 +51,11 @@ def champion_win_rates_by_rank(spark: SparkSession, root: str, champion: str | N
     return measures.chosen(rates, champion, tier)
 
 
+def first_objective_win_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often the side that takes an objective first wins, per objective and match tier."""
+    return measures.first_objective_win_rates(common.staged_teams(spark, root), common.match_rank(spark, root))
+
+
 def matches_by_rank(spark: SparkSession, root: str) -> DataFrame:
     """Number and share of matches at each estimated rank."""
     return measures.matches_by_rank(common.match_rank(spark, root))
@@ -340,3 +346,15 @@ FROM (
   FROM ({DEDUP_MASTERY_SQL}) WHERE championPoints IS NOT NULL GROUP BY summonerName, region)
 ORDER BY rank LIMIT 10
 """
+
+_FIRST_SIDES_SQL = " UNION ALL ".join(
+    f"SELECT matchId, '{o}' AS objective, CASE WHEN {side}_{o}_isFirstKill AND NOT coalesce({other}_{o}_isFirstKill, false) THEN {side}_win END AS won FROM teams"
+    for o in TEAM_OBJECTIVES
+    for side, other in (("blue", "red"), ("red", "blue"))
+)
+FIRST_OBJECTIVE_WIN_RATES_SQL = f"""
+WITH teams AS ({DEDUP_TEAMS_SQL}), ranks AS ({MATCH_RANK_SQL}), games AS ({_FIRST_SIDES_SQL})
+SELECT objective, coalesce(tier, 'UNRANKED') AS tier, count(*) AS games, count(*) FILTER (won) AS wins,
+  100.0::DOUBLE * count(*) FILTER (won) / count(*) AS win_rate
+FROM games LEFT JOIN ranks USING (matchId) WHERE won IS NOT NULL GROUP BY 1, 2
+"""

@@ -150,30 +150,31 @@ def item_catalog(
 def rune_catalog(paths: DataFrame, version: str | Column | None = None) -> DataFrame:
     """One row per rune path and one per rune.
 
-    Path rows carry the path's icon as ``rune_path_icon``; rune rows carry
-    their own icon and texts, ``rune_path`` = the path's key and
-    ``rune_level`` = slot index + 1.  ``version`` defaults to the ``patch``
-    the documents were read from.
+    Both name the path's key as ``rune_path``.  Path rows carry the path's icon as
+    ``rune_path_icon``; rune rows carry their own icon and texts, and ``rune_level``,
+    the place of their slot from 1.  ``version`` defaults to the ``patch`` the documents
+    were read from; their ``language`` is kept if they have one.
     """
     ver = F.col("patch") if version is None else (version if isinstance(version, Column) else F.lit(version))
-    base = paths.select(ver.alias("version"), "id", "key", "name", "icon", "slots")
+    of_document = ["version", *(c for c in paths.columns if c == "language")]
+    base = paths.withColumn("version", ver).select(*of_document, "id", "key", "name", "icon", "slots")
     null = F.lit(None).cast("string")
     path_rows = base.select(
-        "version",
+        *of_document,
         F.col("id").cast("int").alias("id"),
         "key",
         "name",
-        null.alias("rune_path"),
+        F.col("key").alias("rune_path"),
         F.col("icon").alias("rune_path_icon"),
         null.alias("icon"),
         null.alias("shortDesc"),
         null.alias("longDesc"),
         F.lit(None).cast("int").alias("rune_level"),
     )
-    slots = base.select("version", F.col("key").alias("_path"), F.posexplode("slots").alias("_slot", "s"))
-    runes = slots.select("version", "_path", "_slot", F.explode("s.runes").alias("r"))
+    slots = base.select(*of_document, F.col("key").alias("_path"), F.posexplode("slots").alias("_slot", "s"))
+    runes = slots.select(*of_document, "_path", "_slot", F.explode("s.runes").alias("r"))
     rune_rows = runes.select(
-        "version",
+        *of_document,
         F.col("r.id").cast("int").alias("id"),
         F.col("r.key").alias("key"),
         F.col("r.name").alias("name"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.ranks import UNRANKED, points_to_rank, rank_to_points
+from matchlake.operators.staging import TEAM_OBJECTIVES
 
 
 def _show_unranked(df: DataFrame) -> DataFrame:
@@ -150,6 +151,21 @@ def champion_win_rates_by_rank(players: DataFrame, ranks: DataFrame, champions:
     return agg.select("id", "tier", "division", "games", "wins", _rate("wins", "games").alias("win_rate"))
 
 
+def first_objective_win_rates(teams: DataFrame, ranks: DataFrame) -> DataFrame:
+    """How often the side that takes an objective first wins, per objective and match tier.
+
+    A match counts where exactly one side was first and that side's result is known.
+    """
+    first = lambda side, o: F.coalesce(F.col(f"{side}_{o}_isFirstKill"), F.lit(False))
+    won = lambda o: F.when(first("blue", o) & ~first("red", o), F.col("blue_win")).when(first("red", o) & ~first("blue", o), F.col("red_win"))
+    each = F.array(*[F.struct(F.lit(o).alias("objective"), won(o).alias("won")) for o in TEAM_OBJECTIVES])
+    games = teams.select("matchId", F.inline(each)).where(F.col("won").isNotNull())
+    agg = _show_unranked(games.join(ranks, "matchId", "left")).groupBy("objective", "tier").agg(
+        F.count("*").alias("games"), F.count_if("won").alias("wins")
+    )
+    return agg.select("*", _rate("wins", "games").alias("win_rate"))
+
+
 def matches_by_rank(ranks: DataFrame) -> DataFrame:
     """Number and share of matches at each estimated rank, unranked included."""
     total = ranks.select(F.count("*")).scalar()

@@ -21,7 +21,7 @@ TABLES = [
     "ladder_payloads", "summoner_payloads", "mastery_payloads", "history_payloads",
     "champion_info",
     "item_info",
-    "rune_info",
+    "rune_info", "catalog_payloads",
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     (ingest_jobs.flatten_match_players, ingest_jobs.FLATTEN_MATCH_PLAYERS_SQL),
     (ingest_jobs.flatten_match_teams, ingest_jobs.FLATTEN_MATCH_TEAMS_SQL),
     (ingest_jobs.sample_crawl_targets, ingest_jobs.SAMPLE_CRAWL_TARGETS_SQL),
+    (ingest_jobs.rune_catalog, ingest_jobs.RUNE_CATALOG_SQL),
     (ingest_jobs.flatten_match_challenges, ingest_jobs.FLATTEN_MATCH_CHALLENGES_SQL),
     (ingest_jobs.ingest_match_payloads, ingest_jobs.INGEST_MATCH_PAYLOADS_SQL),
     (ingest_jobs.ingest_ladder_payloads, ingest_jobs.INGEST_LADDER_PAYLOADS_SQL),
