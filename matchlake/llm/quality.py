@@ -125,4 +125,5 @@ def judge_documents(docs: DataFrame, rules: LineRules = LineRules(), text: str =
     def judged(texts: pa.Array) -> pa.Array:
         return pa.array([judge(t or "", rules) for t in texts.to_pylist()], pa.struct(list(VERDICT)))
 
-    return docs.withColumn(verdict, judged(docs[text]))
+    # Spark would otherwise judge every text twice: for a filter on the verdict, and for its columns.
+    return docs.withColumn(verdict, judged.asNondeterministic()(docs[text]))
