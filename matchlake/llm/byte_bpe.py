@@ -15,6 +15,7 @@ import struct
 from collections.abc import Callable
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -111,8 +112,17 @@ def encode_text(text: Column | str, model: bytes, pattern: str = SPLIT_PATTERN)
 def decode_ids(ids: Column | str, tokens: list[bytes]) -> Column:
     """The bytes (binary) that token ids stand for; null ids give no bytes."""
 
+    letters_of_all = np.frombuffer(b"".join(tokens), np.uint8)
+    sizes = np.array([len(token) for token in tokens])
+    starts = np.cumsum(sizes) - sizes
+
+    def joined(ids: np.ndarray) -> bytes:
+        n = sizes[ids]
+        ends = np.cumsum(n)
+        return letters_of_all[np.repeat(starts[ids] - ends + n, n) + np.arange(n.sum())].tobytes()
+
     @F.arrow_udf("binary")
     def text(lists: pa.Array) -> pa.Array:
-        return pa.array([b"".join(map(tokens.__getitem__, i)) if i else b"" for i in lists.to_pylist()], pa.binary())
+        return pa.array([joined(one.values.to_numpy()) if one.is_valid and len(one) else b"" for one in lists], pa.binary())
 
     return text(ids)
