@@ -145,6 +145,16 @@ def test_secrets(docs, spark):
     assert secrets.scan_documents(docs).count() == docs.count()
 
 
+def test_secrets_of_an_env_file_are_linked(spark):
+    # Credentials made up for this test.
+    access, bare = "AKIA" + "Q2W3E4R5T6Y7", "aB3" + "xY7z" * 9 + "q"
+    rows = [(1, f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={bare}\n"), (2, f"AWS_SECRET_ACCESS_KEY={bare}\n"), (3, f"{access} secret={bare}")]
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.found] for r in secrets.scan_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    at = rows[0][1].index
+    assert got[1] == [("access", at(access), at(access) + 16), ("bare", at(bare), at(bare) + 40)]
+    assert got[2] == [] and [k for k, _, _ in got[3]] == ["access", "assign"]
+
+
 def test_main_text():
     page = """<html><head><title>t</title><script>var a = "</p>, x.";</script></head><body><nav><a>Menu, one.</a></nav>
     <div class="cookie-notice">We use cookies, really.</div><article><h1>Title &amp; more</h1><p>First,   <b>bold</b>
