@@ -8,36 +8,46 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-# Distinct pieces whose ids a Python worker remembers before it starts over.
+# Distinct pieces, and their characters, whose ids a Python worker remembers before it starts over.
 REMEMBERED_PIECES = 1_000_000
+REMEMBERED_CHARACTERS = 10_000_000
 # Characters of text that are split into pieces at a time.
 CHARACTERS_AT_ONCE = 1_000_000
 
 _TWO_SPACES = re.compile(r"\s\s")
+# Where white space begins with a space or a line break.
+_WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
 
 
 def piecewise(encode_pieces: Callable[[list[str]], list[bytes]]) -> Callable[[list[str | None]], list[bytes]]:
     """An encoder of whole texts that gives each distinct piece to ``encode_pieces`` once.
 
-    A piece is a word with the space before it.  Byte-level BPE vocabularies split
-    texts so that a space only ever starts a match; where no two white-space
-    characters touch, the pieces therefore encode alone as they do in the text.
-    Any other text is one piece.  Null and empty texts have no ids.  Ids are
-    little-endian 32-bit integers.
+    A piece is a word with the white space before it.  Byte-level BPE vocabularies split
+    texts so that no match goes on from a word into white space; the pieces therefore
+    encode alone as they do in the text.  What is remembered is bounded in pieces and in
+    characters, as a text without spaces is one piece.  Null and empty texts have no ids.
+    Ids are little-endian 32-bit integers.
     """
     known: dict[str, bytes] = {}
+    characters = 0
 
     def encode(texts: list[str | None]) -> list[bytes]:
+        nonlocal characters
         out: list[bytes] = []
         for group in _groups(texts):
             split = [_pieces(text) for text in group]
             new = [piece for piece in set().union(*split) if piece not in known]
-            if len(known) + len(new) > REMEMBERED_PIECES:
+            if len(known) + len(new) > REMEMBERED_PIECES or characters + sum(map(len, new)) > REMEMBERED_CHARACTERS:
                 known.clear()
+                characters = 0
                 new = list(set().union(*split))
             if new:
                 known.update(zip(new, encode_pieces(new), strict=True))
+                characters += sum(map(len, new))
             out += [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+            if characters > REMEMBERED_CHARACTERS:  # a single long text
+                known.clear()
+                characters = 0
         return out
 
     return encode
@@ -47,7 +57,7 @@ def _pieces(text: str | None) -> list[str]:
     if not text:
         return []
     if _TWO_SPACES.search(text):
-        return [text]
+        return _WORD_END.split(text)
     first, *rest = text.split(" ")
     return [first, *[" " + word for word in rest]]
 

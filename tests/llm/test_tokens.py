@@ -10,11 +10,12 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matchlake.llm import byte_bpe, token_files
+from matchlake.llm import byte_bpe, piecewise, token_files
 from matchlake.sources.tables import work_dir
 
 TEXTS = [
     "It's plain text, with 12 numbers.", None, "", " ", "  two  spaces\n\n and\ttabs ", "a\n b\nc ", "日本語 é 🎉🎉", "\x00▁<|endoftext|>", "word " * 50_000, "x" * 3000, "I'LL we'll",
+    "Blank\n\nlines \n \n  and\r\n\r\nindents\n\n\tof\u00a0 \u3000all \x1c \x85 kinds\n\n\n", "it 's  'll\n\n's\n",
 ]
 
 
@@ -33,6 +34,24 @@ def test_ids_equal_the_reference_encoder(spark, folder):
         assert bytes(row.back) == (row.text or "").encode()
 
 
+def test_texts_with_blank_lines_are_encoded_by_words(monkeypatch):
+    given: list[str] = []
+
+    def lengths(pieces: list[str]) -> list[bytes]:
+        given.extend(pieces)
+        return [len(piece).to_bytes(4, "little") for piece in pieces]
+
+    encode = piecewise.piecewise(lengths)
+    encode(["one two\n\nthree  four\n", "two\n\nthree one two\n\nthree"])
+    assert sorted(given) == sorted(["one", " two", "\n\nthree", "  four", "\n", "two", " one"])
+
+    # Long pieces are forgotten: the same one is encoded again.
+    monkeypatch.setattr(piecewise, "REMEMBERED_CHARACTERS", 1000)
+    given.clear()
+    assert encode(["x" * 2000]) == encode(["x" * 2000]) == [(2000).to_bytes(4, "little")]
+    assert given == ["x" * 2000] * 2
+
+
 def test_files_give_back_every_id(spark, folder):
     with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
         content = file.read()
