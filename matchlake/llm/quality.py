@@ -12,6 +12,7 @@ import re
 from dataclasses import dataclass
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,7 +29,8 @@ class LineRules:
     ``max_lost_share``: share of the words that failing lines may hold.
     ``marked_share``: share of a line's words that end in the same odd mark (``!!``,
     symbols) or are separators from which a line counts as shouting or as navigation.
-    ``sentence_words``: a line of this many words or more needs sentence punctuation.
+    ``sentence_words``: a line of this many words or more needs sentence punctuation,
+    in itself or in the wrapped lines that it runs on into.
     """
 
     min_words: int = 50
@@ -38,8 +40,10 @@ class LineRules:
     sentence_words: int = 15
 
 
-# Marks that close or structure sentences in the scripts at hand.
-_SENTENCE = re.compile(r"[.!?…:;。！？।؟۔]")
+# Marks that close or structure sentences, in any script.  Thai and Lao put a space between sentences instead.
+_SENTENCE = regex.compile(r"[\p{Sentence_Terminal}…:;：；\u037E\u061B\u0F0D-\u0F12\u055C\u055E\u1364-\u1366]|[\p{Thai}\p{Lao}]\s+[\p{Thai}\p{Lao}]")
+# What a quotation, list item or heading starts with.
+_MARKER = re.compile(r"\s*(?:>\s*)*(?:[-*+•·]\s+)?(?:#{1,6}\s+)?(?=\S)")
 # A word that is a separator of menu entries, or that ends in a run of symbols or shouts.
 _SEPARATOR = re.compile(r"[|»›>•·/\\-]+")
 _ODD_END = re.compile(r"(?:[#$%&*<>|~^]{2,}|!{2,})[.,]?$")
@@ -52,16 +56,44 @@ _BOILERPLATE = re.compile(
 BOILERPLATE_WORDS = 20
 
 
-def line_fails(line: str, rules: LineRules) -> bool:
+def _wrapped(lines: list[str]) -> bool:
+    """Whether lines are as full as one width allows: no first word of a next line had room in the line before."""
+    room = min(len(line) + 1 + len(after.split(None, 1)[0]) for line, after in zip(lines, lines[1:]))
+    return max(map(len, lines)) < room
+
+
+def _runs_on(lines: list[str], i: int) -> bool:
+    """Whether a sentence goes on from line ``i`` to the next one: that starts in lower case, or both are wrapped like a third line beside them."""
+    if not lines[i].strip() or not lines[i + 1].strip():
+        return False
+    if lines[i + 1].lstrip()[0].islower():
+        return True
+    beside = [lines[at : at + 3] for at in (i - 1, i) if 0 <= at <= len(lines) - 3]
+    return any(all(map(str.strip, three)) and _wrapped(three) for three in beside)
+
+
+def punctuated(lines: list[str]) -> list[bool]:
+    """For each line, whether it has a sentence mark or runs on into a line that has."""
+    found = [False] * len(lines)
+    for i in range(len(lines) - 1, -1, -1):
+        found[i] = bool(_SENTENCE.search(lines[i])) or i + 1 < len(lines) and found[i + 1] and _runs_on(lines, i)
+    return found
+
+
+def _is_odd(words: list[str], rules: LineRules) -> bool:
+    return sum(bool(_SEPARATOR.fullmatch(w) or _ODD_END.search(w)) for w in words) > rules.marked_share * len(words)
+
+
+def line_fails(line: str, has_sentence: bool, rules: LineRules) -> bool:
     """Whether a line is unpunctuated text, navigation or boilerplate; blank lines pass."""
     words = line.split()
     if not words:
         return False
-    odd = sum(bool(_SEPARATOR.fullmatch(w) or _ODD_END.search(w)) for w in words)
     return (
-        odd > rules.marked_share * len(words)
+        _is_odd(words, rules)
+        and _is_odd(_MARKER.sub("", line, count=1).split(), rules)
         or len(words) >= rules.sentence_words
-        and not _SENTENCE.search(line)
+        and not has_sentence
         or len(words) <= BOILERPLATE_WORDS
         and bool(_BOILERPLATE.search(line))
     )
@@ -98,7 +130,7 @@ def judge(text: str, rules: LineRules) -> dict:
     figures = text_figures(text)
     n_words = figures["n_words"]
     lines = text.split("\n")
-    failed = [line_fails(line, rules) for line in lines]
+    failed = [line_fails(line, ends, rules) for line, ends in zip(lines, punctuated(lines), strict=True)]
     lost = sum(len(line.encode().split()) for line, fails in zip(lines, failed, strict=True) if fails)
     base_failed = n_words < rules.min_words or 100 * figures["n_repeat_words"] > rules.max_repeat_percent * n_words
     return figures | {

@@ -125,6 +125,22 @@ def test_quality_keeps_prose_and_drops_junk(docs, spark):
     assert quality.judge_documents(docs).count() == docs.count()
 
 
+def test_quality_keeps_lines_of_all_scripts_wrapped_prose_and_lists():
+    rules = quality.LineRules(min_words=1, max_repeat_percent=100)
+
+    def cleaned(text: str) -> str:
+        return quality.judge(text, rules)["clean_text"]
+
+    for word, mark in (("բառ", "։"), ("ቃል", "።"), ("စာ", "။"), ("พูด", ""), ("λόγος", "\u037e")):
+        text = " ".join([word] * 20) + mark
+        assert cleaned(text) == text
+    wrapped = "This one sentence is so long that it goes on and on over all of the next three lines\nand no mark is in the first or in the second of them as they are all filled up with\nJohn and his many friends who have so much to say to each other that it takes a while\nto end.\n"
+    lists = "## Getting started\n- Whole milk\n> * Eggs\n# Notes"
+    assert cleaned(wrapped + lists) == wrapped + lists
+    junk = "\n".join(["word " * 30, "- Home - News - Shop", "- - -", "-", "BUY!! NOW!!", "word " * 16])
+    assert cleaned("A sentence.\n" + junk + "\nAnother sentence.") == "A sentence.\nAnother sentence."
+
+
 def test_secrets(docs, spark):
     # Credentials made up for this test.
     bare = "aB3" + "xY7z" * 9 + "q"
