@@ -2,8 +2,9 @@
 
 Text length and punctuation are summed for each path of tags from the root to a text.
 Both ratios are smoothed along the page and multiplied; paths above a threshold hold the
-content.  The container that holds nearly all of it gives the page's text, block by
-block, without the parts whose tag or name marks them as page furniture.
+content.  The article or main element that holds nearly all of it, or else the innermost
+container of all of it with the heading and lead before it, gives the page's text, block
+by block, without the parts whose tag or name marks them as page furniture.
 """
 
 from __future__ import annotations
@@ -43,8 +44,8 @@ FURNITURE_NAMES = frozenset(
 CLOSED_BY = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
 
-# Share of the content's characters that the chosen container must hold.
-CONTAINER_SHARE = 0.9
+# Share of the content's characters from which an article or main element is the page's article.
+ARTICLE_SHARE = 0.9
 
 
 @dataclass
@@ -59,6 +60,16 @@ class Block:
     def text(self) -> str:
         return " ".join(unescape("".join(self.parts)).split())
 
+    @property
+    def heading(self) -> int:
+        """1 to 6 for a heading, 7 for other text."""
+        tag = self.path.rpartition("/")[2]
+        return int(tag[1]) if re.fullmatch("h[1-6]", tag) else 7
+
+    def within(self, container: int) -> bool:
+        """Whether the block lies in a container; 0 is the page."""
+        return not container or any(number == container for number, _ in self.inside)
+
 
 def _is_furniture(tag: str, rest: str, open_tags: list[str]) -> bool:
     if tag in FURNITURE or tag == "header" and not {"article", "main"} & {*open_tags}:
@@ -121,23 +132,48 @@ def content_weights(blocks: list[Block]) -> np.ndarray:
     return np.prod([np.convolve(column, kernel)[1:-1] / near for column in ratios.T], axis=0)
 
 
+def _article(content: list[Block]) -> int:
+    """The outermost article or main element that holds nearly all content, or 0."""
+    held: dict[int, int] = defaultdict(int)
+    for block in content:
+        for number, tag in block.inside:
+            if tag in ("article", "main"):
+                held[number] += len(block.text)
+    enough = ARTICLE_SHARE * sum(len(b.text) for b in content)
+    return min((number for number, size in held.items() if size >= enough), default=0)
+
+
+def _opening(blocks: list[Block], root: int) -> int:
+    """Where the text of container ``root`` begins: at the heading or lead that stands beside it, if it has none itself."""
+    first = next(i for i, b in enumerate(blocks) if b.within(root))
+    numbers = [number for number, _ in blocks[first].inside]
+    for outer in [*reversed(numbers[: numbers.index(root)]), 0] if root else []:
+        before = [i for i in range(first) if blocks[i].within(outer)]
+        if before:
+            level = min(blocks[i].heading for i in before)
+            if level < blocks[first].heading:
+                return max(i for i in before if blocks[i].heading == level)
+            # Without a heading, the paragraphs right before the container are its lead.
+            while first and blocks[first - 1].path.rpartition("/")[2] == "p" and max((n for n, _ in blocks[first - 1].inside), default=0) == outer:
+                first -= 1
+            break
+    return first
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by new lines; empty if there is none."""
     blocks = page_blocks(html or "")
     if not blocks:
         return ""
     weights = content_weights(blocks)
-    held: dict[int, int] = defaultdict(int)
     content = [b for b, w in zip(blocks, weights, strict=True) if w >= min(weights.std(), weights.max())]
-    for block in content:
-        for number, _ in block.inside:
-            held[number] += len(block.text)
-    enough = CONTAINER_SHARE * sum(len(b.text) for b in content)
-    root = max((number for number, size in held.items() if size >= enough), default=0)
-    # An article or main element around that container is the article.
-    around = next((b.inside for b in content if any(n == root for n, _ in b.inside)), [])
-    root = next((n for n, tag in around if tag in ("article", "main") and n <= root), root)
-    return "\n".join(b.text for b in blocks if not root or any(n == root for n, _ in b.inside))
+    root = _article(content)
+    if root:
+        return "\n".join(b.text for b in blocks if b.within(root))
+    root = max(set.intersection(*({n for n, _ in b.inside} for b in content)), default=0)
+    start = _opening(blocks, root)
+    last = max(i for i, b in enumerate(blocks) if b.within(root))
+    return "\n".join(b.text for b in blocks[start : last + 1])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

@@ -178,3 +178,16 @@ def test_main_text():
     assert main_text.main_text(page) == "Title & more\nFirst, bold text.\nSecond, with words.\nThird."
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p> </p>") == ""
     assert main_text.main_text("1 < 2, a &lt; b") == "1 < 2, a < b"
+
+
+def test_main_text_without_an_article_element_is_whole():
+    text = "".join(f"<p>Sentence {i}, which has some words, commas, and a full stop at its end.</p>" for i in range(40))
+    lines = [f"Sentence {i}, which has some words, commas, and a full stop at its end." for i in range(40)]
+    menu = "<div><ul><li>Home</li><li>News</li></ul></div>"
+    page = f"<html><body>{menu}<div><h1>Title</h1><p>Lead</p><div>{text}</div></div>{menu}</body></html>"
+    assert main_text.main_text(page).split("\n") == ["Title", "Lead", *lines]
+    assert main_text.main_text(page.replace("<h1>Title</h1>", "")).split("\n") == ["Lead", *lines]
+    # A last part of the article in another container than the rest.
+    ending = "<div><p>At the end, as always, there is one more paragraph, with some words, and more.</p></div>"
+    split = f"<html><body>{menu}<div><h1>Title</h1><div>{text}</div>{ending}</div>{menu}</body></html>"
+    assert main_text.main_text(split).split("\n") == ["Title", *lines, ending[8:-10]]
