@@ -17,6 +17,9 @@ from matchlake.sources.tables import table_path
 
 # Removed documents (one number each) up to which their list is sent to every task.
 BROADCAST_ROWS = 1_000_000
+# Documents that share 80 percent of their shingles are copies here.  16 sub-keys a side miss
+# a pair at 80 percent with a chance of about 2 in 100,000.
+NEAR_COPIES = near_duplicates.NearRules(percent=80, sub_keys=16)
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,7 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    dropped = stored(near_duplicates.near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("copy")).distinct(), "near-copies")
+    dropped = stored(near_duplicates.near_duplicates(docs, NEAR_COPIES).where("NOT kept").select(F.col("doc_id").alias("copy")).distinct(), "near-copies")
     if dropped.count() <= BROADCAST_ROWS:
         dropped = F.broadcast(dropped)
     return docs.join(dropped, docs["doc_id"] == dropped["copy"], "left_anti")
