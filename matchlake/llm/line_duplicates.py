@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.storage import stored
 
+# What separates words.
+WHITE_SPACE = " \t\n\v\f\r"
 # Letters by whose counts lines are told apart before they are compared.
 COUNTED = "etaoinsrhldcumgb"
 # Rows (of one number) up to which a list of lines is sent to every task.
@@ -25,7 +27,7 @@ BROADCAST_ROWS = 500_000
 @dataclass(frozen=True)
 class LineRules:
     """``edits``: insertions, deletions and changes that still make a repeat.  Lines of
-    fewer than ``least_chars`` characters are left alone."""
+    fewer than ``least_chars`` characters repeat only lines that equal them."""
 
     edits: int = 2
     least_chars: int = 20
@@ -79,7 +81,7 @@ def letters_apart(a: Column, b: Column) -> Column:
 
 def _lines(docs: DataFrame, key: str, text: str, rules: LineRules) -> DataFrame:
     split = docs.select(docs[key].alias("key"), F.xxhash64(docs[text]).alias("text_hash"), F.posexplode(F.split(docs[text], "\n", -1)).alias("number", "line"))
-    return split.withColumn("length", F.char_length("line")).where(F.col("length") >= rules.least_chars).withColumn("line_hash", F.xxhash64("line"))
+    return split.where(F.ltrim("line", F.lit(WHITE_SPACE)) != "").withColumns({"length": F.char_length("line"), "line_hash": F.xxhash64("line")})
 
 
 def _bounded(rows: DataFrame) -> DataFrame:
@@ -114,14 +116,17 @@ def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules(), key: st
     """Takes every line that repeats an earlier one out of ``text`` and lists it in ``dropped_lines``.
 
     Lines are ordered by ``key``, text and place.  The first of equal lines stays, unless
-    an earlier line lies within ``rules.edits`` edits of it.  ``dropped_lines`` holds the
+    an earlier line lies within ``rules.edits`` edits of it; lines without a word stay.  ``dropped_lines`` holds the
     numbers of the lines, from 0; it is empty for null texts, which stay null, and a
     column of that name is replaced.  Rows of equal key and text are one document.
     """
     lines = _lines(docs, key, text, rules)
     place = F.struct("key", "text_hash", "number")
+    # Short lines have no entries.  All arrays are made and then cut, as Spark shares common parts only of what it always computes.
+    entries = [keys(F.col("line"), F.col("length"), rules.edits) for keys in (segment_keys, probe_keys)]
+    segments, probes = (F.slice(keys, 1, F.when(F.col("length") >= rules.least_chars, 1_000).otherwise(0)) for keys in entries)
     distinct = stored(
-        lines.select("line_hash", place.alias("place"), segment_keys(F.col("line"), F.col("length"), rules.edits).alias("segments"), probe_keys(F.col("line"), F.col("length"), rules.edits).alias("probes"))
+        lines.select("line_hash", place.alias("place"), segments.alias("segments"), probes.alias("probes"))
         .groupBy("line_hash")
         .agg(F.min("place").alias("first"), F.count("*").alias("times"), F.first("segments").alias("segments"), F.first("probes").alias("probes")),
         "distinct-lines",

@@ -32,10 +32,9 @@ def test_drops_what_brute_force_drops(spark):
     for doc_id, text in docs:
         drops = []
         for number, line in enumerate(text.split("\n")):
-            if len(line) >= 20:
-                if any(distance(line, other) <= 2 for other in seen):
-                    drops.append(number)
-                seen.append(line)
+            if line in seen or len(line) >= 20 and any(len(other) >= 20 and distance(line, other) <= 2 for other in seen):
+                drops.append(number)
+            seen.append(line)
         want[doc_id] = drops
     got = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), LineRules()).collect()}
     assert {k: r.dropped_lines for k, r in got.items()} == want
@@ -43,6 +42,13 @@ def test_drops_what_brute_force_drops(spark):
         assert got[doc_id].text == "\n".join(line for n, line in enumerate(text.split("\n")) if n not in want[doc_id])
 
 
+def test_a_copy_leaves_no_short_lines(spark):
+    text = "Short one.\n\n - \nA line of more than twenty letters.\nYes.\n"
+    rows = [(1, text), (2, text), (3, "Yes!\nYes.\nShort ones.")]
+    got = {r.doc_id: (r.text, r.dropped_lines) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (text, []), 2: ("\n", [0, 2, 3, 4]), 3: ("Yes!\nShort ones.", [1])}
+
+
 def test_odd_rows(spark):
     line = "the same line of thirty letters"
     rows = [(1, None, 0), (2, "", 0), (None, line, 0), (4, line, 0), (4, line, 0), (5, "x" * 100_000 + "\n" + line, 0)]
