@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import byte_bpe, line_duplicates, main_text, mixing, near_duplicates, near_vectors, quality, secrets, sharding, token_files
+from matchlake.llm import byte_bpe, line_duplicates, main_text, mixing, near_duplicates, near_vectors, quality, secrets, sharding, token_files, top_products
 from matchlake.sources.tables import table_path, work_dir
 
 N_SHARDS = 24
@@ -77,6 +77,14 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     return near_vectors.near_vectors(_read(spark, root, "embeddings"))
 
 
+def closest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest inner products of every 50th embedding, in steps of 1/256, with all others."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    vectors = _read(spark, root, "embeddings").select("vec_id", F.when(finite, steps).alias("numbers"))
+    return top_products.top_products(vectors, F.col("vec_id") % 50 == 0)
+
+
 def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     pages = main_text.extract_main_text(_read(spark, root, "pages").select("page_id", "url", "html"))
