@@ -7,16 +7,18 @@ a reader sees.
 
 from __future__ import annotations
 
+import functools
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.jobs import common
 from matchlake.jobs.ingest import DEFAULT_RUN_TS
 from matchlake.jobs.marts import with_marts
 from matchlake.jobs.staging import DEDUP_ACCOUNTS_SQL
 from matchlake.operators import marts, staging
-from matchlake.plans import warehouse
+from matchlake.plans import refresh, warehouse
 from matchlake.sources import sinks
 from matchlake.sources.tables import DEFAULT_PATCH, read_table, work_dir
 
@@ -116,6 +118,18 @@ def build_core_marts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def refresh_marts_incrementally(spark: SparkSession, root: str) -> DataFrame:
+    """The win-rate mart, brought up to date by one run for each UTC calendar month of deliveries."""
+    day = lambda time: F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+    times = {"players_match": "last_update", "accounts": "last_updated", "leagues": "last_updated"}
+    rows = {t: read_table(spark, root, t).withColumn("month", F.trunc(day(F.col(time)), "month")) for t, time in times.items()}
+    months = functools.reduce(DataFrame.union, [df.select("month") for df in rows.values()]).distinct().orderBy("month").collect()
+    tables = refresh.open_win_rates(spark, work_dir(spark, "win-rates"))
+    for run in months:
+        refresh.refresh_win_rates(tables, *[df.where(F.col("month").eqNullSafe(F.lit(run.month))) for df in rows.values()])
+    return refresh.read_win_rates(tables, common.champions(spark, root))
+
+
 WRITE_SNAPSHOT_SQL = "SELECT *, TIMESTAMP '2023-06-01 00:00:00' AS run_ts FROM accounts"
 SAVE_TABLE_SQL = "SELECT * FROM leagues"
 PUBLISH_MODEL_SQL = DEDUP_ACCOUNTS_SQL

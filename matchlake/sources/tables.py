@@ -57,6 +57,16 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet below the shared checkpoint folder, and read back.
+
+    Later steps read the files, so a lost executor repeats no earlier step.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scan_catalog_parquet(spark: SparkSession, root: str, table: str, version: str = DEFAULT_PATCH) -> DataFrame:
     """A flat catalog table written partitioned by ``version``, pinned to one patch.
 
