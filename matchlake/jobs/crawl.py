@@ -12,41 +12,52 @@ from matchlake.functions.regions import REGION_GROUPS, match_region, region_grou
 from matchlake.jobs.ingest import DEFAULT_RUN_TS
 from matchlake.operators import accounts, flatten
 from matchlake.plans import ingest as ingest_plans
-from matchlake.sources.payloads import scan_payloads
+from matchlake.sources.payloads import PROFILE_RESPONSE_SCHEMA, scan_payloads
 from matchlake.sources.sinks import RUN_COLUMN, read_snapshots, write_snapshot
 from matchlake.sources.tables import read_table, table_path, work_dir
 
-PROFILE_COLUMNS = ["region", "id", "puuid", "name", "profileIconId", "revisionDate", "summonerLevel", "fetched_at"]
+PROFILE_COLUMNS = PROFILE_RESPONSE_SCHEMA.names
 
 
 def _ladders(spark: SparkSession, root: str) -> DataFrame:
     return scan_payloads(spark, table_path(root, "ladder_payloads"), "ladder")
 
 
+def _profiles(spark: SparkSession, root: str) -> DataFrame:
+    return scan_payloads(spark, table_path(root, "summoner_payloads"), "profile")
+
+
+def _mastery_lists(spark: SparkSession, root: str) -> DataFrame:
+    return scan_payloads(spark, table_path(root, "mastery_payloads"), "mastery")
+
+
+def _histories(spark: SparkSession, root: str) -> DataFrame:
+    return scan_payloads(spark, table_path(root, "history_payloads"), "history")
+
+
 def latest_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The last fetched profile of every player of a region."""
-    profiles = read_table(spark, root, "summoner_payloads").select(*PROFILE_COLUMNS)
-    return first_per_key(profiles, ["region", "id"], [desc("fetched_at"), *tie_break(PROFILE_COLUMNS[2:-1])])
+    return first_per_key(_profiles(spark, root), ["region", "id"], [desc("fetched_at"), *tie_break(PROFILE_COLUMNS[2:-1])])
 
 
 def build_accounts(spark: SparkSession, root: str, ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """One account row for every crawled player, with the ladder entry if there is one."""
-    return accounts.build_accounts(latest_profiles(spark, root), ingest_plans.ladder_tables(_ladders(spark, root), ts)["entries"], ts)
+    """One account row for every profile response, repeats kept, with the ladder entry if there is one."""
+    return accounts.build_accounts(_profiles(spark, root), ingest_plans.ladder_tables(_ladders(spark, root), ts)["entries"], ts)
 
 
 def build_mastery(spark: SparkSession, root: str) -> DataFrame:
     """Every fetched champion mastery with its player's name, NULL for players without a profile."""
-    return accounts.build_mastery(read_table(spark, root, "mastery_payloads"), latest_profiles(spark, root))
+    return accounts.build_mastery(_mastery_lists(spark, root), latest_profiles(spark, root))
 
 
 def explode_match_histories(spark: SparkSession, root: str) -> DataFrame:
     """Every match id of every fetched history, repeats kept."""
-    return flatten.explode_match_histories(read_table(spark, root, "history_payloads"))
+    return flatten.explode_match_histories(_histories(spark, root))
 
 
 def plan_match_crawl(spark: SparkSession, root: str) -> DataFrame:
     """Matches that histories name and no landed response holds, with the group to request them from."""
-    named = read_table(spark, root, "history_payloads").select("puuid", F.explode("match_ids").alias("match_id")).where(F.col("match_id").isNotNull())
+    named = _histories(spark, root).select("puuid", F.explode("match_ids").alias("match_id")).where(F.col("match_id").isNotNull())
     landed = read_table(spark, root, "match_payloads").select("match_id")
     missing = named.distinct().groupBy("match_id").agg(F.count("puuid").alias("players")).join(landed, "match_id", "left_anti")
     region = match_region("match_id")
@@ -75,10 +86,10 @@ def ingest_all_ranks(
     contracts = {t: read_table(spark, root, t).schema for t in ingest_plans.ALL_RANK_TABLES if t != "leagues"}
     profiles = latest_profiles(spark, root)
     owners = profiles.select("puuid", "region", F.col("id").alias("summonerId"))
-    histories = read_table(spark, root, "history_payloads").select("puuid", "match_ids").join(owners, "puuid")
+    histories = _histories(spark, root).select("puuid", "match_ids").join(owners, "puuid")
     matches = scan_payloads(spark, table_path(root, "match_payloads"), "match")
     return ingest_plans.ingest_all_ranks(
-        _ladders(spark, root), profiles, histories, matches, read_table(spark, root, "mastery_payloads"),
+        _ladders(spark, root), profiles, histories, matches, _mastery_lists(spark, root),
         work_dir(spark, "crawl-lake"), ts, contracts, account_limit, match_limit, seed,
     )
 

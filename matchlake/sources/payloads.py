@@ -125,11 +125,56 @@ MATCH_RESPONSE_SCHEMA = _struct(
     ("info", INFO_SCHEMA),
 )
 
-SCHEMAS = {"ladder": LADDER_RESPONSE_SCHEMA, "match": MATCH_RESPONSE_SCHEMA}
+# One player profile, with the region it was asked from.
+PROFILE_RESPONSE_SCHEMA = _struct(
+    ("region", StringType()),
+    ("id", StringType()),
+    ("puuid", StringType()),
+    ("name", StringType()),
+    ("profileIconId", IntegerType()),
+    ("revisionDate", LongType()),
+    ("summonerLevel", IntegerType()),
+    ("fetched_at", TimestampType()),
+)
+
+# The ids of a player's last matches.
+HISTORY_RESPONSE_SCHEMA = _struct(
+    ("region_group", StringType()),
+    ("puuid", StringType()),
+    ("fetched_at", TimestampType()),
+    ("match_ids", ArrayType(StringType())),
+)
+
+MASTERY_SCHEMA = _struct(
+    ("championId", LongType()),
+    ("championLevel", IntegerType()),
+    ("championPoints", LongType()),
+    ("lastPlayTime", LongType()),
+    ("championPointsSinceLastLevel", LongType()),
+    ("championPointsUntilNextLevel", LongType()),
+    ("chestGranted", BooleanType()),
+    ("tokensEarned", IntegerType()),
+)
+
+# A player's champions with the points on each.
+MASTERY_RESPONSE_SCHEMA = _struct(
+    ("region", StringType()),
+    ("summonerId", StringType()),
+    ("fetched_at", TimestampType()),
+    ("masteries", ArrayType(MASTERY_SCHEMA)),
+)
+
+SCHEMAS = {
+    "ladder": LADDER_RESPONSE_SCHEMA,
+    "match": MATCH_RESPONSE_SCHEMA,
+    "profile": PROFILE_RESPONSE_SCHEMA,
+    "history": HISTORY_RESPONSE_SCHEMA,
+    "mastery": MASTERY_RESPONSE_SCHEMA,
+}
 
 
 def scan_payloads(spark: SparkSession, path: str, kind: str, fmt: str = "parquet") -> DataFrame:
-    """Read landed responses of one kind (``ladder`` or ``match``) with their schema.
+    """Read landed responses of one kind (a key of ``SCHEMAS``) with their schema.
 
     ``fmt`` is ``parquet`` for landed tables or ``json`` for raw documents
     (one per line).  Folders named ``key=value`` add their values as columns.

@@ -15,19 +15,23 @@ from matchlake.sources import sinks
 from matchlake.sources.tables import read_table
 
 
-def test_every_crawled_player_has_an_account(spark, odd):
-    profiles = read_table(spark, odd, "summoner_payloads").select("region", "id", "name", "summonerLevel", "fetched_at").collect()
-    latest = {}
-    for p in sorted(profiles, key=lambda p: (p.fetched_at is not None, p.fetched_at)):
-        latest[p.region, p.id] = p
+def test_every_profile_response_gives_an_account(spark, odd):
+    profiles = read_table(spark, odd, "summoner_payloads").select("region", "id", "name", "summonerLevel").collect()
     entries = read_table(spark, odd, "ladder_payloads").select("region", F.explode("entries.summonerId").alias("id")).distinct()
     on_ladder = {(r.region, r.id) for r in entries.collect()}
     rows = crawl.build_accounts(spark, odd).collect()
-    got = sorted(str((r.region, r.name, r.wins is not None)) for r in rows)
-    want = sorted(str((region, p.name, region is not None and (region, key) in on_ladder)) for (region, key), p in latest.items())
+    got = sorted(str((r.region, r.name, r.summonerLevel, r.wins is not None)) for r in rows)
+    want = sorted(str((p.region, p.name, p.summonerLevel, p.region is not None and (p.region, p.id) in on_ladder)) for p in profiles)
     assert got == want
 
 
+def test_every_response_of_a_run_is_written(spark, sf001, odd):
+    for root in (sf001, odd):
+        written = {r.table_name: r.rows for r in crawl.ingest_player_payloads(spark, root).collect()}
+        masteries = read_table(spark, root, "mastery_payloads").agg(F.sum(F.greatest(F.size("masteries"), F.lit(0)))).first()[0]
+        assert written == {"accounts": read_table(spark, root, "summoner_payloads").count(), "champion_mastery": masteries}
+
+
 def test_masteries_carry_their_players_names(spark, odd):
     rows = crawl.build_mastery(spark, odd)
     masteries = read_table(spark, odd, "mastery_payloads").select("region", "summonerId", F.explode("masteries").alias("m"))
