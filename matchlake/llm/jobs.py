@@ -48,14 +48,14 @@ def encode_documents(spark: SparkSession, root: str, tokenizers: str | None = No
 def judge_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality figures of every document, and whether it is kept."""
     judged = quality.judge_documents(_read(spark, root, "documents").select("doc_id", "text"))
-    return judged.select("doc_id", *[F.col("verdict")[c].alias(c) for c in (*quality.FIGURES, "n_lost_words", "base_failed", "kept")])
+    return judged.select("doc_id", *[F.col("verdict")[c].alias(c) for c in (*quality.FIGURES, "base_failed", "kept", "n_lost_words")])
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix takes, beside its source's size and target."""
     mixed = mixing.mix_sources(_read(spark, root, "documents").select("doc_id", "source", "text"))
     taken: Column = F.col("size") * F.size("placements")
-    return mixed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
 
 
 def write_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

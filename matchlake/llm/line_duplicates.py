@@ -139,10 +139,10 @@ def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules(), key: st
     repeated = distinct.select("line_hash", "first", "times").join(later, F.col("line_hash") == F.col("late"), "left").where("times > 1 OR late IS NOT NULL")
     repeated = stored(repeated.select(F.col("line_hash").alias("of_line"), "first", F.col("late").isNotNull().alias("late")), "repeated-lines")
     again = lines.select("key", "text_hash", "number", "line_hash").join(repeated, F.col("line_hash") == F.col("of_line")).where(F.col("late") | (place != F.col("first")))
-    dropped = again.groupBy(F.col("key").alias("of_key"), F.col("text_hash").alias("of_text")).agg(F.sort_array(F.collect_set("number")).alias("dropped"))
+    dropped = again.groupBy(F.col("key").alias("__key"), F.col("text_hash").alias("__text")).agg(F.sort_array(F.collect_set("number")).alias("__dropped"))
 
-    joined = docs.drop("dropped_lines").join(dropped, docs[key].eqNullSafe(dropped["of_key"]) & (F.xxhash64(docs[text]) == dropped["of_text"]), "left")
-    left = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("dropped", i))
+    joined = docs.drop("dropped_lines").join(dropped, docs[key].eqNullSafe(dropped["__key"]) & (F.xxhash64(docs[text]) == dropped["__text"]), "left")
+    left = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("__dropped", i))
     return joined.withColumns(
-        {text: F.when(F.col("dropped").isNull(), F.col(text)).otherwise(F.array_join(left, "\n")), "dropped_lines": F.coalesce("dropped", F.array().cast("array<int>"))}
-    ).drop("dropped", "of_key", "of_text")
+        {text: F.when(F.col("__dropped").isNull(), F.col(text)).otherwise(F.array_join(left, "\n")), "dropped_lines": F.coalesce("__dropped", F.array().cast("array<int>"))}
+    ).drop("__dropped", "__key", "__text")

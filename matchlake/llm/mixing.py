@@ -126,12 +126,14 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan(), key: str = "doc_id",
     shard = F.size(F.filter("ends", lambda end: end <= F.col("at")))
     placed = dealt.groupBy("name", F.col("draw.block").alias("block")).agg(F.collect_list(F.struct(shard.alias("shard"), "draw.pass")).alias("draws"))
 
-    every = sized.join(F.broadcast(drawn.drop("drawn")), sized["__source"].eqNullSafe(drawn["name"]), "left").drop("name")
+    of_source = drawn.select(F.col("name").alias("__name"), "source_size", "target")
+    every = sized.join(of_source, sized["__source"].eqNullSafe(of_source["__name"]), "left").drop("__name")
+    placed = placed.select(*[F.col(c).alias(f"__{c}") for c in ("name", "draws")], F.col("block").alias("__in_block"))
     placed = F.broadcast(placed) if sum(counts.values()) <= BROADCAST_BLOCKS else placed
-    mixed = every.join(placed, every["__source"].eqNullSafe(placed["name"]) & (every["__block"] == placed["block"]), "left")
-    place = F.transform("draws", lambda d: F.struct(d["shard"].alias("shard"), F.xxhash64(F.col(key), F.col(text), d["pass"], F.lit(plan.seed)).alias("place")))
+    mixed = every.join(placed, every["__source"].eqNullSafe(placed["__name"]) & (every["__block"] == placed["__in_block"]), "left")
+    place = F.transform("__draws", lambda d: F.struct(d["shard"].alias("shard"), F.xxhash64(F.col(key), F.col(text), d["pass"], F.lit(plan.seed)).alias("place")))
     nowhere = F.array().cast("array<struct<shard:int,place:bigint>>")
-    return mixed.withColumn("placements", F.coalesce(place, nowhere)).drop("__source", "__block", "name", "block", "draws")
+    return mixed.withColumn("placements", F.coalesce(place, nowhere)).drop("__source", "__block", "__name", "__in_block", "__draws")
 
 
 def mixed_rows(mixed: DataFrame) -> DataFrame:
