@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,8 @@ class CapRules:
     from which a vector lies in the cap.
 
     A vector of 64 coordinates lies in about 50 filters.  Of the pairs at a cosine of
-    0.9 about 99 percent share one, of those at 0.95 more than 99.5 percent.  ``chunk``:
+    0.9 about 99 percent share one, of those at 0.95 more than 99.5 percent.  For shorter
+    vectors there are fewer and wider caps, see :func:`fitted`.  ``chunk``:
     members of one filter that are compared in one task; a fuller filter is dealt to several.
     """
 
@@ -53,6 +54,42 @@ def _codes(length: int, rules: CapRules) -> list[tuple[np.ndarray, np.ndarray, n
     return codes
 
 
+# Coordinates from which the rules hold as they are, filters that a vector lies in, and the
+# share of linked pairs that must share one.
+LONG, MEMBERSHIPS, RECALL = 64, 50, 0.99
+
+
+@functools.lru_cache(maxsize=64)
+def fitted(length: int, rules: CapRules) -> CapRules:
+    """``rules`` for vectors of fewer than ``LONG`` coordinates.
+
+    In few coordinates caps as narrow as those of long vectors rarely hold both vectors of a
+    pair.  Code words are halved, and the caps widened so that a vector lies in as many of
+    them as before, until made-up pairs at the least cosine share one often enough.
+    """
+    if length >= LONG or length < 2:
+        return rules
+    rng = np.random.default_rng(rules.seed)
+    one, other = rng.standard_normal((2, 400, length))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    pairs = [one, rules.cosine * one + np.sqrt(1 - rules.cosine**2) * other]
+    # A few coordinates have few directions that are apart.
+    words = min(rules.code_words, 1 << length)
+    while True:
+        narrow = replace(rules, code_words=words)
+        rotation, words_a, words_b = _codes(length, narrow)[0]
+        turned = one[:16] @ rotation
+        products = ((turned[:, : length // 2] @ words_a)[:, :, None] + (turned[:, length // 2 :] @ words_b)[:, None]).reshape(-1)
+        rank = min(len(products) - 1, MEMBERSHIPS * 16 // rules.codes)
+        narrow = replace(narrow, height=float(-np.partition(-products, rank)[rank] / np.sqrt(2 / length)))
+        shared = [len(np.intersect1d(a, b)) > 0 for a, b in zip(*[caps(side, narrow) for side in pairs], strict=True)]
+        if np.mean(shared) >= RECALL or words <= 4:
+            return narrow
+        words //= 2
+
+
 def caps(units: np.ndarray, rules: CapRules) -> list[np.ndarray]:
     """The filters of each vector of length 1 (rows of ``units``)."""
     length = units.shape[1]
@@ -123,7 +160,7 @@ def near_vectors(table: DataFrame, rules: CapRules = CapRules(), key: str = "vec
             for length in {len(d) for d in data}:
                 at = [i for i, d in enumerate(data) if len(d) == length]
                 for some in (at[i : i + 512] for i in range(0, len(at), 512)):
-                    found = caps(_units([data[i] for i in some], kind), rules)
+                    found = caps(_units([data[i] for i in some], kind), fitted(length // np.dtype(kind).itemsize, rules))
                     times = [len(f) for f in found]
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.repeat(ids[some], times))], schema=MEMBER)
 

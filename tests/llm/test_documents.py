@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -106,6 +107,20 @@ def test_near_vectors_equal_brute_force(spark):
     assert all((got[k].n_links, got[k].component_id, got[k].kept) == (0, k, True) for k in range(100, 105))
 
 
+@pytest.mark.parametrize("length", [2, 4, 8, 16, 32, 64])
+def test_close_vectors_of_any_length_share_a_cap(length):
+    rng = np.random.default_rng(length)
+    base = rng.standard_normal((2000, length))
+    near = base + rng.uniform(0.1, 0.5, (2000, 1)) * np.linalg.norm(base, axis=1, keepdims=True) / np.sqrt(length) * rng.standard_normal((2000, length))
+    a, b = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (base, near))
+    linked = (a * b).sum(axis=1) >= 0.9
+    rules = near_vectors.fitted(length, near_vectors.CapRules())
+    found = [near_vectors.caps(v[linked], rules) for v in (a, b)]
+    assert linked.sum() > 500
+    assert np.mean([len(np.intersect1d(x, y)) > 0 for x, y in zip(*found, strict=True)]) >= 0.98
+    assert np.mean([len(x) for x in found[0]]) < 150
+
+
 def test_text_figures():
     text = "a b c a b c\na b c a b c\n\n# $x |\x0b<y>  é"
     figures = quality.text_figures(text)
@@ -191,3 +206,30 @@ def test_main_text_without_an_article_element_is_whole():
     ending = "<div><p>At the end, as always, there is one more paragraph, with some words, and more.</p></div>"
     split = f"<html><body>{menu}<div><h1>Title</h1><div>{text}</div>{ending}</div>{menu}</body></html>"
     assert main_text.main_text(split).split("\n") == ["Title", *lines, ending[8:-10]]
+
+
+SENTENCES = [f"Sentence {i}, which has some words, commas, and a full stop at its end." for i in range(12)]
+PROSE = "".join(f"<p>{s}</p>" for s in SENTENCES)
+
+
+def test_main_text_keeps_elements_that_only_sound_like_furniture():
+    parts = [("h2 id='social-life'", "Social life"), ("section id='related-work'", "Related work is here."), ("p class='share-price'", "The price."), ("div class='popup-books'", "Books.")]
+    inside = "".join(f"<{tag}>{text}</{tag.split()[0]}>" for tag, text in parts)
+    furniture = "".join(f"<div class='{name}'>Away, with this.</div>" for name in ("related-posts", "comment-list", "shareButtons", "x ad"))
+    page = f"<html><body><article>{PROSE}{inside}{furniture}</article></body></html>"
+    assert main_text.main_text(page).split("\n") == [*SENTENCES, *(text for _, text in parts)]
+
+
+def test_ratios_overrule_names_and_choose_the_text(monkeypatch):
+    menu = "<div><table><tr><td>Home</td><td>News</td></tr></table></div>"
+    page = f"<html><body>{menu}<div class='popup'><div>{PROSE}</div></div>{menu}</body></html>"
+    assert main_text.main_text(page).split("\n") == SENTENCES
+    monkeypatch.setattr(main_text, "content_weights", lambda blocks: np.array([b.tag == "td" for b in blocks], float))
+    assert "Home" in main_text.main_text(page)
+
+
+def test_main_text_of_long_pages_is_read_in_one_go():
+    for html in ("<div>x. " * 20_000, "<div " * 100_000, "<p><b>a, b." * 20_000, "<article>x " * 20_000, "</b>" * 100_000 + "x"):
+        started = time.process_time()
+        assert main_text.main_text(html)
+        assert time.process_time() - started < 10
