@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck, sorted_rows
@@ -78,6 +79,20 @@ def test_new_snapshots_are_seen(spark, sf0001):
 def test_a_forgotten_table_can_be_saved_again(spark, sf0001):
     leagues = read_table(spark, sf0001, "leagues")
     sinks.save_table(leagues, "kept_leagues", ["tier"])
-    # A new process with its own catalog finds the folder, but no table.
-    spark.sql("DROP TABLE kept_leagues")
+    # A new process with its own catalog finds the files, but no table.
+    spark.sql("DROP VIEW kept_leagues")
     assert sinks.save_table(leagues, "kept_leagues", ["tier"]).count() == leagues.count()
+
+
+def test_a_saved_table_can_always_be_read(spark):
+    spark.range(2).write.saveAsTable("numbered")
+    before = sinks.save_table(spark.range(3), "numbered")
+    with pytest.raises(Exception, match="no such row"):
+        sinks.save_table(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("no such row"))).alias("id")), "numbered")
+    assert spark.table("numbered").count() == 3
+    assert sinks.save_table(spark.range(4).withColumn("more", F.lit(1)), "numbered").columns == ["id", "more"]
+    assert before.count() == 3
+    sinks.save_table(spark.range(5), "numbered")
+    versions = [t.name for t in spark.catalog.listTables() if t.name.startswith("numbered__")]
+    # The table that had the name first, the current version and the one before it.
+    assert sorted(spark.table(v).count() for v in versions) == [2, 4, 5]

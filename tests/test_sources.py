@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from matchlake.sources import csv_lake
 from matchlake.sources.csv_lake import parquet_to_csv, scan_csv_lake
 from matchlake.sources.payloads import scan_payloads
 from matchlake.sources.tables import read_table, scan_catalog_parquet, table_path
@@ -72,6 +73,23 @@ def test_csv_columns_are_matched_by_header_and_texts_stay_whole(spark, tmp_path)
     ]
 
 
+def test_several_tasks_read_one_file_with_line_breaks_in_texts(spark, tmp_path):
+    rows = [(i, f'{i}, "said"\n' * (i % 7) + "\n\nend\\ " * (i % 50 == 0) * 90, None if i % 3 else "") for i in range(2000)]
+    table = spark.createDataFrame(rows, "id int, note string, rest string")
+    table.coalesce(1).write.options(header=True, **csv_lake.CSV_FORMAT).csv(str(tmp_path / "notes"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("16k", "1k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            spark.conf.set("spark.sql.files.openCostInBytes", "0")
+            got = scan_csv_lake(spark, str(tmp_path), "notes")
+            assert got.select(F.spark_partition_id()).distinct().count() > 3
+            assert sorted((int(r.id), r.note, r.rest) for r in got.collect()) == sorted(rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_parquet_files_of_one_folder_may_differ(spark, tmp_path):
     src = str(tmp_path / "t")
     spark.createDataFrame([("two\nlines", 1)], "name string, x int").write.parquet(src)
