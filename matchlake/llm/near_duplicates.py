@@ -26,8 +26,6 @@ from matchlake.llm.components import connected_components, lowest_reachable
 from matchlake.llm.storage import stored
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-# Random orders that decide which member of a bucket the others are compared with.
-ORDERS = 8
 # Rows (of three numbers) up to which a list of documents is sent to every task.
 BROADCAST_ROWS = 200_000
 
@@ -38,12 +36,15 @@ class NearRules:
 
     With 12 sub-keys of 3 minhashes on either side, a pair at 85 percent is missed with
     a chance of about 2 in 100,000, a pair at 90 percent with one below 1 in a million.
+    ``orders``: random orders that decide which member of a bucket the others are compared
+    with first.  They steer how many links a large group has, not which documents it holds.
     """
 
     words: int = 5
     percent: int = 85
     sub_keys: int = 12
     minhashes: int = 3
+    orders: int = 8
     seed: int = 23
 
 
@@ -177,7 +178,7 @@ def near_duplicates(docs: DataFrame, rules: NearRules = NearRules(), key: str =
     buckets = stored(_buckets(sets, rules), "buckets")
 
     # Each bucket's hub: its first member in one of a few random orders.
-    hub = F.struct(F.xxhash64("set_id", F.pmod("bucket", F.lit(ORDERS))).alias("order"), "set_id", "n_shingles")
+    hub = F.struct(F.xxhash64("set_id", F.pmod("bucket", F.lit(rules.orders))).alias("order"), "set_id", "n_shingles")
     hubs = buckets.groupBy("bucket").agg(F.min(hub).alias("hub"), F.count("*").alias("members")).where("members > 1")
     spokes = buckets.join(hubs, "bucket").select(F.col("hub.set_id").alias("set_a"), F.col("hub.n_shingles").alias("n_a"), F.col("set_id").alias("set_b"), F.col("n_shingles").alias("n_b"))
     compared = stored(_pairs(spokes, rules), "compared-pairs")
