@@ -20,6 +20,9 @@ BROADCAST_ROWS = 500_000
 # Documents that share 80 percent of their shingles are copies here.  16 sub-keys a side miss
 # a pair at 80 percent with a chance of about 2 in 100,000.
 NEAR_COPIES = near_duplicates.NearRules(percent=80, sub_keys=16)
+# Whole tables hold larger groups of copies than what is left of them.  8 sub-keys of 2 minhashes
+# give each a quarter of the table keys; they miss a pair at 80 percent in 6 of 10,000 cases.
+FIRST_COPIES = near_duplicates.NearRules(percent=80, sub_keys=8, minhashes=2, orders=3)
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def _copies_at_first(docs: DataFrame, originals: DataFrame) -> DataFrame:
     Copies lose the lines they share with the first of them, so what is left no longer looks
     alike.  Only texts all of whose lines are in the original of the same id are compared by it.
     """
-    groups = stored(near_duplicates.near_duplicates(_identified(originals), NEAR_COPIES, key="row"), "first-groups")
+    groups = stored(near_duplicates.near_duplicates(_identified(originals), FIRST_COPIES, key="row"), "first-groups")
     shared = groups.where("NOT kept").select("component_id").distinct()
     members = groups.join(shared, "component_id", "left_semi").select("row", F.col("component_id").alias("group")).distinct()
     texts = _identified(originals).join(members, "row").select(F.col("row.doc_id").alias("of_id"), F.split("text", "\n").alias("lines"), "group").distinct()
