@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.jobs import common
 from matchlake.jobs.marts import with_marts
-from matchlake.operators import champions, staging
+from matchlake.operators import champions, patches, staging
 from matchlake.operators.staging import ITEM_SLOTS, PLAYER_MART_COLUMNS
 from matchlake.sources.tables import read_table
 
@@ -32,6 +32,17 @@ def champion_trend_by_patch(spark: SparkSession, root: str) -> DataFrame:
     return champions.champion_trend_by_patch(players, common.staged_teams(spark, root), matches, common.champions(spark, root))
 
 
+def core_build_win_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often each champion wins with each core of three completed items."""
+    players = common.staged_players(spark, root, ["championId", "win", *ITEM_SLOTS])
+    return champions.core_build_win_rates(players, common.champions(spark, root), common.items(spark, root))
+
+
+def patch_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers of champions and items that differ from the patch before."""
+    return patches.patch_changes(read_table(spark, root, "champion_info"), read_table(spark, root, "item_info"))
+
+
 CHAMPION_PAIR_WIN_RATES_SQL = with_marts(
     """
 SELECT a.id, b.id AS other_id, CASE WHEN a.teamId = b.teamId THEN 'ally' ELSE 'enemy' END AS relation, count(*) AS games,
@@ -94,3 +105,48 @@ patches AS (
   WHERE regexp_matches(gameVersion, '^[0-9]+[.][0-9]+([.]|$)'))
 """,
 )
+
+CORE_BUILD_WIN_RATES_SQL = with_marts(
+    """
+SELECT a.id, a.item AS item_1, b.item AS item_2, c.item AS item_3, count(*) AS games, count(*) FILTER (WHERE a.win) AS wins,
+  count(*) FILTER (WHERE a.win) * 100 / count(*) AS win_rate
+FROM held a JOIN held b ON a.participant = b.participant AND a.item < b.item JOIN held c ON b.participant = c.participant AND b.item < c.item
+GROUP BY ALL
+""",
+    f"""
+numbered AS (SELECT *, row_number() OVER () AS participant FROM dedup_players),
+held AS (
+  SELECT DISTINCT s.participant, c.id, s.win, s.item
+  FROM (SELECT participant, championId, win, unnest([{", ".join(ITEM_SLOTS)}]) AS item FROM numbered) s
+  JOIN champions c ON c.key = s.championId JOIN items i ON i.id = s.item WHERE i.depth >= 3 AND i.id <> 0)
+""",
+)
+
+
+def _changes_sql(kind: str, table: str, key: str, fields: list[str]) -> tuple[str, str]:
+    """Changes of one catalog table, by looking up every entry in the version before: the statement and its tables."""
+    values = ", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in fields)
+    return f"""
+SELECT '{kind}' AS kind, coalesce(n.id, o.id) AS id, coalesce(n.version, o.next) AS version, coalesce(n.field, o.field) AS field,
+  coalesce(n.previous, o.version) AS previous_version, coalesce(n.name, o.name) AS name, o.value AS old_value, n.value AS new_value
+FROM (SELECT * FROM {kind}_values WHERE previous IS NOT NULL) n
+FULL JOIN (SELECT * FROM {kind}_values WHERE next IS NOT NULL) o ON o.id = n.id AND o.field = n.field AND o.next = n.version
+WHERE o.value IS DISTINCT FROM n.value
+""", f"""
+{kind}_order AS (
+  SELECT version, lag(version) OVER w AS previous, lead(version) OVER w AS next FROM (SELECT DISTINCT version FROM {table})
+  WINDOW w AS (ORDER BY CAST(string_split(version, '.') AS INTEGER[]))),
+{kind}_values AS (
+  SELECT id, version, previous, next, name, field, value FROM (
+    SELECT {key} AS id, version, previous, next, name, unnest([{", ".join(f"'{f}'" for f in fields)}]) AS field, unnest([{", ".join(fields)}]) AS value
+    FROM (SELECT DISTINCT {key}, version, name, {values} FROM {table}) JOIN {kind}_order USING (version)))"""
+
+
+_STATS = ["hp", "mp", "movespeed", "armor", "spellblock", "attackrange", "hpregen", "mpregen", "crit", "attackdamage", "attackspeed"]
+_CHAMPION_FIELDS = ["attack_stat", "defense_stat", "magic_stat", "difficulty_stat", *[f"base_{s}" for s in _STATS], *[f"{s}perlevel" for s in _STATS]]
+_ITEM_FIELDS = [
+    "baseGold", "sellGold", "totalGold", "depth", "itemRuneTier", "maximumStacks",
+    "stat_FlatHealth", "stat_FlatAttack", "stat_FlatMagic", "stat_FlatArmor", "stat_PercentSpeed", "stat_PercentCrit",
+]
+_PARTS = [_changes_sql("champion", "champion_info", "key", _CHAMPION_FIELDS), _changes_sql("item", "item_info", "id", _ITEM_FIELDS)]
+PATCH_CHANGES_SQL = "WITH " + ",".join(ctes for _, ctes in _PARTS) + "UNION ALL".join(select for select, _ in _PARTS)

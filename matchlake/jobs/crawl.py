@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.keys import desc, first_per_key, tie_break
 from matchlake.functions.regions import REGION_GROUPS, match_region, region_group
-from matchlake.jobs.ingest import DEFAULT_RUN_TS
+from matchlake.jobs import common
+from matchlake.jobs.ingest import DEFAULT_RUN_TS, FLATTEN_MATCH_TEAMS_SQL
+from matchlake.jobs.measures import PICK_BAN_RATES_BY_RANK_SQL
 from matchlake.operators import accounts, flatten
+from matchlake.operators.staging import PLAYER_MART_COLUMNS
+from matchlake.plans import dashboard
 from matchlake.plans import ingest as ingest_plans
 from matchlake.sources.payloads import PROFILE_RESPONSE_SCHEMA, scan_payloads
 from matchlake.sources.sinks import RUN_COLUMN, read_snapshots, write_snapshot
@@ -94,6 +98,12 @@ def ingest_all_ranks(
     )
 
 
+def refresh_dashboard_from_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Pick and ban rates per rank, straight from all match, ladder and profile responses."""
+    matches = scan_payloads(spark, table_path(root, "match_payloads"), "match")
+    return dashboard.refresh_dashboard(matches, _ladders(spark, root), _profiles(spark, root), common.champions(spark, root), work_dir(spark, "dashboard-lake"))
+
+
 EXPLODE_MATCH_HISTORIES_SQL = "SELECT unnest(match_ids) AS match_id FROM history_payloads"
 
 _GROUPS_SQL = ", ".join(f"('{r}', '{group}')" for group, regions in REGION_GROUPS.items() for r in regions)
@@ -105,3 +115,24 @@ SELECT match_id, lower(split_part(match_id, '_', 1)) AS region, any_value(region
 FROM named LEFT JOIN routes ON region = lower(split_part(match_id, '_', 1))
 WHERE match_id IS NOT NULL AND match_id NOT IN (SELECT match_id FROM match_payloads) GROUP BY match_id
 """
+
+_REST_OF_PLAYERS = ", ".join(f"NULL AS {c}" for c in PLAYER_MART_COLUMNS if c != "championId")
+REFRESH_DASHBOARD_SQL = f"""
+WITH players_match AS (
+  SELECT matchId, p.summonerName AS summonerName, p.championId AS championId, {_REST_OF_PLAYERS}, last_update
+  FROM (SELECT metadata.matchId AS matchId, fetched_at AS last_update, unnest(info.participants) AS p FROM match_payloads)),
+teams_match AS ({FLATTEN_MATCH_TEAMS_SQL}),
+listed AS (
+  SELECT page IS NULL AS apex, leagueId, region, queue, tier, fetched_at, unnest(entries) AS e, generate_subscripts(entries, 1) AS place,
+    row_number() OVER () AS response FROM ladder_payloads),
+leagues AS (
+  SELECT leagueId, region, queue, tier, 'I' AS division, fetched_at AS last_updated FROM listed WHERE apex
+  UNION ALL
+  SELECT e.leagueId, region, queue, e.tier, e.rank, fetched_at FROM (
+    SELECT * FROM listed WHERE NOT apex QUALIFY row_number() OVER (PARTITION BY response, e.leagueId ORDER BY place) = 1)),
+accounts AS (
+  SELECT CASE WHEN l.apex THEN l.leagueId ELSE l.e.leagueId END AS leagueId, s.name, s.region, s.summonerLevel, l.e.leaguePoints AS leaguePoints,
+    l.e.wins AS wins, l.e.losses AS losses, s.fetched_at AS last_updated
+  FROM summoner_payloads s LEFT JOIN listed l ON l.e.summonerId = s.id AND l.region = s.region),
+{PICK_BAN_RATES_BY_RANK_SQL.removeprefix("WITH ")}
+"""

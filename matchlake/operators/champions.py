@@ -49,6 +49,24 @@ def champion_pair_win_rates(players: DataFrame, champions: DataFrame) -> DataFra
     return counted.withColumn("win_rate", _rate("wins", "games"))
 
 
+def core_build_win_rates(players: DataFrame, champions: DataFrame, items: DataFrame) -> DataFrame:
+    """Games and wins of each champion with every three completed items that were held together.
+
+    The completed items are few, so a participant's slots are compared with all of them in
+    place; up to 35 cores of a row are counted within their task before the shuffle.
+    """
+    completed = items.where((F.col("depth") >= COMPLETED_DEPTH) & (F.col("id") != 0)).agg(F.collect_set("id")).scalar()
+    held = F.sort_array(F.array_intersect(F.array(*ITEM_SLOTS), completed))
+    catalog = champions.select(F.col("key").alias("championId"), "id")
+    builds = players.join(catalog, "championId").select("id", "win", held.alias("later")).where(F.size("later") >= 3)
+    later = F.slice("later", F.col("place") + 2, F.size("later")).alias("later")
+    ones = builds.select("id", "win", "later", F.posexplode("later").alias("place", "item_1")).select("id", "win", "item_1", later)
+    twos = ones.select("id", "win", "item_1", "later", F.posexplode("later").alias("place", "item_2")).select("id", "win", "item_1", "item_2", later)
+    cores = twos.select("id", "win", "item_1", "item_2", F.explode("later").alias("item_3"))
+    counted = cores.groupBy("id", "item_1", "item_2", "item_3").agg(F.count("*").alias("games"), F.count_if("win").alias("wins"))
+    return counted.withColumn("win_rate", _rate("wins", "games"))
+
+
 def _results(players: DataFrame, champions: DataFrame, *columns: str) -> DataFrame:
     """Participants of catalog champions as events of the type 'game'."""
     catalog = champions.select(F.col("key").alias("championId"), "id")

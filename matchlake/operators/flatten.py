@@ -2,8 +2,9 @@
 
 Every flattener is a column expression over the nested response: arrays are
 exploded or searched with higher-order functions inside the row, so no
-flattener shuffles.  ``ts`` is the run's ingestion time, stamped on every
-row as ``last_updated`` or ``last_update``.
+flattener shuffles.  ``ts`` is the run's ingestion time, or a column of the
+response such as its fetch time; every row has it as ``last_updated`` or
+``last_update``.
 """
 
 from __future__ import annotations
@@ -104,18 +105,18 @@ def flatten_apex_leagues(docs: DataFrame, ts: datetime | Column) -> DataFrame:
 
 def flatten_apex_entries(docs: DataFrame, ts: datetime | Column) -> DataFrame:
     """One row per entry of each apex document, with the document's league id."""
-    rows = apex_documents(docs).select("leagueId", "region", F.explode("entries").alias("e"))
-    return rows.select("leagueId", "region", *[F.col(f"e.{f}").alias(f) for f in ENTRY_FIELDS], _ts(ts).alias("last_updated"))
+    rows = apex_documents(docs).select("leagueId", "region", F.explode("entries").alias("e"), _ts(ts).alias("last_updated"))
+    return rows.select("leagueId", "region", *[F.col(f"e.{f}").alias(f) for f in ENTRY_FIELDS], "last_updated")
 
 
 def flatten_paged_entries(pages: DataFrame, ts: datetime | Column, max_page: int | None = None) -> DataFrame:
     """One row per entry of each paged response; an empty page adds nothing."""
-    rows = paged_responses(pages, max_page).select("region", F.explode("entries").alias("e"))
+    rows = paged_responses(pages, max_page).select("region", F.explode("entries").alias("e"), _ts(ts).alias("last_updated"))
     return rows.select(
         F.col("e.leagueId").alias("leagueId"),
         "region",
         *[F.col(f"e.{f}").alias(f) for f in ENTRY_FIELDS],
-        _ts(ts).alias("last_updated"),
+        "last_updated",
     )
 
 
@@ -130,7 +131,7 @@ def flatten_paged_leagues(pages: DataFrame, ts: datetime | Column, max_page: int
         F.array_distinct(F.transform("entries", lambda e: e["leagueId"])),
         lambda lid: F.get(F.filter("entries", lambda e: e["leagueId"].eqNullSafe(lid)), 0),
     )
-    rows = paged_responses(pages, max_page).select("region", "queue", F.explode(firsts).alias("e"))
+    rows = paged_responses(pages, max_page).select("region", "queue", F.explode(firsts).alias("e"), _ts(ts).alias("last_updated"))
     return rows.select(
         F.col("e.leagueId").alias("leagueId"),
         "region",
@@ -138,7 +139,7 @@ def flatten_paged_leagues(pages: DataFrame, ts: datetime | Column, max_page: int
         F.col("e.tier").alias("tier"),
         F.col("e.rank").alias("division"),
         F.lit(None).cast("string").alias("name"),
-        _ts(ts).alias("last_updated"),
+        "last_updated",
     )
 
 
@@ -180,7 +181,7 @@ def flatten_match_players(matches: DataFrame, ts: datetime | Column) -> DataFram
     """
     part_type = matches.schema["info"].dataType["participants"].dataType.elementType
     scalars = [f.name for f in part_type.fields if f.name not in ("challenges", "perks")]
-    rows = matches.select(F.col("metadata.matchId").alias("matchId"), F.explode("info.participants").alias("p"))
+    rows = matches.select(F.col("metadata.matchId").alias("matchId"), F.explode("info.participants").alias("p"), _ts(ts).alias("last_update"))
     perks = F.col("p.perks")
     cols = [F.col("matchId")] + [F.col(f"p.{f}").alias(f) for f in scalars]
     cols += [perks["statPerks"][k].alias(f"statPerks_{k}") for k in ("defense", "flex", "offense")]
@@ -190,7 +191,7 @@ def flatten_match_players(matches: DataFrame, ts: datetime | Column) -> DataFram
         for i in range(count):
             sel = F.get(style["selections"], i)
             cols += [sel[src].alias(f"{description}_{i}_{name}") for name, src in PERK_SELECTION_FIELDS]
-    cols.append(_ts(ts).alias("last_update"))
+    cols.append(F.col("last_update"))
     return rows.select(*cols)
 
 
@@ -234,13 +235,13 @@ def flatten_match_challenges(matches: DataFrame, ts: datetime | Column) -> DataF
 
     An empty map gives a row of NULL metrics; an absent map gives no row.
     """
-    rows = matches.select(F.col("metadata.matchId").alias("matchId"), F.explode("info.participants").alias("p"))
+    rows = matches.select(F.col("metadata.matchId").alias("matchId"), F.explode("info.participants").alias("p"), _ts(ts).alias("last_update"))
     rows = rows.where(F.col("p.challenges").isNotNull())
     ch = F.col("p.challenges")
     metrics = [
         F.try_element_at(ch, F.lit(CHALLENGE_KEY_RENAMES.get(m, m))).cast("double").alias(m) for m in CHALLENGE_METRICS
     ]
-    return rows.select(F.col("p.summonerName").alias("summonerName"), "matchId", _ts(ts).alias("last_update"), *metrics)
+    return rows.select(F.col("p.summonerName").alias("summonerName"), "matchId", "last_update", *metrics)
 
 
 def explode_match_histories(histories: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
 from matchlake.jobs import champions as champion_jobs
-from matchlake.operators import champions
+from matchlake.operators import champions, patches
 
 CASES = [
     (champion_jobs.champion_pair_win_rates, champion_jobs.CHAMPION_PAIR_WIN_RATES_SQL),
     (champion_jobs.champion_scorecard, champion_jobs.CHAMPION_SCORECARD_SQL),
     (champion_jobs.champion_trend_by_patch, champion_jobs.CHAMPION_TREND_BY_PATCH_SQL),
+    (champion_jobs.core_build_win_rates, champion_jobs.CORE_BUILD_WIN_RATES_SQL),
+    (champion_jobs.patch_changes, champion_jobs.PATCH_CHANGES_SQL),
 ]
 CATALOG = "VALUES (1, 'Ann'), (2, 'Bo'), (3, 'Cy') AS t(key, id)"
 
@@ -58,3 +60,29 @@ def test_an_empty_lake_has_cards_without_matches(spark, odd):
     ranks = spark.createDataFrame([], "matchId string, tier string, division string")
     cards = champions.champion_scorecard(none, common.staged_teams(spark, odd), ranks, common.champions(spark, odd), common.items(spark, odd), common.runes(spark, odd))
     assert {(r.tier, r.matches, r.picks, r.bans, r.pick_rate, r.win_rate, r.top_item) for r in cards.collect()} == {("ALL", 0, 0, 0, None, None, None)}
+
+
+def test_cores_ignore_slot_order_and_repeated_items(spark):
+    catalog = spark.sql(f"SELECT * FROM {CATALOG}")
+    items = spark.createDataFrame([(0, 3), (1, 3), (2, 3), (3, 4), (4, 3), (5, 2), (6, None)], "id int, depth int")
+    slots = ", ".join(f"item{k} int" for k in range(7))
+    rows = [(1, True, 3, 0, 1, 2, 2, 5, 6), (1, None, 1, 2, 3, 4, 0, 0, None), (1, True, 1, 2, 2, 1, 5, 0, 99), (9, True, 1, 2, 3, 4, 0, 0, 0)]
+    players = spark.createDataFrame(rows, f"championId int, win boolean, {slots}")
+    got = {tuple(r)[1:6] for r in champions.core_build_win_rates(players, catalog, items).collect()}
+    assert got == {(1, 2, 3, 2, 1), (1, 2, 4, 1, 0), (1, 3, 4, 1, 0), (2, 3, 4, 1, 0)}
+    assert champions.core_build_win_rates(players, catalog, items.limit(0)).isEmpty()
+
+
+def test_patch_changes_follow_the_order_of_versions(spark):
+    champs = spark.createDataFrame(
+        [("13.10.1", 1, "Ann", 5.0, None), ("13.9.1", 1, "Anne", 4.0, None), ("13.8.1", 1, "Ann", 4.0, 1), ("13.9.1", 2, "Bo", 7.0, None), ("13.9.1", 2, "Bo", 7.0, None)],
+        "version string, key int, name string, hp double, armor int",
+    )
+    items = spark.createDataFrame([("13.8.1", 7, "Bow", 3, 300)], "version string, id int, name string, specialRecipe int, gold int")
+    got = {tuple(r) for r in patches.patch_changes(champs, items).collect()}
+    assert got == {
+        ("champion", 1, "13.9.1", "armor", "13.8.1", "Anne", 1.0, None),
+        ("champion", 2, "13.9.1", "hp", "13.8.1", "Bo", None, 7.0),
+        ("champion", 1, "13.10.1", "hp", "13.9.1", "Ann", 4.0, 5.0),
+        ("champion", 2, "13.10.1", "hp", "13.9.1", "Bo", 7.0, None),
+    }

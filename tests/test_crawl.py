@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duck, sorted_rows
 from matchlake.jobs import crawl, staging
 from matchlake.operators.staging import ACCOUNT_COLUMNS, dedup_accounts, latest_account_rows
+from matchlake.plans import dashboard
 from matchlake.plans.upsert import merge_latest
 from matchlake.sources import sinks
 from matchlake.sources.tables import read_table
@@ -46,6 +47,20 @@ def test_histories(spark, odd):
     assert_same_rows(crawl.explode_match_histories(spark, odd), duck(odd), crawl.EXPLODE_MATCH_HISTORIES_SQL)
 
 
+def test_dashboard_from_responses(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert_same_rows(crawl.refresh_dashboard_from_responses(spark, root), duck(root), crawl.REFRESH_DASHBOARD_SQL)
+
+
+def test_dashboard_lake_holds_no_player_ids(spark, sf0001, tmp_path):
+    tables = [read_table(spark, sf0001, name) for name in ("match_payloads", "ladder_payloads", "summoner_payloads", "champion_info")]
+    rates = dashboard.refresh_dashboard(*tables, str(tmp_path))
+    stored = {name: set(spark.read.parquet(str(tmp_path / name)).columns) for name in os.listdir(tmp_path)}
+    assert set(stored) == {"players_match", "teams_match", "leagues", "accounts"}
+    assert not any(columns & {"puuid", "summonerId", "id"} for columns in stored.values())
+    assert not rates.isEmpty()
+
+
 def test_limits_hold_per_rank(spark, sf0001):
     free = {r.table_name: r.rows for r in crawl.ingest_all_ranks(spark, sf0001).collect()}
     few = {r.table_name: r.rows for r in crawl.ingest_all_ranks(spark, sf0001, account_limit=1, match_limit=1).collect()}
