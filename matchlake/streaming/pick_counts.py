@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchlake.streaming.participants import earliest_deliveries
 
 
-def read_pick_counts(spark: SparkSession, table_path: str) -> DataFrame:
+def read_pick_counts(spark: SparkSession, table_path: str, compacted: str | None = None) -> DataFrame:
     """Matches in which each champion was picked, by UTC game day, as of now."""
     champions = F.explode(F.array_distinct("participants.championId")).alias("championId")
-    return earliest_deliveries(spark, table_path).select("day", champions).groupBy("day", "championId").agg(F.count("*").alias("picks"))
+    return earliest_deliveries(spark, table_path, compacted).select("day", champions).groupBy("day", "championId").agg(F.count("*").alias("picks"))
