@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchlake.sources.tables import stored
+
 
 def champion_similarities(pools: DataFrame, champions: DataFrame) -> DataFrame:
     """For every catalog champion ``key``: its similarity to each champion, as a map by key.
@@ -15,9 +17,9 @@ def champion_similarities(pools: DataFrame, champions: DataFrame) -> DataFrame:
     """
     both = pools.select(F.explode("played").alias("key"), "played").select("key", F.explode("played").alias("other"))
     both = both.groupBy("key", "other").agg(F.count("*").alias("both"))
-    players = both.where("key = other")
-    pairs = both.where("key <> other").join(players.select("key", F.col("both").alias("own")), "key")
-    pairs = pairs.join(players.select("other", F.col("both").alias("others")), "other")
+    # A champion paired with itself counts its players.
+    players = lambda of: F.max(F.when(F.col("key") == F.col("other"), F.col("both"))).over(Window.partitionBy(of))
+    pairs = both.withColumns({"own": players("key"), "others": players("other")}).where("key <> other")
     similarity = F.col("both") / (F.col("own") + F.col("others") - F.col("both"))
     near = pairs.select("key", F.struct("other", similarity.alias("similarity")).alias("near")).groupBy("key").agg(F.map_from_entries(F.collect_list("near")).alias("near"))
     return champions.select("key", "id").join(near, "key")
@@ -28,11 +30,12 @@ def recommend_champions(mastery: DataFrame, champions: DataFrame, k: int = 5) ->
 
     A champion's score is the sum of its similarities to all champions the player plays,
     rounded to six decimals; ties go to the text id that comes first, and a score of 0 is left
-    out.  Similarities are one row for each champion, so every player is scored in place.
+    out.  Similarities are one row for each champion, so every player is scored in place.  The
+    mastery table is read once; each player's champions are stored.
     """
     catalog = champions.select("key", "id").distinct()
     known = mastery.join(catalog.select(F.col("key").alias("championId")), "championId")
-    pools = known.groupBy("summonerName", "region").agg(F.sort_array(F.collect_set("championId")).alias("played"))
+    pools = stored(known.groupBy("summonerName", "region").agg(F.sort_array(F.collect_set("championId")).alias("played")), "champion-pools")
     listed = champion_similarities(pools, catalog).agg(F.collect_list(F.struct("key", "id", "near"))).scalar()
     score = lambda c: F.round(F.aggregate("played", F.lit(0.0), lambda total, p: total + F.coalesce(F.try_element_at(c["near"], p), F.lit(0.0))), 6)
     others = F.filter("catalog", lambda c: ~F.array_contains("played", c["key"]))
