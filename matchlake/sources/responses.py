@@ -1,8 +1,8 @@
-"""Crawled responses as they land: JSON texts in folders that tell what was asked for.
+"""Crawled responses as they land: JSON texts at places that tell what was asked for.
 
 ``<kind>/<name>=<value>/...`` holds the responses to one request, one JSON document a line.
 The body of a response knows nothing of its request, so region, rank, page, id and fetch
-time come from the folders' names.  Some kinds answer with a bare list.
+time come from its place.  Some kinds answer with a bare list.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from matchlake.sources.payloads import (
     HISTORY_RESPONSE_SCHEMA,
@@ -25,7 +25,7 @@ from matchlake.sources.payloads import (
 
 @dataclass(frozen=True)
 class ResponseKind:
-    """``columns`` of the typed table, of which ``request`` come from the folders.
+    """``columns`` of the typed table, of which ``request`` come from the response's place.
 
     ``elements`` names the list whose items count; with ``bare`` it is the whole body.
     """
@@ -51,6 +51,15 @@ RESPONSE_KINDS = {
 }
 
 
+# Spark's name for a null folder.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _decoded(text: Column) -> Column:
+    """Percent-encoded ``text`` in clear, or as it is where it isn't validly encoded."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def read_responses(spark: SparkSession, landing: str, kind: str) -> DataFrame:
     """All landed responses of a kind as typed rows.
 
@@ -59,14 +68,18 @@ def read_responses(spark: SparkSession, landing: str, kind: str) -> DataFrame:
     so no response is lost.
     """
     of = RESPONSE_KINDS[kind]
-    asked = [StructField(name, StringType()) for name in of.request]
-    lines = spark.read.schema(StructType([StructField("value", StringType()), *asked])).text(os.path.join(landing, kind))
+    files = spark.read.schema("value string").option("recursiveFileLookup", True).text(os.path.join(landing, kind))
+    lines = files.select(F.split(_decoded(F.col("_metadata.file_path")), "/").alias("place"), "value")
     body = of.columns[of.elements].dataType if of.bare else _without(of.columns, *of.request)
     parsed = lines.withColumn("body", F.from_json("value", body))
 
+    def asked(name: str) -> Column:
+        found = F.try_element_at(F.filter("place", lambda part: part.startswith(f"{name}=")), F.lit(-1))
+        return F.nullif(_decoded(F.substring(found, len(name) + 2, 2**31 - 1)), F.lit(_NULL_FOLDER))
+
     def column(field: StructField) -> Column:
         if field.name in of.request:
-            return F.col(field.name).cast(field.dataType)
+            return asked(field.name).cast(field.dataType).alias(field.name)
         return (F.col("body") if of.bare else F.col("body")[field.name]).alias(field.name)
 
     return parsed.select(*[column(field) for field in of.columns])

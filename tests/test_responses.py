@@ -14,6 +14,12 @@ def land(root: str, folder: str, *bodies: str) -> None:
         file.write("\n".join(bodies))
 
 
+def test_kind_without_responses(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="landing-"), "responses")
+    os.makedirs(os.path.join(root, "apex_league"))
+    assert read_responses(spark, root, "apex_league").collect() == []
+
+
 def test_responses_of_all_kinds(spark):
     # Made-up players and matches.
     root = os.path.join(tempfile.mkdtemp(prefix="landing-"), "responses")
