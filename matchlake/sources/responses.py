@@ -3,11 +3,17 @@
 ``<kind>/<name>=<value>/...`` holds the responses to one request, one JSON document a line.
 The body of a response knows nothing of its request, so region, rank, page, id and fetch
 time come from its place.  Some kinds answer with a bare list.
+
+A folder for each request means a file for each response, which no store lists or reads well
+in large numbers.  Responses to many requests can therefore share a file: a line may begin with
+the rest of its own place, ``<name>=<value>/...``, and a tab.  Values are percent-encoded in both
+forms; a name that's left out, or Spark's name for a null folder, is NULL.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,7 +57,8 @@ RESPONSE_KINDS = {
 }
 
 
-# Spark's name for a null folder.
+# What a line may begin with: the rest of its place.
+_OWN_PLACE = r"^((?:\w+=[^\t]*)?)\t"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -60,6 +67,12 @@ def _decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
+def place_in_file(names: Sequence[str]) -> Column:
+    """The place that a line begins with, from the columns ``names``; NULLs are left out."""
+    encoded = [F.replace(F.url_encode(F.col(name).cast("string")), F.lit("+"), F.lit("%20")) for name in names]
+    return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value) for name, value in zip(names, encoded)])
+
+
 def read_responses(spark: SparkSession, landing: str, kind: str) -> DataFrame:
     """All landed responses of a kind as typed rows.
 
@@ -69,7 +82,8 @@ def read_responses(spark: SparkSession, landing: str, kind: str) -> DataFrame:
     """
     of = RESPONSE_KINDS[kind]
     files = spark.read.schema("value string").option("recursiveFileLookup", True).text(os.path.join(landing, kind))
-    lines = files.select(F.split(_decoded(F.col("_metadata.file_path")), "/").alias("place"), "value")
+    place = F.concat_ws("/", _decoded(F.col("_metadata.file_path")), F.regexp_extract("value", _OWN_PLACE, 1))
+    lines = files.select(F.split(place, "/").alias("place"), F.regexp_replace("value", _OWN_PLACE, "").alias("value"))
     body = of.columns[of.elements].dataType if of.bare else _without(of.columns, *of.request)
     parsed = lines.withColumn("body", F.from_json("value", body))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from matchlake.sources.responses import load_responses, read_responses
+from matchlake.sources.responses import load_responses, place_in_file, read_responses
 
 
 def land(root: str, folder: str, *bodies: str) -> None:
@@ -14,6 +14,21 @@ def land(root: str, folder: str, *bodies: str) -> None:
         file.write("\n".join(bodies))
 
 
+def test_responses_that_share_a_file(spark):
+    # Made-up players.  Places may be split between folders and lines, and hold any text.
+    root = os.path.join(tempfile.mkdtemp(prefix="landing-"), "responses")
+    asked = spark.createDataFrame([("한 +%2B/=\t\\", "2023-05-01 12:00:00.000001"), ("", None), (None, None)], "summonerId string, fetched_at string")
+    places = [r.place for r in asked.select(place_in_file(asked.columns).alias("place")).collect()]
+    land(root, "mastery/region=kr", *[f'{place}\t[{{"championId": {n}}}]' for n, place in enumerate(places)], "\t[]")
+    got = read_responses(spark, root, "mastery").selectExpr("region", "summonerId", "cast(fetched_at AS string)", "masteries.championId")
+    assert [tuple(r) for r in got.collect()] == [
+        ("kr", "한 +%2B/=\t\\", "2023-05-01 12:00:00.000001", [0]),
+        ("kr", "", None, [1]),
+        ("kr", None, None, [2]),
+        ("kr", None, None, []),
+    ]
+
+
 def test_kind_without_responses(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="landing-"), "responses")
     os.makedirs(os.path.join(root, "apex_league"))
