@@ -64,3 +64,25 @@ def test_merging_runs_in_any_order_gives_latest_accounts(spark, odd):
     merged = spark.read.parquet(path).select(*staging.ACCOUNT_COLUMNS)
     expected = staging.dedup_accounts(accounts)
     assert sorted_rows(merged) == sorted_rows(expected)
+
+
+def test_waiting_runs_are_merged_together(spark, odd):
+    accounts = read_table(spark, odd, "accounts")
+    third = F.pmod(F.xxhash64(*accounts.columns), F.lit(3))
+    path = os.path.join(tempfile.mkdtemp(prefix="merged-"), "accounts")
+    keys, latest = ["name", "region"], staging.latest_account_rows
+
+    def files() -> set[str]:
+        return set(spark.read.parquet(path).inputFiles())
+
+    merge_latest(spark, path, accounts.where(third == 0), keys, latest, 4)
+    before = files()
+    assert len(before) <= 4
+    for n in (1, 2, 1):
+        table = merge_latest(spark, path, accounts.where(third == n), keys, latest, most_waiting=100)
+    expected = sorted_rows(staging.dedup_accounts(accounts))
+    assert files() == before
+    assert sorted_rows(table.select(*staging.ACCOUNT_COLUMNS)) == expected
+    merge_latest(spark, path, accounts.where(third == 0), keys, latest)
+    assert len(files()) <= 4 and not files() & before
+    assert sorted_rows(spark.read.parquet(path).select(*staging.ACCOUNT_COLUMNS)) == expected
