@@ -64,24 +64,30 @@ def _identified(docs: DataFrame, *columns: Column) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``dropped`` (row) lists."""
-    dropped = stored(dropped.select("row.*").distinct().withColumnsRenamed({"doc_id": "of_id", "text_hash": "of_text"}), "near-copies")
+    dropped = stored(dropped.select("row.*").distinct().withColumnsRenamed({"doc_id": "of_id", "text_hash": "of_text"}), "dropped-rows")
     if dropped.count() <= BROADCAST_ROWS:
         dropped = F.broadcast(dropped)
     return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["of_id"]) & (F.xxhash64(docs["text"]) == dropped["of_text"]), "left_anti")
 
 
-def _copies_at_first(docs: DataFrame, originals: DataFrame) -> DataFrame:
+def _lined(docs: DataFrame) -> DataFrame:
+    """``row`` and a hash of each line of its text, which take much less room than the text."""
+    return _identified(docs).select("row", F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("lines"))
+
+
+def _copies_at_first(docs: DataFrame, gone: DataFrame, originals: DataFrame) -> DataFrame:
     """``row`` of each document that was a near copy of another one before lines were taken out.
 
     Copies lose the lines they share with the first of them, so what is left no longer looks
     alike.  Only texts all of whose lines are in the original of the same id are compared by it.
+    Documents that ``gone`` (row) lists are passed over.
     """
     groups = stored(near_duplicates.near_duplicates(_identified(originals), FIRST_COPIES, key="row"), "first-groups")
     shared = groups.where("NOT kept").select("component_id").distinct()
     members = groups.join(shared, "component_id", "left_semi").select("row", F.col("component_id").alias("group")).distinct()
-    texts = _identified(originals).join(members, "row").select(F.col("row.doc_id").alias("of_id"), F.split("text", "\n").alias("lines"), "group").distinct()
-    now = _identified(docs).join(texts, F.col("row.doc_id") == F.col("of_id"))
-    now = stored(now.where(F.size(F.array_except(F.split("text", "\n"), "lines")) == 0).select("row", "group"), "grouped-documents")
+    before = _lined(originals).join(members, "row").select(F.col("row.doc_id").alias("of_id"), F.col("lines").alias("lines_before"), "group").distinct()
+    now = _lined(docs).join(before, F.col("row.doc_id") == F.col("of_id")).where(F.size(F.array_except("lines", "lines_before")) == 0)
+    now = stored(now.select("row", "group").join(gone, "row", "left_anti"), "grouped-documents")
     lowest = now.groupBy("group").agg(F.min("row").alias("lowest"))
     return now.join(lowest, "group").where("row <> lowest").select("row")
 
@@ -94,13 +100,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     copies of nothing.  An empty table stays empty.
     """
     found = stored(near_duplicates.near_duplicates(_identified(docs), NEAR_COPIES, key="row"), "near-groups")
-    kept = _without(docs, found.where("NOT kept").select("row"))
-    again = stored(found.where("n_shingles > 0 AND kept").groupBy("row").count().where("count > 1").select("row"), "repeated-rows")
-    if not again.isEmpty():
-        once = _identified(docs, F.struct(*docs.columns).alias("whole")).join(again, "row").groupBy("row").agg(F.first("whole").alias("whole"))
-        kept = _without(kept, again).unionByName(once.select("whole.*"))
-    kept = stored(kept, "different-documents")
-    return _without(kept, _copies_at_first(kept, spark.read.parquet(table_path(root, "documents"))))
+    copies = found.where("NOT kept").select("row")
+    first = _copies_at_first(docs, copies, spark.read.parquet(table_path(root, "documents")))
+    copies = stored(copies.union(first).distinct(), "near-copies")
+    again = found.where("n_shingles > 0 AND kept").groupBy("row").count().where("count > 1").select("row")
+    again = stored(again.join(copies, "row", "left_anti"), "repeated-rows")
+    kept = _without(docs, copies.union(again))
+    if again.isEmpty():
+        return kept
+    once = _identified(docs, F.struct(*docs.columns).alias("whole")).join(again, "row").groupBy("row").agg(F.first("whole").alias("whole"))
+    return kept.unionByName(once.select("whole.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from matchlake.llm.storage import stored
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
 
@@ -85,3 +88,15 @@ def test_the_whole_pipeline(spark, lake):
     times = {r.doc_id: r["count"] for r in out.groupBy("doc_id").count().collect()}
     assert set(times) == set(range(21)) and set(times.values()) == {1, 2}
     assert out.where("n_tokens < 100 OR n_tokens <> size(token_ids)").isEmpty()
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    local = os.path.dirname(os.path.dirname(spark.sparkContext._temp_dir))
+    shuffled = lambda: set(glob.glob(os.path.join(local, "blockmgr-*", "*", "shuffle_*")))
+    before = shuffled()
+    assert stored(spark.range(1000).repartition(3), "numbers").count() == 1000
+    deadline = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    # The count's own files may stay: one map task's data and index.
+    assert len(shuffled() - before) <= 2
