@@ -13,14 +13,13 @@ import base64
 import functools
 import struct
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchlake.llm.piecewise import id_lists, piecewise
+from matchlake.llm.piecewise import id_lists, matchwise
 
 # Pattern by which GPT-2 style rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -87,13 +86,11 @@ def text_encoder(model: bytes, pattern: str) -> Callable[[list[str | None]], lis
     processor = SentencePieceProcessor(model_proto=model)
     split = regex.compile(pattern).findall
 
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
-        matches = [split(piece) for piece in pieces]
-        coded = processor.encode([letters(m.encode()) for found in matches for m in found], num_threads=1)
-        ids = iter([struct.pack(f"<{len(i)}i", *i) for i in coded])
-        return [b"".join(islice(ids, len(found))) for found in matches]
+    def encode_matches(matches: list[str]) -> list[bytes]:
+        coded = processor.encode([letters(m.encode()) for m in matches], num_threads=1)
+        return [struct.pack(f"<{len(i)}i", *i) for i in coded]
 
-    return piecewise(encode_pieces)
+    return matchwise(split, encode_matches)
 
 
 def encode_text(text: Column | str, model: bytes, pattern: str = SPLIT_PATTERN) -> Column:

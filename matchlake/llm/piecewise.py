@@ -8,8 +8,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-# Distinct pieces, and their characters, whose ids a Python worker remembers before it starts over.
-REMEMBERED_PIECES = 1_000_000
+# Distinct pieces, and their characters, whose ids a Python worker remembers before it starts over;
+# as many again for the matches within them.
+REMEMBERED_PIECES = 500_000
 REMEMBERED_CHARACTERS = 10_000_000
 # Characters of text that are split into pieces at a time.
 CHARACTERS_AT_ONCE = 1_000_000
@@ -19,40 +20,56 @@ _TWO_SPACES = re.compile(r"\s\s")
 _WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
 
 
-def piecewise(encode_pieces: Callable[[list[str]], list[bytes]]) -> Callable[[list[str | None]], list[bytes]]:
-    """An encoder of whole texts that gives each distinct piece to ``encode_pieces`` once.
+def remembered(encode_parts: Callable[[list[str]], list[bytes]]) -> Callable[[list[list[str]]], list[bytes]]:
+    """An encoder of texts given as their parts, which gives each distinct part to ``encode_parts`` once.
 
-    A piece is a word with the white space before it.  Byte-level BPE vocabularies split
-    texts so that no match goes on from a word into white space; the pieces therefore
-    encode alone as they do in the text.  What is remembered is bounded in pieces and in
-    characters, as a text without spaces is one piece.  Null and empty texts have no ids.
-    Ids are little-endian 32-bit integers.
+    What is remembered is bounded in parts and in characters.
     """
     known: dict[str, bytes] = {}
     characters = 0
 
-    def encode(texts: list[str | None]) -> list[bytes]:
+    def encode(split: list[list[str]]) -> list[bytes]:
         nonlocal characters
-        out: list[bytes] = []
-        for group in _groups(texts):
-            split = [_pieces(text) for text in group]
-            new = [piece for piece in set().union(*split) if piece not in known]
-            if len(known) + len(new) > REMEMBERED_PIECES or characters + sum(map(len, new)) > REMEMBERED_CHARACTERS:
-                known.clear()
-                characters = 0
-                new = list(set().union(*split))
-            if new:
-                known.update(zip(new, encode_pieces(new), strict=True))
-                characters += sum(map(len, new))
-            out += [b"".join(map(known.__getitem__, pieces)) for pieces in split]
-            if characters > REMEMBERED_CHARACTERS:  # a single long text
-                known.clear()
-                characters = 0
+        new = [part for part in set().union(*split) if part not in known]
+        if len(known) + len(new) > REMEMBERED_PIECES or characters + sum(map(len, new)) > REMEMBERED_CHARACTERS:
+            known.clear()
+            characters = 0
+            new = list(set().union(*split))
+        if new:
+            known.update(zip(new, encode_parts(new), strict=True))
+            characters += sum(map(len, new))
+        out = [b"".join(map(known.__getitem__, parts)) for parts in split]
+        if characters > REMEMBERED_CHARACTERS:  # a single long text
+            known.clear()
+            characters = 0
         return out
 
     return encode
 
 
+def piecewise(encode_pieces: Callable[[list[str]], list[bytes]]) -> Callable[[list[str | None]], list[bytes]]:
+    """An encoder of whole texts that gives each distinct piece to ``encode_pieces`` once.
+
+    A piece is a word with the white space before it.  Byte-level BPE vocabularies split
+    texts so that no match goes on from a word into white space; the pieces therefore
+    encode alone as they do in the text.  What is remembered is bounded, as a text without
+    spaces is one piece.  Null and empty texts have no ids.  Ids are little-endian 32-bit
+    integers.
+    """
+    encode = remembered(encode_pieces)
+    return lambda texts: [ids for group in _groups(texts) for ids in encode([_pieces(text) for text in group])]
+
+
+def matchwise(split: Callable[[str], list[str]], encode_matches: Callable[[list[str]], list[bytes]]) -> Callable[[list[str | None]], list[bytes]]:
+    """Like :func:`piecewise`, for vocabularies that encode each match of a pattern separately.
+
+    ``split`` gives the matches of a piece.  Words that differ only in the marks around
+    them share a match, and each distinct match is given to ``encode_matches`` once.
+    """
+    encode = remembered(encode_matches)
+    return piecewise(lambda pieces: encode([split(piece) for piece in pieces]))
+
+
 def _pieces(text: str | None) -> list[str]:
     if not text:
         return []

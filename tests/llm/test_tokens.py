@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -52,6 +53,19 @@ def test_texts_with_blank_lines_are_encoded_by_words(monkeypatch):
     assert given == ["x" * 2000] * 2
 
 
+def test_words_that_differ_in_their_marks_share_what_is_encoded():
+    given: list[str] = []
+
+    def lengths(matches: list[str]) -> list[bytes]:
+        given.extend(matches)
+        return [len(match).to_bytes(4, "little") for match in matches]
+
+    encode = piecewise.matchwise(re.compile(r" ?\w+|[^\w\s]+").findall, lengths)
+    first, second = encode(["one two, two.", "one two! two,"])
+    assert np.frombuffer(first, "<i4").tolist() == [3, 4, 1, 4, 1] == np.frombuffer(second, "<i4").tolist()
+    assert sorted(given) == sorted(["one", " two", ",", ".", "!"])
+
+
 def test_files_give_back_every_id(spark, folder):
     with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
         content = file.read()
