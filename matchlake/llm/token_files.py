@@ -10,6 +10,7 @@ block can be read alone.  Small ids leave the upper planes empty, which costs no
 from __future__ import annotations
 
 import functools
+import json
 import struct
 from collections.abc import Callable, Iterator
 
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from matchlake.llm.piecewise import piecewise
+from matchlake.llm.byte_bpe import SPLIT_PATTERN
+from matchlake.llm.piecewise import matchwise, piecewise
 
 BLOCK_IDS = 8192
 # Ids from which a segment is closed after the document at hand.
@@ -29,6 +31,9 @@ SEGMENT_IDS = 1 << 18
 PLANES = 4
 # Texts that are encoded together.
 TEXTS_AT_ONCE = 256
+# How byte-level vocabularies write bytes: printable ones as they are, the others as letters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 SEGMENT = pa.schema(
     {
@@ -66,6 +71,7 @@ def unpack(data: bytes, plane_ends: list[int], block: int | None = None) -> np.n
 
 @functools.lru_cache(maxsize=2)
 def _encoder(tokenizer: str) -> Callable[[list[str | None]], list[bytes]]:
+    import regex
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
@@ -74,7 +80,20 @@ def _encoder(tokenizer: str) -> Callable[[list[str | None]], list[bytes]]:
     def encode_pieces(pieces: list[str]) -> list[bytes]:
         return [struct.pack(f"<{len(e)}i", *e.ids) for e in model.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    return piecewise(encode_pieces)
+    settings = json.loads(tokenizer)
+    split = settings["pre_tokenizer"] or {}
+    by_pattern = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+    if settings["normalizer"] or not by_pattern or not all(t["special"] for t in settings["added_tokens"]):
+        return piecewise(encode_pieces)
+
+    # Nothing but the pattern and the merges decides the ids, so each match is merged once.
+    merge = model.model.tokenize
+
+    def encode_matches(matches: list[str]) -> list[bytes]:
+        coded = [[token.id for token in merge(match.encode().decode("latin-1").translate(BYTE_LETTERS))] for match in matches]
+        return [struct.pack(f"<{len(i)}i", *i) for i in coded]
+
+    return matchwise(regex.compile(SPLIT_PATTERN).findall, encode_matches)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
