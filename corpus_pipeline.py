@@ -128,7 +128,7 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     coded = docs.withColumn("token_ids", byte_bpe.encode_text("text", byte_bpe.sentencepiece_model(tokens)))
-    return coded.drop("text").withColumn("n_tokens", F.size("token_ids"))
+    return stored(coded.drop("text"), "token-ids").withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [

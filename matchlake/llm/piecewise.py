@@ -8,10 +8,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-# Distinct pieces, and their characters, whose ids a Python worker remembers before it starts over;
-# as many again for the matches within them.
-REMEMBERED_PIECES = 500_000
-REMEMBERED_CHARACTERS = 10_000_000
+# Distinct pieces and matches, and their characters, that a Python worker learns before it forgets
+# those it last saw before it had learnt as many.
+REMEMBERED_PIECES = 250_000
+REMEMBERED_CHARACTERS = 5_000_000
 # Characters of text that are split into pieces at a time.
 CHARACTERS_AT_ONCE = 1_000_000
 
@@ -20,34 +20,35 @@ _TWO_SPACES = re.compile(r"\s\s")
 _WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
 
 
-def remembered(encode_parts: Callable[[list[str]], list[bytes]]) -> Callable[[list[list[str]]], list[bytes]]:
-    """An encoder of texts given as their parts, which gives each distinct part to ``encode_parts`` once.
+class _Memory:
+    """Ids of the parts seen lately.  It is bounded in parts and in characters."""
 
-    What is remembered is bounded in parts and in characters.
-    """
-    known: dict[str, bytes] = {}
-    characters = 0
-
-    def encode(split: list[list[str]]) -> list[bytes]:
-        nonlocal characters
-        new = [part for part in set().union(*split) if part not in known]
-        if len(known) + len(new) > REMEMBERED_PIECES or characters + sum(map(len, new)) > REMEMBERED_CHARACTERS:
-            known.clear()
-            characters = 0
-            new = list(set().union(*split))
+    def __init__(self) -> None:
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.characters = 0
+
+    def learn(self, parts: set[str], encode: Callable[[list[str]], list[bytes]]) -> None:
+        """Makes all ``parts`` known; only those not seen lately are given to ``encode``."""
+        new = parts.difference(self.known)
+        self.characters += sum(map(len, new))
+        self.known.update([(part, self.older[part]) for part in new if part in self.older])
+        new = list(new.difference(self.older))
         if new:
-            known.update(zip(new, encode_parts(new), strict=True))
-            characters += sum(map(len, new))
-        out = [b"".join(map(known.__getitem__, parts)) for parts in split]
-        if characters > REMEMBERED_CHARACTERS:  # a single long text
-            known.clear()
-            characters = 0
-        return out
+            self.known.update(zip(new, encode(new), strict=True))
 
-    return encode
+    def joined(self, split: list[list[str]]) -> list[bytes]:
+        """The ids of texts given as known parts."""
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+
+    def forget(self) -> None:
+        """Drops what wasn't seen lately, once enough is known; after a single long text, everything."""
+        if len(self.known) > REMEMBERED_PIECES or self.characters > REMEMBERED_CHARACTERS:
+            self.older = self.known if self.characters <= 2 * REMEMBERED_CHARACTERS else {}
+            self.known, self.characters = {}, 0
 
 
-def piecewise(encode_pieces: Callable[[list[str]], list[bytes]]) -> Callable[[list[str | None]], list[bytes]]:
+def piecewise(encode_pieces: Callable[[list[str]], list[bytes]], memory: _Memory | None = None) -> Callable[[list[str | None]], list[bytes]]:
     """An encoder of whole texts that gives each distinct piece to ``encode_pieces`` once.
 
     A piece is a word with the white space before it.  Byte-level BPE vocabularies split
@@ -56,27 +57,43 @@ def piecewise(encode_pieces: Callable[[list[str]], list[bytes]]) -> Callable[[li
     spaces is one piece.  Null and empty texts have no ids.  Ids are little-endian 32-bit
     integers.
     """
-    encode = remembered(encode_pieces)
-    return lambda texts: [ids for group in _groups(texts) for ids in encode([_pieces(text) for text in group])]
+    memory = memory or _Memory()
+
+    def encode(texts: list[str | None]) -> list[bytes]:
+        out = []
+        for group in _groups(texts):
+            split = [_pieces(text) for text in group]
+            memory.learn(set().union(*split), encode_pieces)
+            out += memory.joined(split)
+            memory.forget()
+        return out
+
+    return encode
 
 
 def matchwise(split: Callable[[str], list[str]], encode_matches: Callable[[list[str]], list[bytes]]) -> Callable[[list[str | None]], list[bytes]]:
     """Like :func:`piecewise`, for vocabularies that encode each match of a pattern separately.
 
     ``split`` gives the matches of a piece.  Words that differ only in the marks around
-    them share a match, and each distinct match is given to ``encode_matches`` once.
+    them share a match, and each distinct match is given to ``encode_matches`` once.  Most
+    pieces are a single match, so both are remembered together.
     """
-    encode = remembered(encode_matches)
-    return piecewise(lambda pieces: encode([split(piece) for piece in pieces]))
+    memory = _Memory()
+
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
+        matches = [split(piece) for piece in pieces]
+        memory.learn(set().union(*matches), encode_matches)
+        return memory.joined(matches)
+
+    return piecewise(encode_pieces, memory)
 
 
 def _pieces(text: str | None) -> list[str]:
     if not text:
         return []
-    if _TWO_SPACES.search(text):
+    if "\0" in text or _TWO_SPACES.search(text):
         return _WORD_END.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
 def _groups(texts: list[str | None]) -> Iterator[list[str | None]]:

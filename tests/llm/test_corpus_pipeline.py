@@ -8,6 +8,7 @@ import random
 import tempfile
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +101,17 @@ def test_stored_tables_leave_no_shuffle_files(spark):
         time.sleep(0.1)
     # The count's own files may stay: one map task's data and index.
     assert len(shuffled() - before) <= 2
+
+
+def test_stored_tables_send_long_texts_to_python_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+
+    @F.arrow_udf("long")
+    def bytes_together(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+    largest = stored(texts.select(bytes_together("text").alias("size")), "sizes").agg(F.max("size")).first()[0]
+    assert 100_000 <= largest <= 5_000_000
+    assert spark.conf.get(setting, None) == before
