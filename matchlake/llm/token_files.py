@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import json
 import struct
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,6 +35,8 @@ TEXTS_AT_ONCE = 256
 # How byte-level vocabularies write bytes: printable ones as they are, the others as letters from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+# The same as a table.  No text has the byte 255 in it, so a line break, which is never a letter, ends texts there.
+_LETTERS = np.array([*(BYTE_LETTERS.get(b, b) for b in range(255)), ord("\n")], "<u2")
 
 SEGMENT = pa.schema(
     {
@@ -69,6 +72,11 @@ def unpack(data: bytes, plane_ends: list[int], block: int | None = None) -> np.n
     return np.concatenate(blocks) if blocks else np.zeros(0, "<u4")
 
 
+def _in_letters(texts: list[str]) -> list[str]:
+    """Texts with a letter for each byte, all mapped at once."""
+    return _LETTERS[np.frombuffer(b"\xff".join(map(str.encode, texts)), np.uint8)].tobytes().decode("utf-16-le").split("\n")
+
+
 @functools.lru_cache(maxsize=2)
 def _encoder(tokenizer: str) -> Callable[[list[str | None]], list[bytes]]:
     import regex
@@ -90,8 +98,7 @@ def _encoder(tokenizer: str) -> Callable[[list[str | None]], list[bytes]]:
     merge = model.model.tokenize
 
     def encode_matches(matches: list[str]) -> list[bytes]:
-        coded = [[token.id for token in merge(match.encode().decode("latin-1").translate(BYTE_LETTERS))] for match in matches]
-        return [struct.pack(f"<{len(i)}i", *i) for i in coded]
+        return [array("i", [token.id for token in merge(match)]).tobytes() for match in _in_letters(matches)]
 
     return matchwise(regex.compile(SPLIT_PATTERN).findall, encode_matches)
 
