@@ -30,8 +30,8 @@ BLOCK_IDS = 8192
 # Ids from which a segment is closed after the document at hand.
 SEGMENT_IDS = 1 << 18
 PLANES = 4
-# Texts that are encoded together.
-TEXTS_AT_ONCE = 256
+# Texts that are encoded together, at most.
+TEXTS_AT_ONCE = 4096
 # How byte-level vocabularies write bytes: printable ones as they are, the others as letters from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}

@@ -66,6 +66,22 @@ def test_words_that_differ_in_their_marks_share_what_is_encoded():
     assert sorted(given) == sorted(["one", " two", ",", ".", "!"])
 
 
+def test_new_pieces_are_encoded_in_portions(monkeypatch):
+    monkeypatch.setattr(piecewise, "PIECES_AT_ONCE", 2, raising=False)
+    portions: list[list[str]] = []
+
+    def lengths(pieces: list[str]) -> list[bytes]:
+        portions.append(pieces)
+        return [len(piece).to_bytes(4, "little") for piece in pieces]
+
+    encode = piecewise.piecewise(lengths)
+    # A wide space isn't parted from the white space after it.
+    coded = encode(["one two\u3000 three", None, "", "one four"])
+    assert [np.frombuffer(c, "<i4").tolist() for c in coded] == [[3, 4 + 7], [], [], [3, 5]]
+    assert encode(["one"]) == [(3).to_bytes(4, "little")]
+    assert [len(p) for p in portions] == [2, 1]
+
+
 def test_files_give_back_every_id(spark, folder):
     with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
         content = file.read()
