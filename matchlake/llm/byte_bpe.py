@@ -16,10 +16,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchlake.llm.piecewise import id_lists, matchwise
+from matchlake.llm.piecewise import id_lists, joined, matchwise
 
 # Pattern by which GPT-2 style rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # First of the 256 consecutive letters that stand for the bytes 0 to 255.
 FIRST_LETTER = 0x4E00
 BYTE_LETTERS = {b: chr(FIRST_LETTER + b) for b in range(256)}
+# Lists of ids that are decoded together.
+LISTS_AT_ONCE = 256
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -106,20 +109,38 @@ def encode_text(text: Column | str, model: bytes, pattern: str = SPLIT_PATTERN)
     return ids(text)
 
 
-def decode_ids(ids: Column | str, tokens: list[bytes]) -> Column:
-    """The bytes (binary) that token ids stand for; null ids give no bytes."""
+def _decoded(lists: pa.Array, of_ids: pa.Array) -> pa.Array:
+    """The bytes of each list of ids; ``of_ids`` holds those of each id."""
+    parts = []
+    for at in range(0, max(len(lists), 1), LISTS_AT_ONCE):
+        some = lists[at : at + LISTS_AT_ONCE]
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(some), 0).to_numpy())
+        parts.append(joined(of_ids.take(some.flatten()), ends).cast(pa.binary()))
+    return pa.concat_arrays(parts)
 
-    letters_of_all = np.frombuffer(b"".join(tokens), np.uint8)
-    sizes = np.array([len(token) for token in tokens])
-    starts = np.cumsum(sizes) - sizes
 
-    def joined(ids: np.ndarray) -> bytes:
-        n = sizes[ids]
-        ends = np.cumsum(n)
-        return letters_of_all[np.repeat(starts[ids] - ends + n, n) + np.arange(n.sum())].tobytes()
+def decode_ids(ids: Column | str, tokens: list[bytes]) -> Column:
+    """The bytes (binary) that token ids stand for; null ids give no bytes."""
+    of_ids = pa.array(tokens, pa.large_binary())
 
     @F.arrow_udf("binary")
     def text(lists: pa.Array) -> pa.Array:
-        return pa.array([joined(one.values.to_numpy()) if one.is_valid and len(one) else b"" for one in lists], pa.binary())
+        return _decoded(lists, of_ids)
 
     return text(ids)
+
+
+def encode_and_decode(text: Column | str, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
+    """What :func:`encode_text` gives, as ``ids``, and what :func:`decode_ids` makes of it, as ``decoded``.
+
+    Spark runs a Python function again for each other one that takes its result.  Here each
+    text is encoded once.
+    """
+    model, of_ids = sentencepiece_model(tokens), pa.array(tokens, pa.large_binary())
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = id_lists(text_encoder(model, pattern)(texts.to_pylist()))
+        return pa.StructArray.from_arrays([ids, _decoded(ids, of_ids)], ["ids", "decoded"])
+
+    return both(text)

@@ -36,12 +36,12 @@ def shard_documents(spark: SparkSession, root: str, n_shards: int = N_SHARDS) ->
 def encode_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     tokens = byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
-    coded = _read(spark, root, "documents").select("doc_id", byte_bpe.encode_text("text", byte_bpe.sentencepiece_model(tokens)).alias("token_ids"))
+    coded = _read(spark, root, "documents").select("doc_id", byte_bpe.encode_and_decode("text", tokens).alias("coded"))
     return coded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_ids("token_ids", tokens), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

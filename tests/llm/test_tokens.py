@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -11,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matchlake.llm import byte_bpe, piecewise, token_files
+from matchlake.llm import byte_bpe, jobs, piecewise, token_files
 from matchlake.sources.tables import work_dir
 
 TEXTS = [
@@ -35,6 +36,22 @@ def test_ids_equal_the_reference_encoder(spark, folder):
         assert bytes(row.back) == (row.text or "").encode()
 
 
+def test_documents_are_encoded_once(spark, folder, tmp_path, capsys):
+    tokens = byte_bpe.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    encoder = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
+    spark.createDataFrame([*enumerate(TEXTS)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    coded = jobs.encode_documents(spark, str(tmp_path))
+    for row in coded.collect():
+        ids = encoder.encode_ordinary(TEXTS[row.doc_id] or "")
+        digests = [hashlib.sha256(data).hexdigest() for data in (" ".join(map(str, ids)).encode(), (TEXTS[row.doc_id] or "").encode())]
+        assert [row.n_tokens, row.ids_sha256, row.decoded_sha256] == [len(ids), *digests]
+    capsys.readouterr()
+    coded.explain()
+    python = [line for line in capsys.readouterr().out.splitlines() if "EvalPython" in line]
+    assert len(python) == 1
+    assert python[0].count("(text#") == 1
+
+
 def test_texts_with_blank_lines_are_encoded_by_words(monkeypatch):
     given: list[str] = []
 
