@@ -95,12 +95,11 @@ def test_stored_tables_leave_no_shuffle_files(spark):
     local = os.path.dirname(os.path.dirname(spark.sparkContext._temp_dir))
     shuffled = lambda: set(glob.glob(os.path.join(local, "blockmgr-*", "*", "shuffle_*")))
     before = shuffled()
-    assert stored(spark.range(1000).repartition(3), "numbers").count() == 1000
+    assert len(stored(spark.range(1000).repartition(3), "numbers").collect()) == 1000  # no shuffle of its own
     deadline = time.monotonic() + 10
     while shuffled() - before and time.monotonic() < deadline:
         time.sleep(0.1)
-    # The count's own files may stay: one map task's data and index.
-    assert len(shuffled() - before) <= 2
+    assert not shuffled() - before
 
 
 def test_stored_tables_send_long_texts_to_python_in_small_batches(spark):
