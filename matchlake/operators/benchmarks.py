challenge_benchmarks: leave the metrics where repeats were removed

Symptom: A run over 0.10 GB of tables wrote 455 MB and read 499 MB of shuffle, several times its input.
Evidence: The rows of 112 metrics were shuffled a second time for the match tier (96 MB), then every distinct value was (105 MB), and again to join the totals and the bins (104 MB).
Fix: The match tier comes with a participant's result, so only narrow rows move; values are counted in bins within their task, and only those in a quantile's bin are counted one by one.
Effect: at 1 GB of input CPU 773 -> 847 s, shuffle 3.79 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 2.93 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 547 -> 277 MB; at 6 GB of input CPU 3272 -> 3224 s, shuffle 22.06 -> 10.28 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 17.76 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 848 -> 783 s, shuffle 3.32 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 3.39 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 581 -> 277 MB.

@@ -1,8 +1,9 @@
 """Benchmarks of challenge metrics: exact quantiles and means of every metric per match tier.
 
-Equal values are counted once.  Quantiles come from these counts in two steps: the values of a
-metric and tier are spread over bins of equal width, and only the bin that holds the quantile
-is sorted.  So no task sorts all values of a tier, and every quantile is a value that occurs.
+Quantiles come from counts in two steps: the values of a metric and tier are counted in bins of
+equal width, and only the values of a bin that holds a quantile are then counted one by one and
+sorted.  So no task sorts all values of a tier, few values are shuffled, and every quantile is a
+value that occurs.
 """
 
 from __future__ import annotations
@@ -21,17 +22,29 @@ BINS = 10_000
 
 
 def _running(keys: list[str], by: str):
-    return F.sum("participants").over(Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return F.sum("n").over(Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _metrics(challenges: DataFrame) -> list[str]:
+    return [f.name for f in challenges.schema if isinstance(f.dataType, DoubleType)]
 
 
 def challenge_values(challenges: DataFrame, players: DataFrame, ranks: DataFrame) -> DataFrame:
-    """How many participants, winners and losers have each value of each metric, per match tier."""
-    metrics = [f.name for f in challenges.schema if isinstance(f.dataType, DoubleType)]
-    results = players.select("matchId", "summonerName", "win")
-    known = challenges.join(results, ["matchId", "summonerName"], "left").join(ranks.select("matchId", "tier"), "matchId", "left")
-    each = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics])
-    rows = known.select(F.coalesce("tier", F.lit(UNRANKED)).alias("tier"), "win", F.inline(each)).where("value IS NOT NULL")
-    return rows.groupBy("metric", "tier", "value").agg(F.count("*").alias("participants"), F.count_if("win").alias("won"), F.count_if(~F.col("win")).alias("lost"))
+    """Every value of every metric, with its match tier and whether the participant won (NULL if not known).
+
+    ``metric`` is the metric's place among the metrics of ``challenges``.  The match tier comes with
+    a participant's result, so the wide rows of metrics stay where they are.  Only rows without a
+    participant look up the tier of their match.
+    """
+    tier = F.coalesce("tier", F.lit(UNRANKED)).alias("tier")
+    # Matches grow with the data, and their file is much smaller than they are in memory: no broadcast.
+    tiers = stored(ranks.select("matchId", tier), "match-tiers").hint("merge")
+    results = players.join(tiers, "matchId", "left").select("matchId", "summonerName", "win", tier)
+    known = challenges.join(results, ["matchId", "summonerName"], "left")
+    rows = stored(known.select("matchId", "tier", "win", F.array(*_metrics(challenges)).alias("values")), "challenge-rows")
+    others = rows.where("tier IS NULL").drop("tier").join(tiers, "matchId", "left").select(tier, "win", "values")
+    placed = rows.where("tier IS NOT NULL").select("tier", "win", "values").union(stored(others, "other-challenge-rows"))
+    return placed.select("tier", "win", F.posexplode("values").alias("metric", "value")).where("value IS NOT NULL")
 
 
 def challenge_benchmarks(challenges: DataFrame, players: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -41,18 +54,26 @@ def challenge_benchmarks(challenges: DataFrame, players: DataFrame, ranks: DataF
     A mean is NULL if no winner or loser is known; a tier without values of a metric has no row.
     """
     group = ["metric", "tier"]
-    values = stored(challenge_values(challenges, players, ranks), "challenge-values")
-    mean = lambda of: F.try_divide(F.sum(F.when(F.col(of) > 0, F.col("value") * F.col(of))), F.sum(of)).alias(f"{of}_mean")
-    totals = values.groupBy(*group).agg(F.sum("participants").alias("total"), F.min("value").alias("low"), F.max("value").alias("high"), mean("won"), mean("lost"))
+    values = challenge_values(challenges, players, ranks)
+    mean = lambda of, name: F.avg(F.when(of, F.col("value"))).alias(name)
+    totals = values.groupBy(*group).agg(
+        F.count("*").alias("participants"), F.min("value").alias("low"), F.max("value").alias("high"),
+        mean(F.col("win"), "won_mean"), mean(~F.col("win"), "lost_mean"),
+    )
+    # One row for each metric and tier, however many participants there are.
+    totals = stored(totals, "challenge-totals")
+
     # One value alone, or an infinite one, leaves all values in the bin 0.
     place = F.coalesce(F.width_bucket("value", "low", "high", F.lit(BINS)), F.lit(0)).alias("bin")
-    binned = values.join(totals.select(*group, "low", "high"), group).select(*group, "value", "participants", place)
-    bins = binned.groupBy(*group, "bin").agg(F.sum("participants").alias("participants")).withColumn("up_to", _running(group, "bin"))
-    wanted = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.lit(share).alias("share")) for name, share in QUANTILES.items()])).alias("quantile")
-    reached = lambda count: F.col(count) * 100 >= F.col("total") * F.col("quantile.share")
-    before = F.col("up_to") - F.col("participants")
-    hit = bins.join(totals.select(*group, "total", wanted), group).where(reached("up_to")).withColumn("before", before)
-    hit = hit.where(F.col("before") * 100 < F.col("total") * F.col("quantile.share")).select(*group, "bin", "total", "quantile", "before")
-    in_bin = binned.join(hit, [*group, "bin"]).withColumn("up_to", F.col("before") + _running([*group, "bin", "quantile"], "value"))
-    found = in_bin.where(reached("up_to")).groupBy(*group).agg(*[F.min(F.when(F.col("quantile.name") == name, F.col("value"))).alias(name) for name in QUANTILES])
-    return totals.join(found, group).select(*group, F.col("total").alias("participants"), *QUANTILES, "won_mean", "lost_mean")
+    reached = lambda count, share: count * 100 >= F.col("participants") * share
+    bins = values.join(totals, group).groupBy(*group, "participants", place).agg(F.count("*").alias("n")).withColumn("up_to", _running(group, "bin"))
+    first = lambda share: F.min(F.when(reached(F.col("up_to"), share), F.struct("bin", (F.col("up_to") - F.col("n")).alias("before"))))
+    hit = bins.groupBy(*group).agg(*[first(share).alias(name) for name, share in QUANTILES.items()])
+    hit = stored(totals.join(hit, group), "challenge-quantile-bins")
+
+    in_bin = values.join(hit, group).select(*group, "value", place, *QUANTILES).where(F.col("bin").isin(*[F.col(name)["bin"] for name in QUANTILES]))
+    counted = in_bin.groupBy(*group, "bin", "value").agg(F.count("*").alias("n")).withColumn("up_to", _running([*group, "bin"], "value"))
+    here = lambda name, share: (F.col("bin") == F.col(name)["bin"]) & reached(F.col(name)["before"] + F.col("up_to"), share)
+    found = counted.join(hit, group).groupBy(*group).agg(*[F.min(F.when(here(name, share), F.col("value"))).alias(name) for name, share in QUANTILES.items()])
+    metric = F.array(*map(F.lit, _metrics(challenges)))[F.col("metric")].alias("metric")
+    return totals.join(found, group).select(metric, "tier", "participants", *QUANTILES, "won_mean", "lost_mean")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from compare import assert_same_rows, duck
 from matchlake.jobs import crawl, measures, players
 from matchlake.operators import benchmarks, recommend
+from matchlake.sources.tables import stored
 
 CASES = [
     (players.account_history, players.ACCOUNT_HISTORY_SQL),
@@ -45,6 +48,30 @@ def test_quantiles_are_exact_whatever_the_values(spark):
     assert (got["wide"].lost_mean, got["one"].won_mean, got["rare"].won_mean, got["rare"].lost_mean) == (1.0, 0.0, None, None)
 
 
+def test_challenges_without_a_participant_take_the_tier_of_their_match(spark):
+    rows = [("m", "p", 1.0), ("m", "q", 2.0), ("m", None, 3.0), ("n", "p", 4.0), (None, None, 5.0)]
+    challenges = spark.createDataFrame(rows, "matchId string, summonerName string, kills double")
+    players = spark.createDataFrame([("m", "p", True), ("m", None, False)], "matchId string, summonerName string, win boolean")
+    ranks = spark.createDataFrame([("m", "GOLD")], "matchId string, tier string")
+    got = {r.tier: r for r in benchmarks.challenge_benchmarks(challenges, players, ranks).collect()}
+    assert {t: (r.participants, r.median, r.p90, r.won_mean, r.lost_mean) for t, r in got.items()} == {"GOLD": (3, 2.0, 3.0, 1.0, None), "UNRANKED": (2, 4.0, 5.0, None, None)}
+
+
+def test_rows_of_metrics_are_shuffled_once(spark, odd, monkeypatch, capsys):
+    frames = []
+    monkeypatch.setattr(benchmarks, "stored", lambda df, purpose: frames.append(df) or stored(df, purpose))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        players.challenge_benchmarks(spark, odd)
+        capsys.readouterr()
+        for df in frames:
+            df.explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    widths = [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)]
+    assert len([n for n in widths if n > 100]) == 1
+
+
 def test_players_get_champions_of_players_like_them(spark):
     catalog = spark.sql("VALUES (1, 'Ann'), (2, 'Bo'), (3, 'Cy'), (4, 'Di') AS t(key, id)")
     pools = {"a": [1, 2], "b": [1, 2, 3, 3], "c": [1], "d": [4, 99], "e": [99], None: [2]}
