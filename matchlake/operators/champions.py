@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.ranks import UNRANKED
 from matchlake.operators.marts import pick_ban_events
 from matchlake.operators.staging import ITEM_SLOTS
+from matchlake.sources.tables import stored
 
 # Tier choice that stands for all matches.
 ALL_TIERS = "ALL"
@@ -82,17 +83,23 @@ def _for_each(champions: DataFrame, choices: DataFrame) -> DataFrame:
 def champion_scorecard(players: DataFrame, teams: DataFrame, ranks: DataFrame, champions: DataFrame, items: DataFrame, runes: DataFrame) -> DataFrame:
     """Picks, bans, wins, favourite item and keystone of every champion, per match tier and over all.
 
-    ``players`` has championId, win, the item slots and the keystone.  Items and runes are
-    counted by their ids first and looked up in the catalogs after that.  Ties go to the
-    smaller item id and to the keystone whose name comes first.
+    ``players`` has championId, win, the item slots and the keystone.  Players and ranks are read
+    several times, so they are written once.  Items and runes are counted by their ids first and
+    looked up in the catalogs after that; slots without a completed item are emptied before any
+    row is shuffled.  Ties go to the smaller item id and to the keystone whose name comes first.
     """
     tier = F.coalesce("tier", F.lit(UNRANKED)).alias("tier")
-    ranks = ranks.select("matchId", tier)
+    ranks = stored(ranks.select("matchId", tier), "match-tiers")
+    # Matches grow with the data, and their file is much smaller than they are in memory: no broadcast.
+    by_match = ranks.hint("merge")
+    listed = items.where(F.col("depth") >= COMPLETED_DEPTH).agg(F.collect_set("id")).scalar()
+    slots = [F.when(F.array_contains(listed, F.col(c)), F.col(c)).alias(c) for c in ITEM_SLOTS]
+    players = stored(players.select("matchId", "championId", "win", *slots, "primaryStyle_0_id"), "champion-players")
     used = F.filter(F.array(*[F.struct(F.lit("item").alias("type"), F.col(c).alias("used")) for c in ITEM_SLOTS], F.struct(F.lit("keystone").alias("type"), F.col("primaryStyle_0_id").alias("used"))), lambda u: u["used"] != 0)
     played = F.struct(F.lit("game").alias("type"), F.lit(None).cast("int").alias("used"))
     won = F.when(F.col("win"), F.array(F.struct(F.lit("win").alias("type"), F.lit(None).cast("int").alias("used")))).otherwise(F.array())
-    results = _results(players, champions, *ITEM_SLOTS, "primaryStyle_0_id").join(ranks, "matchId").select("id", "tier", F.inline(F.concat(F.array(played), won, used)))
-    events = pick_ban_events(players, teams, champions).join(ranks, "matchId").select(F.col("championId").alias("id"), "tier", "type", F.lit(None).cast("int").alias("used"))
+    results = _results(players, champions, *ITEM_SLOTS, "primaryStyle_0_id").join(by_match, "matchId").select("id", "tier", F.inline(F.concat(F.array(played), won, used)))
+    events = pick_ban_events(players, teams, champions).join(by_match, "matchId").select(F.col("championId").alias("id"), "tier", "type", F.lit(None).cast("int").alias("used"))
 
     by_tier = results.union(events).groupBy("id", "tier", "type", "used").agg(F.count("*").alias("n"))
     choices = F.explode(F.array(F.lit(ALL_TIERS), "tier")).alias("tier")

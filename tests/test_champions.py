@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
 from matchlake.jobs import champions as champion_jobs
 from matchlake.operators import champions, patches
+from matchlake.operators.staging import BAN_TURNS
 
 CASES = [
     (champion_jobs.champion_pair_win_rates, champion_jobs.CHAMPION_PAIR_WIN_RATES_SQL),
@@ -62,6 +65,25 @@ def test_an_empty_lake_has_cards_without_matches(spark, odd):
     assert {(r.tier, r.matches, r.picks, r.bans, r.pick_rate, r.win_rate, r.top_item) for r in cards.collect()} == {("ALL", 0, 0, 0, None, None, None)}
 
 
+def test_scorecard_works_out_players_and_ranks_once(spark, odd):
+    cards = champion_jobs.champion_scorecard(spark, odd)
+    assert not [f for f in cards.inputFiles() if re.search("accounts|leagues|players_match", f)]
+
+
+def test_favourite_item_is_a_completed_one(spark):
+    slots = ", ".join(f"item{k} int" for k in range(7))
+    rows = [("m", "p", 1, True, 1, 1, 1, 0, 0, None, 4, 8), ("n", None, 1, None, 3, 2, 0, 0, 99, None, 4, 9), (None, "q", 1, True, 3, 3, 3, 3, 3, 3, 3, 8)]
+    players = spark.createDataFrame(rows, f"matchId string, summonerName string, championId int, win boolean, {slots}, primaryStyle_0_id int")
+    teams = spark.createDataFrame([], "matchId string, " + ", ".join(f"{c} int" for c in BAN_TURNS))
+    ranks = spark.createDataFrame([("m", "GOLD"), ("n", None)], "matchId string, tier string")
+    catalog = spark.sql("SELECT *, id AS name, id AS title FROM VALUES (1, 'Ann') AS t(key, id)")
+    items = spark.createDataFrame([(0, 3), (1, 2), (2, 3), (3, 3), (4, None)], "id int, depth int")
+    runes = spark.createDataFrame([(8, "Dash"), (9, "Bolt")], "id int, name string")
+    card = lambda items: {r.tier: (r.games, r.wins, r.top_item, r.top_keystone) for r in champions.champion_scorecard(players, teams, ranks, catalog, items, runes).collect()}
+    assert card(items) == {"ALL": (2, 1, 2, "Bolt"), "GOLD": (1, 1, None, "Dash"), "UNRANKED": (1, 0, 2, "Bolt")}
+    assert card(items.limit(0)) == {"ALL": (2, 1, None, "Bolt"), "GOLD": (1, 1, None, "Dash"), "UNRANKED": (1, 0, None, "Bolt")}
+
+
 def test_cores_ignore_slot_order_and_repeated_items(spark):
     catalog = spark.sql(f"SELECT * FROM {CATALOG}")
     items = spark.createDataFrame([(0, 3), (1, 3), (2, 3), (3, 4), (4, 3), (5, 2), (6, None)], "id int, depth int")
