@@ -9,6 +9,7 @@ instead of trying every direction.  Vectors that share a filter are compared exa
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -118,25 +119,66 @@ def _units(data: list[bytes], kind: str) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _links(groups: np.ndarray, ids: np.ndarray, data: list[bytes], kind: str, cosine: float) -> pa.RecordBatch:
-    """Linked pairs within runs of equal ``groups``; a group's vectors have one length."""
-    alone = np.ones(len(groups), bool)
-    same = groups[1:] == groups[:-1]
-    alone[1:] &= ~same
-    alone[:-1] &= ~same
-    busy = np.flatnonzero(~alone)
-    pairs = [np.zeros((0, 2), np.int64)]
-    for length in {len(data[i]) for i in busy}:
-        at = np.array([i for i in busy if len(data[i]) == length])
-        units, of, own = _units([data[i] for i in at], kind), groups[at], ids[at]
-        for apart in range(1, len(at)):
-            left = np.flatnonzero(of[apart:] == of[:-apart])
-            if not len(left):
-                break
-            near = left[np.einsum("ij,ij->i", units[left], units[left + apart]) >= cosine]
-            pairs.append(np.sort(np.column_stack([own[near], own[near + apart]]), axis=1))
-    found = np.unique(np.concatenate(pairs), axis=0)
-    return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], schema=LINK)
+# Members from which a group is large, and how many of them are compared with the others at a time.
+LARGE, BLOCK = 32, 64
+# Links that are held at a time to take out repeats.
+PART = 250_000
+# A product of matrices differs by less than this from the sum that decides a link.
+SLACK = 1e-9
+
+
+def _linked(units: np.ndarray, left: np.ndarray, right: np.ndarray, cosine: float) -> np.ndarray:
+    return np.einsum("ij,ij->i", units[left], units[right]) >= cosine
+
+
+def _within_groups(groups: np.ndarray, units: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of linked pairs in many small groups: all vectors are compared with the next one, the one after it and so on."""
+    for apart in range(1, len(groups)):
+        left = np.flatnonzero(groups[apart:] == groups[:-apart])
+        if not len(left):
+            break
+        near = left[_linked(units, left, left + apart, cosine)]
+        yield near, near + apart
+
+
+def _within_group(units: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of linked pairs in one large group, by a product of matrices for each block of its vectors."""
+    for start in range(0, len(units), BLOCK):
+        rest = units[start:]
+        products = rest[:BLOCK] @ rest.T
+        left, right = np.nonzero(np.triu(products >= cosine - SLACK, 1))
+        near = products[left, right] >= cosine + SLACK
+        unsure = np.flatnonzero(~near)
+        near[unsure] = _linked(rest, left[unsure], right[unsure], cosine)
+        yield start + left[near], start + right[near]
+
+
+def _links(groups: np.ndarray, ids: np.ndarray, data: list[bytes], kind: str, cosine: float) -> Iterator[pa.RecordBatch]:
+    """Linked pairs within runs of equal ``groups``, a part at a time; only vectors of one length can be linked."""
+    lengths = np.array([len(d) for d in data])
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        _, starts, sizes = np.unique(groups[at], return_index=True, return_counts=True)
+        size = np.repeat(sizes, sizes)
+        small = at[(size > 1) & (size < LARGE)]
+        large = [at[start : start + n] for start, n in zip(starts, sizes, strict=True) if n >= LARGE]
+        for members in [small] * (len(small) > 0) + large:
+            units, own = _units([data[i] for i in members], kind), ids[members]
+            pairs = _within_groups(groups[members], units, cosine) if members is small else _within_group(units, cosine)
+            for left, right in pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(own[left], own[right])), pa.array(np.maximum(own[left], own[right]))], schema=LINK)
+
+
+def _once(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer repeats of pairs, since close vectors share many filters: none among about ``PART`` links."""
+    waiting, rows = [], 0
+    for batch in itertools.chain(links, [None]):
+        if batch is not None:
+            waiting.append(batch)
+            rows += batch.num_rows
+        if batch is None or rows >= PART:
+            yield from pa.Table.from_batches(waiting, LINK).group_by(["a", "b"], use_threads=False).aggregate([]).to_batches()
+            waiting, rows = [], 0
 
 
 def near_vectors(table: DataFrame, rules: CapRules = CapRules(), key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -172,9 +214,9 @@ def near_vectors(table: DataFrame, rules: CapRules = CapRules(), key: str = "vec
             groups = rows["group"].to_numpy()
             end = int(np.searchsorted(groups, groups[-1]))
             waiting = rows.slice(end)
-            yield _links(groups[:end], rows["vector_id"].to_numpy()[:end], rows["data"].slice(0, end).to_pylist(), kind, rules.cosine)
+            yield from _once(_links(groups[:end], rows["vector_id"].to_numpy()[:end], rows["data"].slice(0, end).to_pylist(), kind, rules.cosine))
         if waiting:
-            yield _links(waiting["group"].to_numpy(), waiting["vector_id"].to_numpy(), waiting["data"].to_pylist(), kind, rules.cosine)
+            yield from _once(_links(waiting["group"].to_numpy(), waiting["vector_id"].to_numpy(), waiting["data"].to_pylist(), kind, rules.cosine))
 
     rows = stored(table.select(table[key].alias("key"), valid(table[vector]).alias("data")).withColumn("vector_id", F.xxhash64("data")), "vectors")
     distinct = rows.where("data IS NOT NULL").groupBy("vector_id").agg(F.first("data").alias("data"), F.min("key").alias("lowest"), F.count("*").alias("copies"))
